@@ -18,12 +18,11 @@ from ledgerlens import config
 from ledgerlens.operators.risk import ACCOUNT, settle
 
 Keys = Sequence[str]
-STATE_NAMES = F.array(*[F.lit(s) for s in config.STATES])
 
 
 def state_name(index: Column) -> Column:
     """Name of a state index (0 Stable, 1 Moderate Risk, 2 High Risk)."""
-    return F.element_at(STATE_NAMES, index + F.lit(1))
+    return F.element_at(F.array(*[F.lit(s) for s in config.STATES]), index + F.lit(1))
 
 
 def state_index(score: Column) -> Column:
