@@ -268,3 +268,129 @@ def account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "outlook",
         "advice",
     )
+
+
+# ---------------------------------------------------------------- classifier
+
+
+def _phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.sources.tables import LABELLED_PHRASES
+
+    return read_table(spark, tables_dir, LABELLED_PHRASES, "phrase_id", "text", "category")
+
+
+def labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import classifier as cl
+
+    return cl.labelled_corpus(_phrases(spark, tables_dir))
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import classifier as cl
+
+    return cl.stratified_split(_phrases(spark, tables_dir))
+
+
+def word_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import classifier as cl
+
+    return cl.word_ngram_counts(cl.labelled_corpus(_phrases(spark, tables_dir)))
+
+
+def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import classifier as cl
+
+    corpus = cl.labelled_corpus(_phrases(spark, tables_dir))
+    return cl.fit_vocabulary(cl.word_ngram_counts(corpus), corpus.count())
+
+
+def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import classifier as cl
+
+    corpus = cl.labelled_corpus(_phrases(spark, tables_dir))
+    counts = cl.word_ngram_counts(corpus)
+    return cl.tfidf_features(counts, cl.fit_vocabulary(counts, corpus.count()))
+
+
+def train_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import classifier as cl
+
+    return cl.train_naive_bayes(_phrases(spark, tables_dir)).weights
+
+
+def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import classifier as cl
+
+    return cl.train_logistic(_phrases(spark, tables_dir)).weights
+
+
+def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import classifier as cl
+
+    return cl.fit_default_classifier(_phrases(spark, tables_dir)).evaluation
+
+
+def train_transaction_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the default classifier, keep its vocabulary and weights as tables, report per category."""
+    from ledgerlens.plans import classifier as cl
+    from ledgerlens.session import work_dir
+
+    fitted = cl.fit_default_classifier(_phrases(spark, tables_dir))
+    fitted.model.save(model_dir or work_dir(spark, "classifier"))
+    counts = fitted.split.groupBy("category").agg(
+        F.count_if(~F.col("is_test")).cast("bigint").alias("n_train"),
+        F.count_if(F.col("is_test")).cast("bigint").alias("n_test"),
+    )
+    ev = fitted.evaluation.select(F.col("accuracy").alias("holdout_accuracy"), F.col("low").alias("accuracy_low"))
+    return counts.join(F.broadcast(ev), how="cross").select("category", "n_train", "n_test", "holdout_accuracy", "accuracy_low")
+
+
+def classify_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes category and confidence for every distinct description of the feed."""
+    from ledgerlens.plans import classifier as cl
+
+    model = cl.train_naive_bayes(_phrases(spark, tables_dir))
+    feed = read_table(spark, tables_dir, LEDGER_FEED, "description")
+    distinct = feed.where(F.col("description").isNotNull()).distinct()
+    return cl.classify_texts(distinct, "description", model).select("description", F.col("predicted_category").alias("category"), "confidence")
+
+
+def _nb_classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.plans import classifier as cl
+
+    model = cl.train_naive_bayes(_phrases(spark, tables_dir))
+    priced = _book(spark, tables_dir).priced_described.drop("category")
+    return cl.income_override(cl.classify_texts(priced, "description", model))
+
+
+def classify_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default (logistic) classifier over the current ledger, money in forced to income."""
+    from ledgerlens.plans import classifier as cl
+
+    fitted = cl.fit_default_classifier(_phrases(spark, tables_dir))
+    priced = _book(spark, tables_dir).priced_described.drop("category")
+    classified = cl.income_override(cl.classify_texts(priced, "description", fitted.model))
+    return classified.select("entry_id", "account_id", "amount", "predicted_category", "category", "confidence")
+
+
+def income_override(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _nb_classified(spark, tables_dir).select("entry_id", "amount", "predicted_category", "category")
+
+
+def mean_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    described = _nb_classified(spark, tables_dir).where(F.col("description").isNotNull())
+    return described.groupBy("account_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_classified"),
+        F.avg(F.col("top_probability") * F.lit(100.0)).alias("mean_confidence"),
+    )
+
+
+def classified_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    classified = _nb_classified(spark, tables_dir).select("account_id", "amount", "category")
+    return rp.category_summary(rp.category_totals(classified))
+
+
+def classified_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    classified = _nb_classified(spark, tables_dir).select("account_id", "posted_at", "amount", "category")
+    profiles = rk.risk_profiles(classified)
+    return profiles.select("account_id", "debt_ratio", "discretionary_ratio", "risk_score", "risk_level")
