@@ -46,13 +46,11 @@ def word_ngrams(tokens: Column, max_n: int = config.NGRAM_MAX) -> Column:
     Built with higher-order functions so it stays a single JVM expression; an
     empty token array gives an empty array.
     """
-    grams = []
-    for n in range(1, max_n + 1):
-        starts = F.filter(
-            F.sequence(F.lit(0), F.greatest(F.size(tokens) - 1, F.lit(0))),
-            lambda i, n=n: i + F.lit(n) <= F.size(tokens),
-        )
-        grams.append(F.transform(starts, lambda i, n=n: F.array_join(F.slice(tokens, i + 1, n), " ")))
+    def grams_of(n: int) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size(tokens) - 1, F.lit(0))), lambda i: i + F.lit(n) <= F.size(tokens))
+        return F.transform(starts, lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))
+
+    grams = [grams_of(n) for n in range(1, max_n + 1)]
     return F.flatten(F.array(*grams))
 
 
