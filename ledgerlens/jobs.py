@@ -394,3 +394,73 @@ def classified_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     classified = _nb_classified(spark, tables_dir).select("account_id", "posted_at", "amount", "category")
     profiles = rk.risk_profiles(classified)
     return profiles.select("account_id", "debt_ratio", "discretionary_ratio", "risk_score", "risk_level")
+
+
+# ---------------------------------------------------------------- statement ingest
+
+
+def _statement_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    from ledgerlens.sources.tables import STATEMENT_FILES, STATEMENT_ROWS
+
+    files = read_table(spark, tables_dir, STATEMENT_FILES, "file_id", "account_id", "file_name", "header", "received_at")
+    lines = read_table(spark, tables_dir, STATEMENT_ROWS, "file_id", "line_no", "cells")
+    return files, lines
+
+
+def resolve_statement_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import ingest as ig
+
+    files, _ = _statement_tables(spark, tables_dir)
+    return ig.resolve_columns(files).select(
+        "file_id", "date_pos", "description_pos", "amount_pos", "debit_pos", "credit_pos", "missing_roles"
+    )
+
+
+def _all_parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import ingest as ig
+
+    files, lines = _statement_tables(spark, tables_dir)
+    resolved = ig.resolve_columns(files)
+    return ig.parsed_lines(lines, resolved.withColumn("complete", F.size("missing_roles") == 0))
+
+
+def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import ingest as ig
+
+    files, lines = _statement_tables(spark, tables_dir)
+    complete = ig.resolve_columns(files).where(F.size("missing_roles") == 0)
+    return ig.parsed_lines(lines, complete).where(~F.col("is_blank")).select("file_id", "line_no")
+
+
+def parse_statement_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = _all_parsed_lines(spark, tables_dir)
+    return parsed.where(F.col("date_pos").isNotNull()).select("file_id", "line_no", "raw_date", "txn_ts")
+
+
+def parse_statement_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = _all_parsed_lines(spark, tables_dir)
+    resolves = F.col("amount_pos").isNotNull() | F.col("debit_pos").isNotNull()
+    return parsed.where(resolves).select("file_id", "line_no", "raw_amount", "amount")
+
+
+def clean_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = _all_parsed_lines(spark, tables_dir)
+    return parsed.where(F.col("description_pos").isNotNull()).select("file_id", "line_no", "description")
+
+
+def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.operators import ingest as ig
+
+    files, lines = _statement_tables(spark, tables_dir)
+    return ig.ingest(files, lines).audit
+
+
+def ingest_statements(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest every statement file; write ledger, quarantine, rejected files and audit; return the ledger."""
+    from ledgerlens.operators import ingest as ig
+    from ledgerlens.session import work_dir
+
+    files, lines = _statement_tables(spark, tables_dir)
+    root = output_dir or work_dir(spark, "ingest")
+    ig.ingest(files, lines).write(root)
+    return spark.read.parquet(f"{root}/ledger")
