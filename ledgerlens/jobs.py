@@ -464,3 +464,100 @@ def ingest_statements(spark: SparkSession, tables_dir: str, output_dir: str | No
     root = output_dir or work_dir(spark, "ingest")
     ig.ingest(files, lines).write(root)
     return spark.read.parquet(f"{root}/ledger")
+
+
+# ---------------------------------------------------------------- run store
+
+
+def _store(spark: SparkSession, store_root: str | None):
+    from ledgerlens.session import work_dir
+    from ledgerlens.sources.store import RunStore
+
+    return RunStore(spark, store_root or work_dir(spark, "run_store"))
+
+
+def _ledger_run(spark: SparkSession, tables_dir: str, run_id: str, created_at):
+    from ledgerlens.plans import runs
+
+    book = _book(spark, tables_dir)
+    ledger = runs.with_run(book.priced_described, run_id, created_at or runs.now_second())
+    return book, ledger
+
+
+def write_transactions(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run", created_at=None,
+                       store_root: str | None = None) -> DataFrame:
+    """Store the current ledger as one run's transactions (tags as categories, confidence 0); return them.
+
+    The number of stored rows is measured during the write and logged.
+    """
+    import logging
+
+    from pyspark.sql import Observation
+
+    from ledgerlens.plans import runs
+
+    _, ledger = _ledger_run(spark, tables_dir, run_id, created_at)
+    store = _store(spark, store_root)
+    store.initialize()
+    stored = Observation("stored_transactions")
+    store.write("transactions", runs.transactions_table(ledger).observe(stored, F.count(F.lit(1)).alias("rows")))
+    logging.getLogger(__name__).info("stored %s transactions for run %s", stored.get["rows"], run_id)
+    return store.read("transactions").where(F.col("run_id") == run_id).drop("created_at")
+
+
+def write_category_summary(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run", created_at=None,
+                           store_root: str | None = None) -> DataFrame:
+    from ledgerlens.plans import runs
+
+    _, ledger = _ledger_run(spark, tables_dir, run_id, created_at)
+    store = _store(spark, store_root)
+    store.initialize()
+    store.write("category_summary", runs.category_summary_table(ledger))
+    return store.read("category_summary").where(F.col("run_id") == run_id).drop("created_at")
+
+
+def _run_tables(spark: SparkSession, tables_dir: str, run_id: str, created_at):
+    from ledgerlens.plans import runs
+
+    book, ledger = _ledger_run(spark, tables_dir, run_id, created_at)
+    return runs.build_run_tables(ledger, book.advice)
+
+
+def upsert_risk(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run", created_at=None,
+                store_root: str | None = None) -> DataFrame:
+    store = _store(spark, store_root)
+    store.initialize()
+    store.write("risk_assessments", _run_tables(spark, tables_dir, run_id, created_at)["risk_assessments"])
+    return store.read("risk_assessments").where(F.col("run_id") == run_id).select(
+        "run_id", "account_id", "total_income", "total_expense", "net_savings", "expense_ratio", "savings_rate",
+        "debt_ratio", "investment_rate", "risk_score", "risk_level", "insights_json", "risk_factors_json",
+        "positive_factors_json",
+    )
+
+
+def upsert_forecast(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run", created_at=None,
+                    store_root: str | None = None) -> DataFrame:
+    store = _store(spark, store_root)
+    store.initialize()
+    store.write("markov_results", _run_tables(spark, tables_dir, run_id, created_at)["markov_results"])
+    return store.read("markov_results").where(F.col("run_id") == run_id).drop("created_at")
+
+
+def store_analysis_run(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run", created_at=None,
+                       store_root: str | None = None) -> DataFrame:
+    """Write one run over the whole current ledger into all five tables; return each table's rows for it."""
+    from ledgerlens.plans import runs
+    from ledgerlens.sources.store import TABLES
+
+    store = _store(spark, store_root)
+    runs.store_run(store, _run_tables(spark, tables_dir, run_id, created_at))
+    parts = [
+        store.read(t).where(F.col("run_id") == run_id).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias("table_name"), "row_count"
+        )
+        for t in TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

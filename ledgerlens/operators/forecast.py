@@ -202,12 +202,15 @@ def transition_edges(forecast: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     return edges.where(keep).select(*keys, "from_state", "to_state", "probability", predicted.alias("predicted"))
 
 
+def forecast_state_names(steps: int = config.FORECAST_STEPS) -> Column:
+    """Most likely state name at steps 0 to ``steps``."""
+    path = trajectory(F.col("current_index"), matrix_column(), steps)
+    return F.transform(path, lambda d: state_name(argmax3(F.element_at(d, 1), F.element_at(d, 2), F.element_at(d, 3))))
+
+
 def forecast_accounts(forecast: DataFrame, keys: Keys = ACCOUNT, steps: int = config.FORECAST_STEPS) -> DataFrame:
     """One row per scored account: states, next probabilities, trajectory, equilibrium, outlook."""
-    path = trajectory(F.col("current_index"), matrix_column(), steps)
-    states = F.transform(
-        path, lambda d: state_name(argmax3(F.element_at(d, 1), F.element_at(d, 2), F.element_at(d, 3)))
-    )
+    states = forecast_state_names(steps)
     return forecast.select(
         *keys,
         F.col("state_name").alias("current_state"),
