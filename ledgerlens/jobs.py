@@ -561,3 +561,122 @@ def store_analysis_run(spark: SparkSession, tables_dir: str, run_id: str = "ledg
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- statement analysis
+
+
+def _ingested(spark: SparkSession, tables_dir: str):
+    from ledgerlens.operators import ingest as ig
+
+    files, lines = _statement_tables(spark, tables_dir)
+    return files, ig.ingest(files, lines)
+
+
+def score_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One analysis per uploaded statement file: its kept lines classified (naive Bayes), scored and banded."""
+    from ledgerlens.plans import classifier as cl
+
+    _, result = _ingested(spark, tables_dir)
+    model = cl.train_naive_bayes(_phrases(spark, tables_dir))
+    classified = cl.income_override(cl.classify_texts(result.ledger, "description", model))
+    keys = ("file_id",)
+    slim = classified.select("file_id", "txn_ts", "amount", "category")
+    profiles = rk.risk_profiles(slim, keys, ts="txn_ts")
+    return profiles.select("file_id", F.col("n_txn").cast("bigint").alias("n_lines"), "risk_score", "risk_level")
+
+
+def _statement_ledger(files: DataFrame, ledger: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Kept statement lines shaped as ledger rows: a per-line entry id, posting time, file run id."""
+    from ledgerlens.plans import runs
+
+    source = classified if classified is not None else ledger
+    meta = files.select("file_id", "file_name", "received_at")
+    joined = source.join(meta, "file_id")
+    return joined.select(
+        "*",
+        (F.col("file_id") * F.lit(10_000_000) + F.col("line_no")).alias("entry_id"),
+        F.col("txn_ts").alias("posted_at"),
+        runs.statement_run_id(F.col("file_name"), F.col("received_at")).alias("run_id"),
+        F.col("received_at").cast("timestamp_ntz").alias("created_at"),
+    )
+
+
+def register_run(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Analyse every statement file as its own run and record it; the run row is written last.
+
+    Each file's kept lines are classified with the default classifier, then the
+    five run tables are written, ``analysis_runs`` (one row per file) last.
+    """
+    from ledgerlens.plans import classifier as cl
+    from ledgerlens.plans import runs
+    from ledgerlens.sources.tables import STATE_ADVICE
+
+    files, result = _ingested(spark, tables_dir)
+    fitted = cl.fit_default_classifier(_phrases(spark, tables_dir))
+    classified = cl.income_override(cl.classify_texts(result.ledger, "description", fitted.model))
+    ledger = _statement_ledger(files, result.ledger, classified)
+    advice = read_table(spark, tables_dir, STATE_ADVICE)
+    tables = runs.build_run_tables(ledger, advice, filename="statement")
+    per_file = ledger.groupBy("file_id", "run_id", "account_id", "file_name", "created_at").agg(
+        F.count(F.lit(1)).cast("bigint").alias("row_count"),
+        F.min("posted_at").alias("_first"),
+        F.max("posted_at").alias("_last"),
+    )
+    tables["analysis_runs"] = per_file.select(
+        "run_id", "account_id", "file_id", F.col("file_name").alias("filename"), "row_count",
+        runs.date_range(F.col("_first"), F.col("_last")).alias("date_range"), F.lit("completed").alias("status"),
+        "created_at",
+    )
+    filenames = per_file.groupBy("run_id", "account_id").agg(F.min("file_name").alias("_fname"))
+    tables["risk_assessments"] = tables["risk_assessments"].drop("filename").join(filenames, ["run_id", "account_id"], "left").withColumnRenamed("_fname", "filename")
+    store = _store(spark, store_root)
+    runs.store_run(store, tables)
+    return store.read("analysis_runs").where(F.col("file_id").isNotNull()).select(
+        "file_id", "run_id", "account_id", "filename", "row_count", "date_range", "status", "created_at"
+    )
+
+
+def analyze_accounts(spark: SparkSession, tables_dir: str, run_id: str | None = None, created_at=None,
+                     store_root: str | None = None) -> DataFrame:
+    """End to end: ingest every statement, classify, summarise, score, forecast and store one run.
+
+    Writes the ingest tables (clean ledger, quarantine, rejected files, audit),
+    the fitted classifier's tables and the five run tables; returns each run
+    table's row count for the run.
+    """
+    from ledgerlens.plans import classifier as cl
+    from ledgerlens.plans import runs
+    from ledgerlens.session import work_dir
+    from ledgerlens.sources.store import TABLES
+    from ledgerlens.sources.tables import STATE_ADVICE
+
+    created = created_at or runs.now_second()
+    run = run_id or f"analysis_{created:%Y%m%d_%H%M%S}"
+    files, result = _ingested(spark, tables_dir)
+    out = work_dir(spark, f"analysis/{runs.safe_name(run)}")
+    result.write(f"{out}/ingest")
+    ingested = spark.read.parquet(f"{out}/ingest/ledger")
+    fitted = cl.fit_default_classifier(_phrases(spark, tables_dir))
+    fitted.model.save(f"{out}/classifier")
+    classified = cl.income_override(cl.classify_texts(ingested, "description", fitted.model))
+    ledger = classified.select(
+        "*",
+        (F.col("file_id") * F.lit(10_000_000) + F.col("line_no")).alias("entry_id"),
+        F.col("txn_ts").alias("posted_at"),
+        F.lit(run).alias("run_id"),
+        F.lit(created).cast("timestamp_ntz").alias("created_at"),
+    )
+    advice = read_table(spark, tables_dir, STATE_ADVICE)
+    store = _store(spark, store_root)
+    runs.store_run(store, runs.build_run_tables(ledger, advice, filename="statements"))
+    parts = [
+        store.read(t).where(F.col("run_id") == run).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias("table_name"), "row_count"
+        )
+        for t in TABLES
+    ]
+    result_df = parts[0]
+    for p in parts[1:]:
+        result_df = result_df.unionByName(p)
+    return result_df
