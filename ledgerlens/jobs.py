@@ -680,3 +680,53 @@ def analyze_accounts(spark: SparkSession, tables_dir: str, run_id: str | None =
     for p in parts[1:]:
         result_df = result_df.unionByName(p)
     return result_df
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _feed_path(tables_dir: str) -> str:
+    import os
+
+    return os.path.join(tables_dir, f"{LEDGER_FEED}.parquet")
+
+
+def stream_ledger_entries(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the feed into the current ledger table; return the table once the feed is read."""
+    from ledgerlens.session import work_dir
+    from ledgerlens.streaming.feeds import LedgerStream
+
+    job = LedgerStream(spark, state_dir or work_dir(spark, "stream_ledger"))
+    job.run(_feed_path(tables_dir))
+    return job.ledger.read()
+
+
+def stream_monthly_net_flow(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    from ledgerlens.session import work_dir
+    from ledgerlens.streaming.feeds import LedgerStream
+
+    job = LedgerStream(spark, state_dir or work_dir(spark, "stream_months"), monthly=True)
+    job.run(_feed_path(tables_dir))
+    return job.months.read().select("account_id", "month", "net")
+
+
+def stream_account_risk(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    from ledgerlens.session import work_dir
+    from ledgerlens.streaming.feeds import LedgerStream
+
+    job = LedgerStream(spark, state_dir or work_dir(spark, "stream_risk"), risk=True)
+    job.run(_feed_path(tables_dir))
+    return job.risk.read().select("account_id", "risk_score", "risk_level")
+
+
+def stream_statement_files(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    import os
+
+    from ledgerlens.session import work_dir
+    from ledgerlens.sources.tables import STATEMENT_FILES
+    from ledgerlens.streaming.feeds import StatementStream
+
+    _, lines = _statement_tables(spark, tables_dir)
+    job = StatementStream(spark, state_dir or work_dir(spark, "stream_statements"), lines)
+    job.run(os.path.join(tables_dir, f"{STATEMENT_FILES}.parquet"))
+    return job.ledger()

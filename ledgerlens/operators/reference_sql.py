@@ -353,3 +353,5 @@ FROM fc JOIN state_advice a
   ON a.state_name = CASE fc.cur WHEN 0 THEN 'Stable' WHEN 1 THEN 'Moderate Risk' ELSE 'High Risk' END
 WHERE a.rank BETWEEN 1 AND 5
 """
+
+STREAM_ACCOUNT_RISK_SQL = PROFILE_CTE + "SELECT account_id, risk_score, risk_level FROM prof"
