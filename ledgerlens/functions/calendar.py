@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 # English three-letter month names, January first.
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-_TIME = r"(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?"
-# (pattern, group of year, month, day, hour, minute, second, month given by name)
-_DATE_FORMS = (
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME + "$", 1, 2, 3, 4, 5, 6, False),
-    (r"^(\d{1,2})-(\d{1,2})-(\d{4})" + _TIME + "$", 3, 2, 1, 4, 5, 6, False),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME + "$", 3, 2, 1, 4, 5, 6, False),
-    (r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})" + _TIME + "$", 3, 2, 1, 4, 5, 6, True),
-    (r"^(\d{1,2}) ([A-Za-z]{3}) (\d{4})" + _TIME + "$", 3, 2, 1, 4, 5, 6, True),
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{2}):(\d{2})$", 1, 2, 3, 4, 5, 6, False),
+_CLOCK = r"(?: \d{1,2}:\d{2}(?::\d{2})?)?"
+# The accepted date forms, day before month: y-M-d, d-M-y, d/M/y, d-MMM-y and
+# d MMM y, each with an optional " H:mm[:ss]", and y-M-dTH:mm:ss.
+DATE_FORMS = (
+    r"^(?:\d{4}-\d{1,2}-\d{1,2}" + _CLOCK
+    + r"|\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{2}:\d{2}"
+    + r"|\d{1,2}-\d{1,2}-\d{4}" + _CLOCK
+    + r"|\d{1,2}/\d{1,2}/\d{4}" + _CLOCK
+    + r"|\d{1,2}-[A-Za-z]{3}-\d{4}" + _CLOCK
+    + r"|\d{1,2} [A-Za-z]{3} \d{4}" + _CLOCK
+    + r")$"
 )
 
 
@@ -40,11 +42,6 @@ def weekday_index(ts: Column) -> Column:
     return (F.weekday(F.to_date(ts)) + F.lit(1)).cast("int")
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    value = F.regexp_extract(text, pattern, group)
-    return F.when(value == "", F.lit(None)).otherwise(value)
-
-
 def parse_statement_date(raw: Column) -> Column:
     """Parse a statement date text, day before month, into ``timestamp_ntz``.
 
@@ -53,24 +50,23 @@ def parse_statement_date(raw: Column) -> Column:
     have four digits; days and months one or two; month names are English
     three-letter names in any case. Impossible dates and times, any other text,
     empty and null give null. No time zone is involved.
+
+    One pattern check validates the form and one split yields the fields; a
+    four-digit first field means year first.
     """
     text = F.regexp_replace(raw, r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    parts = F.split(text, "[-/ T:]")
+
+    def part(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i))
+
+    year_first = F.length(part(1)) == 4
+    year = F.when(year_first, part(1)).otherwise(part(3)).cast("int")
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    parsed = F.lit(None).cast("timestamp_ntz")
-    for pattern, gy, gm, gd, gh, gmi, gs, by_name in reversed(_DATE_FORMS):
-        year = _part(text, pattern, gy).cast("int")
-        if by_name:
-            month = F.array_position(months, F.lower(_part(text, pattern, gm))).cast("int")
-        else:
-            month = _part(text, pattern, gm).cast("int")
-        day = _part(text, pattern, gd).cast("int")
-        hour = F.coalesce(_part(text, pattern, gh).cast("int"), F.lit(0))
-        minute = F.coalesce(_part(text, pattern, gmi).cast("int"), F.lit(0))
-        second = F.coalesce(_part(text, pattern, gs).cast("int"), F.lit(0))
-        valid_clock = (hour < 24) & (minute < 60) & (second < 60) & (month >= 1)
-        value = F.when(
-            valid_clock,
-            F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)")),
-        )
-        parsed = F.when(text.rlike(pattern), value).otherwise(parsed)
-    return parsed
+    month = F.coalesce(part(2).try_cast("int"), F.array_position(months, F.lower(part(2))).cast("int"))
+    day = F.when(year_first, part(3)).otherwise(part(1)).cast("int")
+    hour = F.coalesce(part(4).cast("int"), F.lit(0))
+    minute = F.coalesce(part(5).cast("int"), F.lit(0))
+    second = F.coalesce(part(6).cast("int"), F.lit(0))
+    valid = text.rlike(DATE_FORMS) & (hour < 24) & (minute < 60) & (second < 60) & (month >= 1)
+    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)")))

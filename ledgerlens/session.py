@@ -51,6 +51,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared checkpoint folder."""
+    """A new folder for one run of ``job`` under the shared checkpoint folder.
+
+    A local ``file:`` location is returned as a plain path, so both Spark and
+    Python file calls accept it; other schemes are returned as they are.
+    """
     base = checkpoint_dir(spark)
+    if base.startswith("file:"):
+        base = "/" + base[len("file:"):].lstrip("/")
     return os.path.join(base, "ledgerlens", job, uuid.uuid4().hex)
