@@ -86,9 +86,12 @@ def stratified_split(
     )
 
 
-def counted_terms(text: Column) -> Column:
-    """Array of (term, count) for the distinct word n-grams of a normalised text."""
-    grams = word_ngrams(text_tokens(text))
+def counted_terms(grams: Column) -> Column:
+    """Array of (term, count) for the distinct entries of an n-gram array column.
+
+    ``grams`` should be a column (not an expression) so the array is built
+    once per row rather than once per distinct term.
+    """
     return F.transform(
         F.array_distinct(grams),
         lambda t: F.struct(t.alias("term"), F.size(F.filter(grams, lambda g: g == t)).cast("long").alias("count")),
@@ -97,7 +100,8 @@ def counted_terms(text: Column) -> Column:
 
 def word_ngram_counts(docs: DataFrame, id_col: str = "phrase_id", text_col: str = "text") -> DataFrame:
     """One row per document and distinct term with its count (documents without tokens have none)."""
-    return docs.select(id_col, F.inline(counted_terms(F.col(text_col))))
+    with_grams = docs.select(id_col, word_ngrams(text_tokens(F.col(text_col))).alias("_grams"))
+    return with_grams.select(id_col, F.inline(counted_terms(F.col("_grams"))))
 
 
 def fit_vocabulary(counts: DataFrame, n_docs: int, size: int = config.VOCABULARY_SIZE) -> DataFrame:
@@ -138,6 +142,13 @@ class TextModel:
     vocabulary: DataFrame
     weights: DataFrame
 
+    def settled(self) -> "TextModel":
+        """The same model with both tables checkpointed, so scoring never re-runs the fit."""
+        from ledgerlens.session import checkpoint_dir
+
+        checkpoint_dir(self.vocabulary.sparkSession)
+        return TextModel(self.vocabulary.checkpoint(), self.weights.checkpoint())
+
     def wide(self) -> DataFrame:
         """One row per term (bias under the empty key) with its idf and 14 weights in category order."""
         keyed = self.weights.withColumn("term", F.coalesce(F.col("term"), F.lit(BIAS_KEY)))
@@ -157,10 +168,13 @@ class TextModel:
 
 
 def _training_frames(phrases: DataFrame):
-    corpus = labelled_corpus(phrases)
+    from ledgerlens.session import checkpoint_dir
+
+    checkpoint_dir(phrases.sparkSession)
+    corpus = labelled_corpus(phrases).checkpoint()
     n_docs = corpus.count()
     counts = word_ngram_counts(corpus)
-    vocab = fit_vocabulary(counts, n_docs)
+    vocab = fit_vocabulary(counts, n_docs).checkpoint()
     features = tfidf_features(counts, vocab)
     return corpus, n_docs, vocab, features
 
@@ -199,7 +213,7 @@ def train_naive_bayes(phrases: DataFrame, alpha: float = config.NAIVE_BAYES_ALPH
         "term",
         F.inline(F.array(*[F.struct(F.lit(c).alias("category"), F.col(f"`{c}`").alias("weight")) for c in CATEGORIES])),
     ).select("category", "term", "weight")
-    return TextModel(vocab, stacked.unionByName(_bias_rows(corpus, n_docs)))
+    return TextModel(vocab, stacked.unionByName(_bias_rows(corpus, n_docs))).settled()
 
 
 def _sparse_vector_udf(size: int):
@@ -229,7 +243,7 @@ def train_logistic(phrases: DataFrame, max_iter: int = config.LOGISTIC_MAX_ITER,
     to_vector = _sparse_vector_udf(size)
     data = corpus.where(F.col("label_index").isNotNull()).join(packed, "phrase_id", "left").select(
         F.col("label_index").cast("double").alias("label"), to_vector(F.col("entries")).alias("features")
-    )
+    ).checkpoint()
     lr = LogisticRegression(
         family="multinomial",
         regParam=1.0 / n_docs,
@@ -251,7 +265,7 @@ def train_logistic(phrases: DataFrame, max_iter: int = config.LOGISTIC_MAX_ITER,
     ]
     rows += [(CATEGORIES[c], None, float(fitted.interceptVector[c])) for c in range(n_classes)]
     weights = spark.createDataFrame(rows, "category string, term string, weight double")
-    return TextModel(vocab, weights)
+    return TextModel(vocab, weights).settled()
 
 
 # Alphabetical position of each category, used to break exact score ties.
@@ -269,9 +283,11 @@ def score_texts(texts: DataFrame, model: TextModel, text_col: str = "text") -> D
     """
     wide = model.wide()
     bias_row = F.array(F.struct(F.lit(BIAS_KEY).alias("term"), F.lit(None).cast("long").alias("count")))
-    rows = texts.select(F.col(text_col).alias("text")).select(
-        "text", F.inline(F.concat(bias_row, counted_terms(F.col("text"))))
+    spread = texts.select(F.col(text_col).alias("text")).repartition(
+        texts.sparkSession.sparkContext.defaultParallelism, "text"
     )
+    with_grams = spread.select("text", word_ngrams(text_tokens(F.col("text"))).alias("_grams"))
+    rows = with_grams.select("text", F.inline(F.concat(bias_row, counted_terms(F.col("_grams")))))
     joined = join_lookup(rows, wide, "term")
     is_bias = F.col("term") == BIAS_KEY
     raw = F.when(~is_bias, (F.lit(1.0) + F.log(F.col("count").cast("double"))) * F.col("idf"))
