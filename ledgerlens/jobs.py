@@ -516,11 +516,12 @@ def write_category_summary(spark: SparkSession, tables_dir: str, run_id: str = "
     return store.read("category_summary").where(F.col("run_id") == run_id).drop("created_at")
 
 
-def _run_tables(spark: SparkSession, tables_dir: str, run_id: str, created_at):
+def _run_tables(spark: SparkSession, tables_dir: str, run_id: str, created_at, with_ledger: bool = False):
     from ledgerlens.plans import runs
 
     book, ledger = _ledger_run(spark, tables_dir, run_id, created_at)
-    return runs.build_run_tables(ledger, book.advice)
+    tables = runs.build_run_tables(ledger, book.advice)
+    return (tables, ledger) if with_ledger else tables
 
 
 def upsert_risk(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run", created_at=None,
@@ -550,7 +551,8 @@ def store_analysis_run(spark: SparkSession, tables_dir: str, run_id: str = "ledg
     from ledgerlens.sources.store import TABLES
 
     store = _store(spark, store_root)
-    runs.store_run(store, _run_tables(spark, tables_dir, run_id, created_at))
+    tables, ledger = _run_tables(spark, tables_dir, run_id, created_at, with_ledger=True)
+    runs.store_run(store, tables, shared=ledger)
     parts = [
         store.read(t).where(F.col("run_id") == run_id).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"
@@ -631,7 +633,7 @@ def register_run(spark: SparkSession, tables_dir: str, store_root: str | None =
     filenames = per_file.groupBy("run_id", "account_id").agg(F.min("file_name").alias("_fname"))
     tables["risk_assessments"] = tables["risk_assessments"].drop("filename").join(filenames, ["run_id", "account_id"], "left").withColumnRenamed("_fname", "filename")
     store = _store(spark, store_root)
-    runs.store_run(store, tables)
+    runs.store_run(store, tables, shared=ledger)
     return store.read("analysis_runs").where(F.col("file_id").isNotNull()).select(
         "file_id", "run_id", "account_id", "filename", "row_count", "date_range", "status", "created_at"
     )
@@ -669,7 +671,7 @@ def analyze_accounts(spark: SparkSession, tables_dir: str, run_id: str | None =
     )
     advice = read_table(spark, tables_dir, STATE_ADVICE)
     store = _store(spark, store_root)
-    runs.store_run(store, runs.build_run_tables(ledger, advice, filename="statements"))
+    runs.store_run(store, runs.build_run_tables(ledger, advice, filename="statements"), shared=ledger)
     parts = [
         store.read(t).where(F.col("run_id") == run).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"

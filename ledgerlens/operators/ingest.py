@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config
 from ledgerlens.functions import clean_description, parse_amount, parse_statement_date, strip_unicode_space
-from ledgerlens.operators.joins import join_lookup
+from ledgerlens.operators.joins import join_lookup, spread
 
 # Header keywords per role; a header takes the first role whose keyword it contains.
 ROLE_KEYWORDS = (
@@ -130,7 +130,7 @@ def parsed_lines(lines: DataFrame, resolved_files: DataFrame) -> DataFrame:
         "file_id", "date_pos", "description_pos", "amount_pos", "debit_pos", "credit_pos", "balance_pos", "type_pos",
     ]
     extra = [c for c in resolved_files.columns if c not in file_cols and c in ("account_id", "status", "file_name")]
-    joined = join_lookup(lines, resolved_files.select(*file_cols, *extra), "file_id")
+    joined = join_lookup(spread(lines), resolved_files.select(*file_cols, *extra), "file_id")
     date_cell, desc_cell = _cell("date_pos"), _cell("description_pos")
     amount_cell, debit_cell, credit_cell = _cell("amount_pos"), _cell("debit_pos"), _cell("credit_pos")
     balance_cell, type_cell = _cell("balance_pos"), _cell("type_pos")
@@ -182,13 +182,24 @@ class IngestResult:
     rejected_lines: DataFrame
     rejected_files: DataFrame
     audit: DataFrame
+    parsed: DataFrame | None = None
 
     def write(self, root: str, mode: str = "overwrite") -> None:
-        """Write the four tables under ``root``; the clean ledger last."""
-        self.rejected_files.write.mode(mode).parquet(f"{root}/rejected_files")
-        self.rejected_lines.write.mode(mode).parquet(f"{root}/rejected_lines")
-        self.audit.write.mode(mode).parquet(f"{root}/audit")
-        self.ledger.write.mode(mode).parquet(f"{root}/ledger")
+        """Write the four tables under ``root``; the clean ledger last.
+
+        The parsed lines feed three of the tables, so they are kept (memory,
+        spilling to disk) for the duration of the write and parsed only once.
+        """
+        if self.parsed is not None:
+            self.parsed.persist()
+        try:
+            self.rejected_files.write.mode(mode).parquet(f"{root}/rejected_files")
+            self.rejected_lines.write.mode(mode).parquet(f"{root}/rejected_lines")
+            self.audit.write.mode(mode).parquet(f"{root}/audit")
+            self.ledger.write.mode(mode).parquet(f"{root}/ledger")
+        finally:
+            if self.parsed is not None:
+                self.parsed.unpersist()
 
 
 LEDGER_COLUMNS = ("file_id", "line_no", "account_id", "txn_ts", "description", "amount", "balance", "txn_type")
@@ -214,7 +225,7 @@ def ingest(files: DataFrame, lines: DataFrame) -> IngestResult:
         .otherwise(F.concat(F.lit("missing_role:"), F.array_join("missing_roles", ",")))
         .alias("reason"),
     )
-    return IngestResult(ledger, rejected_lines, rejected_files, audit(resolved, lines, parsed))
+    return IngestResult(ledger, rejected_lines, rejected_files, audit(resolved, lines, parsed), parsed)
 
 
 def audit(resolved: DataFrame, lines: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -147,9 +147,19 @@ def build_run_tables(ledger: DataFrame, advice: DataFrame, filename: str = "ledg
     }
 
 
-def store_run(store: RunStore, tables: dict[str, DataFrame]) -> None:
-    """Write a run's tables, ``analysis_runs`` last (the commit mark)."""
-    store.write_run(tables)
+def store_run(store: RunStore, tables: dict[str, DataFrame], shared: DataFrame | None = None) -> None:
+    """Write a run's tables, ``analysis_runs`` last (the commit mark).
+
+    ``shared`` (the run's ledger, which every table reads) is kept in memory,
+    spilling to disk, while the five tables are written, so it is computed once.
+    """
+    if shared is not None:
+        shared.persist()
+    try:
+        store.write_run(tables)
+    finally:
+        if shared is not None:
+            shared.unpersist()
 
 
 def statement_run_id(file_name: Column, created_at: Column) -> Column:

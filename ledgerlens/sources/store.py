@@ -61,10 +61,10 @@ class RunStore:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def initialize(self) -> None:
+    def initialize(self, skip=()) -> None:
         """Create any absent table as an empty table with its declared schema (idempotent)."""
         for table in TABLES:
-            if not self._exists(table):
+            if table not in skip and not self._exists(table):
                 empty = self.spark.createDataFrame([], SCHEMAS[table])
                 empty.write.mode("append").partitionBy("run_id").parquet(self.path(table))
 
@@ -86,8 +86,8 @@ class RunStore:
         )
 
     def write_run(self, tables: dict[str, DataFrame]) -> None:
-        """Write a run's tables in order, ``analysis_runs`` last."""
-        self.initialize()
+        """Write a run's tables in order, ``analysis_runs`` last; absent other tables are created empty."""
+        self.initialize(skip=tuple(tables))
         for table in TABLES:
             if table in tables:
                 self.write(table, tables[table])
