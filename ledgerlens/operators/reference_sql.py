@@ -82,12 +82,12 @@ scored AS (
   SELECT *,
     expense_score * 0.35::DOUBLE + savings_score * 0.30::DOUBLE + debt_score * 0.20::DOUBLE
       + discretionary_score * 0.10::DOUBLE + consistency_score * 0.05::DOUBLE AS raw_score,
-    least(15.0, investment_rate * 50.0) AS bonus
+    CASE WHEN investment_rate IS NOT NULL THEN least(15.0, investment_rate * 50.0) END AS bonus
   FROM subs
 ),
 profile AS (
   SELECT *,
-    round_even(round(least(100.0, greatest(0.0, raw_score - bonus)) * 10.0, 6), 0) / 10.0 AS risk_score
+    CASE WHEN raw_score - bonus IS NOT NULL THEN round_even(round(least(100.0, greatest(0.0, raw_score - bonus)) * 10.0, 6), 0) / 10.0 END AS risk_score
   FROM scored
 ),
 prof AS (

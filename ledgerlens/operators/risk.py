@@ -201,9 +201,12 @@ def score_ratios(ratios: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
         + F.col("discretionary_score") * F.lit(w[3])
         + F.col("consistency_score") * F.lit(w[4])
     )
-    bonus = F.least(F.lit(config.BONUS_CAP), F.col("investment_rate") * F.lit(config.BONUS_PER_RATE))
+    # least and greatest skip nulls, so an unscorable account is kept null explicitly.
+    rate = F.col("investment_rate")
+    bonus = F.when(rate.isNotNull(), F.least(F.lit(config.BONUS_CAP), rate * F.lit(config.BONUS_PER_RATE)))
     scored = scored.select("*", raw.alias("raw_score"), bonus.alias("bonus"))
-    clamped = F.least(F.lit(100.0), F.greatest(F.lit(0.0), F.col("raw_score") - F.col("bonus")))
+    net = F.col("raw_score") - F.col("bonus")
+    clamped = F.when(net.isNotNull(), F.least(F.lit(100.0), F.greatest(F.lit(0.0), net)))
     scored = scored.withColumn("risk_score", round_half_even(clamped, 1))
     scored = settle(scored, keys)
     level, colour = risk_level(F.col("risk_score"))
