@@ -9,8 +9,8 @@ rule: round to 6 decimals, then half to even.
 # Shared prefix: the current ledger (latest delivery per entry), the priced
 # ledger (amount present, tag matched to a category), per account and month
 # totals, per account totals, ratios, sub-scores and the score.
-PROFILE_CTE = r"""
-WITH cur AS (
+LEDGER_CTES = r"""
+cur AS (
   SELECT * FROM ledger_entries
   QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY loaded_at DESC) = 1
 ),
@@ -22,7 +22,10 @@ priced AS (
   FROM cur c LEFT JOIN names n
     ON lower(regexp_replace(c.category, '^\s+|\s+$', '', 'g')) = lower(n.name)
   WHERE c.amount IS NOT NULL
-),
+)
+"""
+
+AGGREGATE_CTES = r"""
 months AS (
   SELECT account_id, CAST(date_trunc('month', posted_at) AS DATE) AS month,
     CAST(sum(amount) AS DECIMAL(18,2)) AS net, count(*) AS n,
@@ -100,6 +103,9 @@ prof AS (
 )
 """
 
+PROFILE_CTE = "\nWITH " + LEDGER_CTES.strip() + ",\n" + AGGREGATE_CTES
+
+
 SCORE_ACCOUNTS_SQL = PROFILE_CTE + """
 SELECT account_id, total_income, total_expense, CAST(total_income - total_expense AS DECIMAL(18,2)) AS net_savings,
   total_emi, total_investment, income_imputed, expense_ratio, savings_rate, debt_ratio, investment_rate,
@@ -172,7 +178,7 @@ SELECT account_id, month, strftime(month, '%b %Y') AS month_label, income, expen
 FROM months WHERE n_income > 0 OR n_expense > 0
 """
 
-CATEGORY_CTE = PROFILE_CTE + """
+CATEGORY_TAIL = """
 , cat AS (
   SELECT account_id, category, count(*) AS txn_count, CAST(sum(-amount) AS DECIMAL(18,2)) AS total_amount
   FROM priced WHERE amount < 0 GROUP BY 1, 2
@@ -186,6 +192,8 @@ catsum AS (
 )
 """
 
+CATEGORY_CTE = PROFILE_CTE + CATEGORY_TAIL
+
 CATEGORY_SUMMARY_SQL = CATEGORY_CTE + "SELECT account_id, category, txn_count, total_amount, avg_amount, percentage FROM catsum"
 
 CATEGORY_SHARE_SQL = CATEGORY_CTE + """
