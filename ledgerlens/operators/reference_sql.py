@@ -363,3 +363,81 @@ WHERE a.rank BETWEEN 1 AND 5
 """
 
 STREAM_ACCOUNT_RISK_SQL = PROFILE_CTE + "SELECT account_id, risk_score, risk_level FROM prof"
+
+_STATE_NAME = "CASE {x} WHEN 0 THEN 'Stable' WHEN 1 THEN 'Moderate Risk' ELSE 'High Risk' END"
+_ARGMAX = (
+    "CASE WHEN {a} >= greatest({a}, {b}, {c}) - 1e-12 THEN 0 "
+    "WHEN {b} >= greatest({a}, {b}, {c}) - 1e-12 THEN 1 ELSE 2 END"
+)
+
+# Distributions for steps 0 to 6: certainty in the current state, then times the matrix.
+TRAJECTORY_CTE = FORECAST_CTE.replace("\nWITH cur AS", "\nWITH RECURSIVE cur AS", 1) + """
+, path(account_id, step, a, b, c) AS (
+  SELECT account_id, 0, CASE WHEN cur = 0 THEN 1.0 ELSE 0.0 END::DOUBLE, CASE WHEN cur = 1 THEN 1.0 ELSE 0.0 END::DOUBLE,
+    CASE WHEN cur = 2 THEN 1.0 ELSE 0.0 END::DOUBLE FROM fc
+  UNION ALL
+  SELECT p.account_id, p.step + 1,
+    p.a * f.p00 + p.b * f.p10 + p.c * f.p20,
+    p.a * f.p01 + p.b * f.p11 + p.c * f.p21,
+    p.a * f.p02 + p.b * f.p12 + p.c * f.p22
+  FROM path p JOIN fc f USING (account_id) WHERE p.step < 6
+),
+states AS (SELECT *, """ + _ARGMAX.format(a="a", b="b", c="c") + """ AS state FROM path)
+"""
+
+STATE_FORECAST_SQL = TRAJECTORY_CTE + """
+SELECT account_id, CAST(step AS INTEGER) AS step, CASE WHEN step = 0 THEN 'Now' ELSE 'M+' || step END AS label,
+  a AS p_stable, b AS p_moderate, c AS p_high, CAST(state AS INTEGER) AS state
+FROM states
+"""
+
+FORECAST_ACCOUNTS_SQL = TRAJECTORY_CTE + """
+, traj AS (SELECT account_id, list(""" + _STATE_NAME.format(x="state") + """ ORDER BY step) AS forecast_states FROM states GROUP BY account_id)
+SELECT fc.account_id, """ + _STATE_NAME.format(x="fc.cur") + """ AS current_state, """ + _STATE_NAME.format(x="fc.nxt") + """ AS next_state,
+  [fc.q0, fc.q1, fc.q2] AS next_probs, traj.forecast_states, [fc.pi0, fc.pi1, fc.pi2] AS equilibrium,
+  CASE WHEN fc.nxt < fc.cur THEN 'improving' WHEN fc.nxt > fc.cur THEN 'deteriorating' ELSE 'stable' END AS outlook
+FROM fc JOIN traj USING (account_id)
+"""
+
+KPI_SCORECARD_SQL = FORECAST_CTE + """
+, k AS (SELECT p.*, fc.nxt FROM prof p JOIN fc USING (account_id))
+SELECT account_id, 'total_income' AS kpi, CAST(total_income AS DOUBLE) AS value, NULL::VARCHAR AS text, 'green' AS status FROM k
+UNION ALL SELECT account_id, 'total_expense', CAST(total_expense AS DOUBLE), NULL, 'red' FROM k
+UNION ALL SELECT account_id, 'net_savings', CAST(total_income - total_expense AS DOUBLE), NULL,
+  CASE WHEN total_income >= total_expense THEN 'green' ELSE 'red' END FROM k
+UNION ALL SELECT account_id, 'savings_rate', savings_rate, NULL, CASE WHEN savings_rate >= 0.20 THEN 'green' ELSE 'yellow' END FROM k
+UNION ALL SELECT account_id, 'debt_ratio', debt_ratio, NULL, CASE WHEN debt_ratio < 0.30 THEN 'green' ELSE 'red' END FROM k
+UNION ALL SELECT account_id, 'risk_score', risk_score, NULL,
+  CASE WHEN risk_score <= 30 THEN 'green' WHEN risk_score <= 60 THEN 'yellow' ELSE 'red' END FROM k
+UNION ALL SELECT account_id, 'next_state', NULL, """ + _STATE_NAME.format(x="nxt") + """,
+  CASE nxt WHEN 0 THEN 'green' WHEN 1 THEN 'yellow' ELSE 'red' END FROM k
+UNION ALL SELECT account_id, 'investment_rate', investment_rate, NULL, 'neutral' FROM k
+"""
+
+HIGH_RISK_ACCOUNTS_SQL = PROFILE_CTE + """
+SELECT account_id, risk_score,
+  list_filter([
+    CASE WHEN expense_ratio > 0.90 THEN 'expense_critical' WHEN expense_ratio > 0.75 THEN 'expense_high' END,
+    CASE WHEN savings_rate < 0 THEN 'savings_negative' WHEN savings_rate < 0.10 THEN 'savings_very_low' END,
+    CASE WHEN debt_ratio > 0.50 THEN 'debt_very_high' WHEN debt_ratio > 0.40 THEN 'debt_high' END,
+    CASE WHEN discretionary_ratio > 0.40 THEN 'discretionary_high' END,
+    CASE WHEN investment_rate = 0 THEN 'investment_none' END,
+    CASE WHEN negative_months > 0 THEN 'negative_cash_flow' END
+  ], lambda x: x IS NOT NULL) AS risk_factors,
+  CASE greatest(expense_score * 0.35::DOUBLE, savings_score * 0.30::DOUBLE, debt_score * 0.20::DOUBLE,
+                discretionary_score * 0.10::DOUBLE, consistency_score * 0.05::DOUBLE)
+    WHEN expense_score * 0.35::DOUBLE THEN 'Expense' WHEN savings_score * 0.30::DOUBLE THEN 'Savings'
+    WHEN debt_score * 0.20::DOUBLE THEN 'Debt' WHEN discretionary_score * 0.10::DOUBLE THEN 'Discretionary'
+    ELSE 'Consistency' END AS worst_dimension
+FROM prof WHERE risk_level = 'High Risk'
+"""
+
+ACCOUNT_REPORT_SQL = FORECAST_CTE + """
+, adv AS (SELECT state_name, list(advice_text ORDER BY rank) AS advice FROM state_advice WHERE rank BETWEEN 1 AND 5 GROUP BY state_name)
+SELECT p.account_id, CAST(p.n_txn AS BIGINT) AS n_txn, p.total_income, p.total_expense, p.risk_score, p.risk_level,
+  """ + _STATE_NAME.format(x="fc.cur") + """ AS current_state, """ + _STATE_NAME.format(x="fc.nxt") + """ AS next_state,
+  CASE WHEN fc.nxt < fc.cur THEN 'improving' WHEN fc.nxt > fc.cur THEN 'deteriorating' ELSE 'stable' END AS outlook,
+  coalesce(adv.advice, []::VARCHAR[]) AS advice
+FROM prof p JOIN fc USING (account_id)
+LEFT JOIN adv ON adv.state_name = """ + _STATE_NAME.format(x="fc.cur") + """
+"""

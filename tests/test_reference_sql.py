@@ -51,3 +51,18 @@ def test_job_matches_reference_sql(spark, scale, name, query, keys):
     result = getattr(jobs, name)(spark, folder)
     expected = duckdb_rows(query, folder)
     assert_same_rows(result, expected, keys)
+
+MORE = [
+    ("state_forecast", sql.STATE_FORECAST_SQL, ["account_id", "step"]),
+    ("forecast_accounts", sql.FORECAST_ACCOUNTS_SQL, ["account_id"]),
+    ("kpi_scorecard", sql.KPI_SCORECARD_SQL, ["account_id", "kpi"]),
+    ("high_risk_accounts", sql.HIGH_RISK_ACCOUNTS_SQL, ["account_id"]),
+    ("account_report", sql.ACCOUNT_REPORT_SQL, ["account_id"]),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,keys", MORE, ids=[c[0] for c in MORE])
+def test_forecast_job_matches_reference_sql(spark, scale, name, query, keys):
+    folder = tables_dir(scale)
+    assert_same_rows(getattr(jobs, name)(spark, folder), duckdb_rows(query, folder), keys)
