@@ -55,7 +55,8 @@ def parse_statement_date(raw: Column) -> Column:
     four-digit first field means year first.
     """
     text = F.regexp_replace(raw, r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-    parts = F.split(text, "[-/ T:]")
+    # The T of y-M-dTH:mm:ss becomes a space (only between digits: OCT keeps its T).
+    parts = F.split(F.regexp_replace(text, r"(\d)T(\d)", "$1 $2"), "[-/ :]")
 
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i))

@@ -17,6 +17,11 @@ DATES = [
     ("5/1/2024 9:30", dt.datetime(2024, 1, 5, 9, 30)),
     ("05-JAN-2024", dt.datetime(2024, 1, 5)),
     ("05 Jan 2024", dt.datetime(2024, 1, 5)),
+    ("05-OCT-2024", dt.datetime(2024, 10, 5)),
+    ("5 oct 2024 7:05", dt.datetime(2024, 10, 5, 7, 5)),
+    ("29/02/2023", None),
+    ("2024-1-5T1:02:03", dt.datetime(2024, 1, 5, 1, 2, 3)),
+    ("2024-01-05T10:15", None),
     ("2024-01-05T10:15:30", dt.datetime(2024, 1, 5, 10, 15, 30)),
     ("  05-01-2024 23:59:59 ", dt.datetime(2024, 1, 5, 23, 59, 59)),
     ("31/02/2024", None),
