@@ -441,3 +441,146 @@ SELECT p.account_id, CAST(p.n_txn AS BIGINT) AS n_txn, p.total_income, p.total_e
 FROM prof p JOIN fc USING (account_id)
 LEFT JOIN adv ON adv.state_name = """ + _STATE_NAME.format(x="fc.cur") + """
 """
+
+# Statement ingest. Trimming removes white space of every kind at both ends.
+_TRIM = r"regexp_replace({x}, '^[\s\x{{0B}}\x{{85}}\p{{Z}}\x{{FEFF}}]+|[\s\x{{0B}}\x{{85}}\p{{Z}}\x{{FEFF}}]+$', '', 'g')"
+_BLANK = "({x} IS NULL OR " + _TRIM + " = '')"
+_DATE_FORMS = (
+    r"^(?:\d{4}-\d{1,2}-\d{1,2}(?: \d{1,2}:\d{2}(?::\d{2})?)?|\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{2}:\d{2}"
+    r"|\d{1,2}-\d{1,2}-\d{4}(?: \d{1,2}:\d{2}(?::\d{2})?)?|\d{1,2}/\d{1,2}/\d{4}(?: \d{1,2}:\d{2}(?::\d{2})?)?"
+    r"|\d{1,2}-[A-Za-z]{3}-\d{4}(?: \d{1,2}:\d{2}(?::\d{2})?)?|\d{1,2} [A-Za-z]{3} \d{4}(?: \d{1,2}:\d{2}(?::\d{2})?)?)$"
+)
+_AMOUNT = (
+    "CASE WHEN regexp_full_match(regexp_replace(regexp_replace({x}, '[₹$€£,\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]', '', 'g'), '^\\((.*)\\)$', '-\\1'), "
+    "'[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') "
+    "THEN TRY_CAST(regexp_replace(regexp_replace({x}, '[₹$€£,\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]', '', 'g'), '^\\((.*)\\)$', '-\\1') AS DECIMAL(18,2)) END"
+)
+
+INGEST_CTE = r"""
+WITH hdr AS (
+  SELECT file_id, unnest(header) AS h, generate_subscripts(header, 1) AS pos FROM statement_files
+),
+hr AS (
+  SELECT file_id, pos, h, lower(""" + _TRIM.format(x="h") + r""") AS lh, """ + _TRIM.format(x="h") + r""" AS th FROM hdr
+),
+hrole AS (
+  SELECT *, CASE WHEN contains(lh, 'date') THEN 'date'
+    WHEN contains(lh, 'desc') OR contains(lh, 'narration') OR contains(lh, 'particulars') OR contains(lh, 'remarks') OR contains(lh, 'details') THEN 'description'
+    WHEN contains(lh, 'amount') OR contains(lh, 'debit') OR contains(lh, 'credit') OR contains(lh, 'withdrawal') OR contains(lh, 'deposit') THEN 'amount' END AS role
+  FROM hr
+),
+hagg AS (
+  SELECT file_id,
+    coalesce(min(pos) FILTER (WHERE lh = 'date'), max(pos) FILTER (WHERE role = 'date')) AS date_pos0,
+    coalesce(min(pos) FILTER (WHERE lh = 'description'), max(pos) FILTER (WHERE role = 'description')) AS description_pos0,
+    coalesce(min(pos) FILTER (WHERE lh = 'amount'), max(pos) FILTER (WHERE role = 'amount')) AS amount_pos0,
+    bool_or(contains(lh, 'amount')) AS has_amount_word,
+    min(pos) FILTER (WHERE lh = 'debit') AS debit0, min(pos) FILTER (WHERE lh = 'credit') AS credit0,
+    min(pos) FILTER (WHERE th = 'Balance') AS balance_pos, min(pos) FILTER (WHERE th = 'Type') AS type_pos
+  FROM hrole GROUP BY file_id
+),
+res AS (
+  SELECT f.file_id, f.account_id, f.file_name, f.received_at,
+    CAST(h.date_pos0 AS INTEGER) AS date_pos, CAST(h.description_pos0 AS INTEGER) AS description_pos,
+    CAST(CASE WHEN NOT (NOT coalesce(h.has_amount_word, false) AND h.debit0 IS NOT NULL AND h.credit0 IS NOT NULL) THEN h.amount_pos0 END AS INTEGER) AS amount_pos,
+    CAST(CASE WHEN NOT coalesce(h.has_amount_word, false) AND h.debit0 IS NOT NULL AND h.credit0 IS NOT NULL THEN h.debit0 END AS INTEGER) AS debit_pos,
+    CAST(CASE WHEN NOT coalesce(h.has_amount_word, false) AND h.debit0 IS NOT NULL AND h.credit0 IS NOT NULL THEN h.credit0 END AS INTEGER) AS credit_pos,
+    CAST(h.balance_pos AS INTEGER) AS balance_pos, CAST(h.type_pos AS INTEGER) AS type_pos
+  FROM statement_files f LEFT JOIN hagg h USING (file_id)
+),
+resolved AS (
+  SELECT *, list_filter([CASE WHEN date_pos IS NULL THEN 'date' END, CASE WHEN description_pos IS NULL THEN 'description' END,
+      CASE WHEN amount_pos IS NULL AND debit_pos IS NULL THEN 'amount' END], lambda x: x IS NOT NULL) AS missing_roles,
+    lower(regexp_extract(file_name, '(\.[^./\\]*)$', 1)) AS ext
+  FROM res
+),
+status AS (
+  SELECT *, CASE WHEN ext NOT IN ('.csv', '.xlsx', '.xls') THEN 'bad_extension' WHEN len(missing_roles) > 0 THEN 'missing_role' ELSE 'ok' END AS status
+  FROM resolved
+),
+cellv AS (
+  SELECT r.file_id, r.line_no, s.status, s.missing_roles, s.date_pos, s.description_pos, s.amount_pos, s.debit_pos, s.credit_pos,
+    s.balance_pos, s.type_pos, s.account_id,
+    r.cells[s.date_pos] AS date_cell, r.cells[s.description_pos] AS desc_cell, r.cells[s.amount_pos] AS amount_cell,
+    r.cells[s.debit_pos] AS debit_cell, r.cells[s.credit_pos] AS credit_cell,
+    r.cells[s.balance_pos] AS balance_cell, r.cells[s.type_pos] AS type_cell
+  FROM statement_rows r JOIN status s USING (file_id)
+),
+parts AS (
+  SELECT *, """ + _TRIM.format(x="date_cell") + r""" AS dtext,
+    string_split_regex(regexp_replace(""" + _TRIM.format(x="date_cell") + r""", '(\d)T(\d)', '\1 \2'), '[-/ :]') AS dp
+  FROM cellv
+),
+dated AS (
+  SELECT *,
+    CASE WHEN length(dp[1]) = 4 THEN TRY_CAST(dp[1] AS INTEGER) ELSE TRY_CAST(dp[3] AS INTEGER) END AS y,
+    coalesce(TRY_CAST(dp[2] AS INTEGER), nullif(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(dp[2])), 0)) AS mo,
+    CASE WHEN length(dp[1]) = 4 THEN TRY_CAST(dp[3] AS INTEGER) ELSE TRY_CAST(dp[1] AS INTEGER) END AS dd,
+    coalesce(TRY_CAST(dp[4] AS INTEGER), 0) AS hh, coalesce(TRY_CAST(dp[5] AS INTEGER), 0) AS mi, coalesce(TRY_CAST(dp[6] AS INTEGER), 0) AS ss
+  FROM parts
+),
+parsed AS (
+  SELECT file_id, line_no, status, missing_roles, date_pos, description_pos, amount_pos, debit_pos, account_id,
+    date_cell AS raw_date,
+    CASE WHEN regexp_matches(dtext, '""" + _DATE_FORMS + r"""') AND hh < 24 AND mi < 60 AND ss < 60 AND mo >= 1
+      THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d', y, mo, dd, hh, mi, ss) AS TIMESTAMP) END AS txn_ts,
+    CASE WHEN amount_pos IS NULL AND debit_pos IS NOT NULL THEN coalesce(debit_cell, '') || '|' || coalesce(credit_cell, '') ELSE amount_cell END AS raw_amount,
+    CASE WHEN amount_pos IS NULL AND debit_pos IS NOT NULL THEN
+      CASE WHEN """ + _BLANK.format(x="debit_cell") + " AND " + _BLANK.format(x="credit_cell") + r""" THEN NULL
+        ELSE CAST((CASE WHEN """ + _BLANK.format(x="credit_cell") + " THEN 0 ELSE " + _AMOUNT.format(x="credit_cell") + r""" END)
+          - (CASE WHEN """ + _BLANK.format(x="debit_cell") + " THEN 0 ELSE " + _AMOUNT.format(x="debit_cell") + r""" END) AS DECIMAL(18,2)) END
+      ELSE """ + _AMOUNT.format(x="amount_cell") + r""" END AS amount,
+    CASE WHEN desc_cell IS NULL OR """ + _TRIM.format(x="desc_cell") + " = '' OR lower(" + _TRIM.format(x="desc_cell") + r""") IN ('nan', 'n/a', 'na', 'null', 'none')
+      THEN NULL ELSE """ + _TRIM.format(x="desc_cell") + r""" END AS description,
+    CASE WHEN """ + _BLANK.format(x="balance_cell") + r""" THEN NULL ELSE balance_cell END AS balance,
+    CASE WHEN """ + _BLANK.format(x="type_cell") + r""" THEN NULL ELSE type_cell END AS txn_type,
+    (""" + " AND ".join(
+        "({p} IS NULL OR {b})".format(p=p, b=_BLANK.format(x=c))
+        for p, c in (("date_pos", "date_cell"), ("description_pos", "desc_cell"), ("amount_pos", "amount_cell"),
+                     ("debit_pos", "debit_cell"), ("credit_pos", "credit_cell"), ("balance_pos", "balance_cell"),
+                     ("type_pos", "type_cell"))
+    ) + r""") AS is_blank
+  FROM dated
+),
+judged AS (
+  SELECT *, CASE WHEN is_blank THEN 'blank' WHEN txn_ts IS NULL THEN 'bad_date' WHEN amount IS NULL THEN 'bad_amount'
+    WHEN description IS NULL THEN 'bad_description' END AS reason
+  FROM parsed
+)
+"""
+
+RESOLVE_STATEMENT_COLUMNS_SQL = INGEST_CTE + """
+SELECT file_id, date_pos, description_pos, amount_pos, debit_pos, credit_pos, missing_roles FROM resolved
+"""
+
+DROP_BLANK_LINES_SQL = INGEST_CTE + "SELECT file_id, line_no FROM judged WHERE len(missing_roles) = 0 AND NOT is_blank"
+
+PARSE_STATEMENT_DATES_SQL = INGEST_CTE + "SELECT file_id, line_no, raw_date, txn_ts FROM judged WHERE date_pos IS NOT NULL"
+
+PARSE_STATEMENT_AMOUNTS_SQL = INGEST_CTE + """
+SELECT file_id, line_no, raw_amount, amount FROM judged WHERE amount_pos IS NOT NULL OR debit_pos IS NOT NULL
+"""
+
+CLEAN_DESCRIPTIONS_SQL = INGEST_CTE + "SELECT file_id, line_no, description FROM judged WHERE description_pos IS NOT NULL"
+
+INGEST_STATEMENTS_SQL = INGEST_CTE + """
+SELECT file_id, line_no, account_id, txn_ts, description, amount, balance, txn_type
+FROM judged WHERE status = 'ok' AND reason IS NULL
+"""
+
+INGEST_AUDIT_SQL = INGEST_CTE + """
+, counts AS (
+  SELECT file_id, count(*) AS lines_read,
+    count(*) FILTER (WHERE reason = 'blank') AS blank, count(*) FILTER (WHERE reason = 'bad_date') AS bad_date,
+    count(*) FILTER (WHERE reason = 'bad_amount') AS bad_amount, count(*) FILTER (WHERE reason = 'bad_description') AS bad_description,
+    count(*) FILTER (WHERE reason IS NULL) AS kept
+  FROM judged GROUP BY file_id
+)
+SELECT s.file_id, s.file_name, s.status, CAST(coalesce(c.lines_read, 0) AS BIGINT) AS lines_read,
+  CAST(CASE WHEN s.status = 'ok' THEN coalesce(c.blank, 0) ELSE 0 END AS BIGINT) AS blank,
+  CAST(CASE WHEN s.status = 'ok' THEN coalesce(c.bad_date, 0) ELSE 0 END AS BIGINT) AS bad_date,
+  CAST(CASE WHEN s.status = 'ok' THEN coalesce(c.bad_amount, 0) ELSE 0 END AS BIGINT) AS bad_amount,
+  CAST(CASE WHEN s.status = 'ok' THEN coalesce(c.bad_description, 0) ELSE 0 END AS BIGINT) AS bad_description,
+  CAST(CASE WHEN s.status = 'ok' THEN coalesce(c.kept, 0) ELSE 0 END AS BIGINT) AS kept
+FROM status s LEFT JOIN counts c USING (file_id)
+"""

@@ -66,3 +66,20 @@ MORE = [
 def test_forecast_job_matches_reference_sql(spark, scale, name, query, keys):
     folder = tables_dir(scale)
     assert_same_rows(getattr(jobs, name)(spark, folder), duckdb_rows(query, folder), keys)
+
+INGEST = [
+    ("resolve_statement_columns", sql.RESOLVE_STATEMENT_COLUMNS_SQL, ["file_id"]),
+    ("drop_blank_lines", sql.DROP_BLANK_LINES_SQL, ["file_id", "line_no"]),
+    ("parse_statement_dates", sql.PARSE_STATEMENT_DATES_SQL, ["file_id", "line_no"]),
+    ("parse_statement_amounts", sql.PARSE_STATEMENT_AMOUNTS_SQL, ["file_id", "line_no"]),
+    ("clean_descriptions", sql.CLEAN_DESCRIPTIONS_SQL, ["file_id", "line_no"]),
+    ("ingest_audit", sql.INGEST_AUDIT_SQL, ["file_id"]),
+    ("ingest_statements", sql.INGEST_STATEMENTS_SQL, ["file_id", "line_no"]),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,keys", INGEST, ids=[c[0] for c in INGEST])
+def test_ingest_job_matches_reference_sql(spark, scale, name, query, keys):
+    folder = tables_dir(scale)
+    assert_same_rows(getattr(jobs, name)(spark, folder), duckdb_rows(query, folder), keys)
