@@ -7,7 +7,14 @@ distinct descriptions, the income override and the reports built on the
 predicted categories.
 """
 
-from ledgerlens.operators.reference_sql import AGGREGATE_CTES, CATEGORY_TAIL, LEDGER_CTES
+from ledgerlens.operators.reference_sql import (
+    AGGREGATE_CTES,
+    CATEGORY_CTE,
+    CATEGORY_TAIL,
+    INGEST_CTE,
+    LEDGER_CTES,
+    PROFILE_CTE,
+)
 
 # Training: corpus, n-grams, vocabulary with idf, unit TF-IDF weights and the
 # naive Bayes weights and biases (model rows: category, term, weight; bias rows have term NULL).
@@ -134,3 +141,57 @@ CLASSIFIED_CATEGORY_SUMMARY_SQL = CLASSIFIED_PROFILE_CTE + CATEGORY_TAIL + (
 CLASSIFIED_RISK_SCORE_SQL = CLASSIFIED_PROFILE_CTE + (
     "SELECT account_id, debt_ratio, discretionary_ratio, risk_score, risk_level FROM prof"
 )
+
+
+# Rows one run stores: priced ledger rows whose description is not blank.
+_DESCRIBED = (
+    "description IS NOT NULL AND regexp_replace(description, "
+    r"'^[\s\x{0B}\x{85}\p{Z}\x{FEFF}]+|[\s\x{0B}\x{85}\p{Z}\x{FEFF}]+$', '', 'g') <> ''"
+)
+
+WRITE_TRANSACTIONS_SQL = PROFILE_CTE + """
+SELECT 'ledger_run' AS run_id, entry_id, account_id, CAST(posted_at AS DATE) AS txn_date, description, amount, category,
+  0.0::DOUBLE AS confidence, abs(amount) AS abs_amount, amount < 0 AS is_expense, strftime(posted_at, '%Y-%m') AS month_str,
+  strftime(posted_at, '%A') AS day_of_week
+FROM priced WHERE """ + _DESCRIBED
+
+WRITE_CATEGORY_SUMMARY_SQL = CATEGORY_CTE + """
+SELECT 'ledger_run' AS run_id, account_id, category, txn_count, total_amount, avg_amount, percentage FROM catsum
+"""
+
+STORE_ANALYSIS_RUN_SQL = CATEGORY_CTE + """
+SELECT 'transactions' AS table_name, (SELECT count(*) FROM priced WHERE """ + _DESCRIBED + """) AS row_count
+UNION ALL SELECT 'category_summary', (SELECT count(*) FROM catsum)
+UNION ALL SELECT 'risk_assessments', (SELECT count(*) FROM prof WHERE risk_score IS NOT NULL)
+UNION ALL SELECT 'markov_results', (SELECT count(*) FROM prof WHERE risk_score IS NOT NULL)
+UNION ALL SELECT 'analysis_runs', (SELECT count(*) FROM prof)
+"""
+
+# One analysis per statement file: kept lines, naive Bayes categories with money
+# in forced to income, then the risk CTEs with the file standing in for the account.
+SCORE_STATEMENT_FILES_SQL = (
+    "\nWITH " + NAIVE_BAYES_CTE.strip() + ",\n" + INGEST_CTE.strip()[len("WITH "):] + """,
+kept AS (SELECT * FROM judged WHERE status = 'ok' AND reason IS NULL),
+texts AS (SELECT DISTINCT trim(regexp_replace(lower(coalesce(description, '')), '[^a-z]+', ' ', 'g')) AS text FROM kept),
+""" + SCORE_CTE.strip() + """,
+priced AS (
+  SELECT CAST(k.file_id AS VARCHAR) AS account_id, k.txn_ts AS posted_at, k.amount,
+    CASE WHEN k.amount > 0 THEN 'Salary & Income' ELSE s.category END AS category
+  FROM kept k JOIN text_scores s ON s.text = trim(regexp_replace(lower(coalesce(k.description, '')), '[^a-z]+', ' ', 'g'))
+),
+""" + AGGREGATE_CTES + """
+SELECT CAST(account_id AS BIGINT) AS file_id, CAST(n_txn AS BIGINT) AS n_lines, risk_score, risk_level FROM prof
+"""
+)
+
+REGISTER_RUN_SQL = INGEST_CTE + """
+, kept AS (SELECT * FROM judged WHERE status = 'ok' AND reason IS NULL),
+per AS (SELECT file_id, count(*) AS row_count, min(txn_ts) AS first_ts, max(txn_ts) AS last_ts FROM kept GROUP BY file_id)
+SELECT s.file_id,
+  CASE WHEN left(regexp_replace(s.file_name, '\\.[^.]*$', ''), 20) = '' THEN 'run'
+    ELSE left(regexp_replace(s.file_name, '\\.[^.]*$', ''), 20) END || '_' || strftime(s.received_at, '%Y%m%d_%H%M%S') AS run_id,
+  s.account_id, s.file_name AS filename, CAST(p.row_count AS BIGINT) AS row_count,
+  strftime(p.first_ts, '%d %b %Y') || ' to ' || strftime(p.last_ts, '%d %b %Y') AS date_range,
+  'completed' AS status, s.received_at AS created_at
+FROM status s JOIN per p USING (file_id)
+"""

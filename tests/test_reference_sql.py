@@ -4,6 +4,7 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.operators import reference_sql as sql
+from ledgerlens.plans import reference_sql as run_sql
 from tests.compare import assert_same_rows, duckdb_rows, tables_dir
 
 CASES = [
@@ -83,3 +84,19 @@ INGEST = [
 def test_ingest_job_matches_reference_sql(spark, scale, name, query, keys):
     folder = tables_dir(scale)
     assert_same_rows(getattr(jobs, name)(spark, folder), duckdb_rows(query, folder), keys)
+
+
+RUNS = [
+    ("write_transactions", run_sql.WRITE_TRANSACTIONS_SQL, ["entry_id"]),
+    ("write_category_summary", run_sql.WRITE_CATEGORY_SUMMARY_SQL, ["account_id", "category"]),
+    ("store_analysis_run", run_sql.STORE_ANALYSIS_RUN_SQL, ["table_name"]),
+    ("score_statement_files", run_sql.SCORE_STATEMENT_FILES_SQL, ["file_id"]),
+    ("register_run", run_sql.REGISTER_RUN_SQL, ["file_id"]),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,keys", RUNS, ids=[c[0] for c in RUNS])
+def test_run_job_matches_reference_sql(spark, scale, name, query, keys):
+    folder = tables_dir(scale)
+    assert_same_rows(getattr(jobs, name)(spark, folder), duckdb_rows(query, folder), keys)
