@@ -77,3 +77,21 @@ def test_workbooks_first_sheet_and_bad_files(spark):
     assert rows[("1/a.xlsx", 1)].amount == Decimal("1000.00")
     rejected = {r.source_file: r.reason for r in result.rejected_files.collect()}
     assert list(rejected) == ["2/broken.XLSX"] and rejected["2/broken.XLSX"].startswith("unreadable")
+
+
+def test_read_statements_picks_reader_by_extension(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="mixed-folder-")
+    # Made-up statements for the test.
+    _write(f"{root}/1/a.Csv", "Date,Description,Amount\n05-01-2024,CAFE,-10\n")
+    _workbook(f"{root}/2/b.XLSX", [("Sheet1", [["Date", "Narration", "Amount"], ["05 Jan 2024", "SALARY", "1000"]])])
+    _write(f"{root}/3/c.pdf", "not a statement")
+    result = st.read_statements(spark, root)
+    assert sorted((r.source_file, r.line_no) for r in result.ledger.collect()) == [("1/a.Csv", 1), ("2/b.XLSX", 1)]
+    single = st.read_statements(spark, f"{root}/1/a.Csv")
+    assert [(r.source_file, r.line_no) for r in single.ledger.collect()] == [("a.Csv", 1)]
+    with pytest.raises(FileNotFoundError):
+        st.read_statements(spark, f"{root}/missing.csv")
+    with pytest.raises(ValueError):
+        st.read_statements(spark, f"{root}/3/c.pdf")
