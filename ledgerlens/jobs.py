@@ -640,48 +640,32 @@ def register_run(spark: SparkSession, tables_dir: str, store_root: str | None =
 
 
 def analyze_accounts(spark: SparkSession, tables_dir: str, run_id: str | None = None, created_at=None,
-                     store_root: str | None = None) -> DataFrame:
+                     store_root: str | None = None, model: str = "logistic") -> DataFrame:
     """End to end: ingest every statement, classify, summarise, score, forecast and store one run.
 
-    Writes the ingest tables (clean ledger, quarantine, rejected files, audit),
-    the fitted classifier's tables and the five run tables; returns each run
-    table's row count for the run.
+    Writes the ingest tables (clean ledger, quarantine, rejected files, audit)
+    and the five run tables; returns each run table's row count for the run.
     """
-    from ledgerlens.plans import classifier as cl
-    from ledgerlens.plans import runs
+    from ledgerlens.plans import analysis
     from ledgerlens.session import work_dir
-    from ledgerlens.sources.store import TABLES
     from ledgerlens.sources.tables import STATE_ADVICE
 
-    created = created_at or runs.now_second()
-    run = run_id or f"analysis_{created:%Y%m%d_%H%M%S}"
-    files, result = _ingested(spark, tables_dir)
-    out = work_dir(spark, f"analysis/{runs.safe_name(run)}")
+    _, result = _ingested(spark, tables_dir)
+    out = work_dir(spark, "analysis")
     result.write(f"{out}/ingest")
     ingested = spark.read.parquet(f"{out}/ingest/ledger")
-    fitted = cl.fit_default_classifier(_phrases(spark, tables_dir))
-    fitted.model.save(f"{out}/classifier")
-    classified = cl.income_override(cl.classify_texts(ingested, "description", fitted.model))
-    ledger = classified.select(
-        "*",
+    ledger = ingested.select(
+        "account_id",
         (F.col("file_id") * F.lit(10_000_000) + F.col("line_no")).alias("entry_id"),
         F.col("txn_ts").alias("posted_at"),
-        F.lit(run).alias("run_id"),
-        F.lit(created).cast("timestamp_ntz").alias("created_at"),
+        "description",
+        "amount",
     )
     advice = read_table(spark, tables_dir, STATE_ADVICE)
-    store = _store(spark, store_root)
-    runs.store_run(store, runs.build_run_tables(ledger, advice, filename="statements"), shared=ledger)
-    parts = [
-        store.read(t).where(F.col("run_id") == run).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(t).alias("table_name"), "row_count"
-        )
-        for t in TABLES
-    ]
-    result_df = parts[0]
-    for p in parts[1:]:
-        result_df = result_df.unionByName(p)
-    return result_df
+    done = analysis.analyze_ledger(
+        ledger, _phrases(spark, tables_dir), advice, _store(spark, store_root), run_id, created_at, model
+    )
+    return done.counts()
 
 
 # ---------------------------------------------------------------- streams

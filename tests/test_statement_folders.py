@@ -95,3 +95,28 @@ def test_read_statements_picks_reader_by_extension(spark):
         st.read_statements(spark, f"{root}/missing.csv")
     with pytest.raises(ValueError):
         st.read_statements(spark, f"{root}/3/c.pdf")
+
+
+def test_analyze_folder_end_to_end(spark):
+    import pytest
+
+    from ledgerlens.plans import analysis
+    from ledgerlens.sources.store import RunStore
+
+    root = tempfile.mkdtemp(prefix="analyze-folder-")
+    # Made-up statements and corpus for the test.
+    _write(f"{root}/a.csv", "Date,Description,Amount\n05-01-2024,ACME WAGES,5000\n06-01-2024,CORNER BAKERY,-300\n"
+                            "07-02-2024,CITY POWER BILL,-900\n08-02-2024,ACME WAGES,5000\n")
+    phrases = spark.createDataFrame(
+        [(1, "bakery cafe", "Food & Dining"), (2, "power bill", "Bills & Utilities"), (3, "wages salary", "Salary & Income"),
+         (4, "coffee bakery", "Food & Dining"), (5, "electricity bill", "Bills & Utilities")],
+        "phrase_id long, text string, category string")
+    advice = spark.createDataFrame([(1, "Stable", 1, "Keep going.")], "advice_id long, state_name string, rank int, advice_text string")
+    store = RunStore(spark, tempfile.mkdtemp(prefix="analyze-store-"))
+    done = analysis.analyze_folder(spark, root, phrases, advice, store, run_id="r1", model="bayes")
+    counts = {r.table_name: r.row_count for r in done.counts().collect()}
+    assert counts == {"transactions": 4, "category_summary": 2, "risk_assessments": 1, "markov_results": 1, "analysis_runs": 1}
+    cats = {r.description: r.category for r in done.table("transactions").collect()}
+    assert cats["CORNER BAKERY"] == "Food & Dining" and cats["ACME WAGES"] == "Salary & Income"
+    with pytest.raises(ValueError):
+        analysis.fit_model(phrases, "forest")
