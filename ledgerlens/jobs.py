@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens import config
 from ledgerlens.functions import normalize_text as normalize_column
 from ledgerlens.operators import forecast as fc
 from ledgerlens.operators import ledger as lg
