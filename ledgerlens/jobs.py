@@ -692,7 +692,7 @@ def stream_monthly_net_flow(spark: SparkSession, tables_dir: str, state_dir: str
 
     job = LedgerStream(spark, state_dir or work_dir(spark, "stream_months"), monthly=True)
     job.run(_feed_path(tables_dir))
-    return job.months.read().select("account_id", "month", "net")
+    return job.monthly_net_flow()
 
 
 def stream_account_risk(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -701,7 +701,7 @@ def stream_account_risk(spark: SparkSession, tables_dir: str, state_dir: str | N
 
     job = LedgerStream(spark, state_dir or work_dir(spark, "stream_risk"), risk=True)
     job.run(_feed_path(tables_dir))
-    return job.risk.read().select("account_id", "risk_score", "risk_level")
+    return job.account_risk()
 
 
 def stream_statement_files(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -6,9 +6,7 @@ parts, ``<root>/batch_id=<n>/``. Writing a batch overwrites only its own part
 (dynamic partition overwrite), so re-running a batch after a failure changes
 nothing, and a reader merges the parts:
 
-* :class:`CurrentLedgerTable` keeps the latest delivery per ``entry_id``;
-* :class:`LatestByKeyTable` keeps, per key, the rows of the newest batch that
-  wrote that key (a batch rewrites every row of each key it touches).
+* :class:`CurrentLedgerTable` keeps the latest delivery per ``entry_id``.
 
 Merging on read is one aggregation over the parts, the same work as the
 first deduplication, and it partially aggregates before shuffling.
@@ -62,21 +60,3 @@ class CurrentLedgerTable:
 
     def exists(self) -> bool:
         return _has_parts(self.spark, self.root)
-
-
-class LatestByKeyTable:
-    """Rows of each key as written by the newest batch that touched the key."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark = spark
-        self.root = root
-        self.keys = list(keys)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace every row of the keys present in ``rows`` (all rows of those keys must be given)."""
-        _write_part(rows, self.root, batch_id)
-
-    def read(self) -> DataFrame:
-        parts = self.spark.read.parquet(self.root)
-        newest = parts.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
-        return parts.join(newest, [*self.keys, "batch_id"], "left_semi").drop("batch_id")
