@@ -715,3 +715,21 @@ def stream_statement_files(spark: SparkSession, tables_dir: str, state_dir: str
     job = StatementStream(spark, state_dir or work_dir(spark, "stream_statements"), lines)
     job.run(os.path.join(tables_dir, f"{STATEMENT_FILES}.parquet"))
     return job.ledger()
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def category_month_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expense per account, month and category: the table behind category trend charts."""
+    priced = _book(spark, tables_dir).priced.select("account_id", "posted_at", "amount", "category")
+    return rp.category_month_spend(priced).select("account_id", "month", "category", "txn_count", "expense")
+
+
+def classifier_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out phrases of the default classifier counted by true and predicted category."""
+    from ledgerlens.plans import classifier as cl
+
+    phrases = _phrases(spark, tables_dir)
+    train, test, _ = cl.holdout_split(phrases)
+    return cl.confusion_counts(cl.train_logistic(train), test)

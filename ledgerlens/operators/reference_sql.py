@@ -584,3 +584,9 @@ SELECT s.file_id, s.file_name, s.status, CAST(coalesce(c.lines_read, 0) AS BIGIN
   CAST(CASE WHEN s.status = 'ok' THEN coalesce(c.kept, 0) ELSE 0 END AS BIGINT) AS kept
 FROM status s LEFT JOIN counts c USING (file_id)
 """
+
+CATEGORY_MONTH_SPEND_SQL = PROFILE_CTE + """
+SELECT account_id, CAST(date_trunc('month', posted_at) AS DATE) AS month, category, count(*) AS txn_count,
+  CAST(sum(-amount) AS DECIMAL(18,2)) AS expense
+FROM priced WHERE amount < 0 GROUP BY ALL
+"""

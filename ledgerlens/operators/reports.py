@@ -268,3 +268,18 @@ def ledger_listing(ledger: DataFrame, keys: Keys = ACCOUNT, ts: str = "posted_at
 def share_column(part: Column, whole: Column, places: int = 2) -> Column:
     """Percent of ``whole`` that ``part`` is, rounded half to even."""
     return round_half_even(ratio(part, whole) * F.lit(100.0), places)
+
+
+def category_month_spend(ledger: DataFrame, keys: Keys = ACCOUNT, ts: str = "posted_at") -> DataFrame:
+    """Expense count and total per account, month and category (null category is its own group).
+
+    The table behind a per-category trend chart; one aggregation with map-side
+    partial sums, so a hot account or category costs no extra shuffle.
+    """
+    amount = F.col("amount")
+    return (
+        ledger.where(amount < 0)
+        .withColumn("month", F.trunc(F.to_date(F.col(ts)), "month"))
+        .groupBy(*keys, "month", "category")
+        .agg(F.count(F.lit(1)).alias("txn_count"), money(F.sum(-amount)).alias("expense"))
+    )

@@ -395,3 +395,11 @@ def income_override(frame: DataFrame) -> DataFrame:
         "category",
         F.when(F.col("amount") > 0, F.lit(config.INCOME_CATEGORY)).otherwise(F.col("predicted_category")),
     )
+
+
+def confusion_counts(model: TextModel, held_out: DataFrame) -> DataFrame:
+    """Held-out phrases counted by true label and predicted category."""
+    corpus = labelled_corpus(held_out)
+    scored = score_texts(corpus.select("text").distinct(), model)
+    joined = corpus.join(scored.select("text", F.col("category").alias("predicted")), "text", "left")
+    return joined.groupBy("label", "predicted").agg(F.count(F.lit(1)).cast("bigint").alias("n"))

@@ -154,3 +154,10 @@ def test_logistic_fit_is_stationary(spark, phrases):
     assert np.abs(grad_w).max() < 1e-3 and np.abs(grad_b).max() < 1e-3
     assert np.abs(w.sum(axis=0)).max() < 1e-3
     assert (p.argmax(axis=1) == y.argmax(axis=1)).mean() > 0.8
+
+
+def test_confusion_counts_cover_the_held_out_set(spark, phrases):
+    train, test, _ = cl.holdout_split(phrases)
+    counts = cl.confusion_counts(cl.train_naive_bayes(train), test).toPandas()
+    assert counts.n.sum() == test.count()
+    assert set(counts.label) <= set(config.CATEGORIES)

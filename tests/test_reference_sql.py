@@ -42,6 +42,7 @@ CASES = [
     ("long_run_distribution", sql.LONG_RUN_DISTRIBUTION_SQL, ["account_id"]),
     ("transition_edges", sql.TRANSITION_EDGES_SQL, ["account_id", "from_state", "to_state"]),
     ("recommendations", sql.RECOMMENDATIONS_SQL, ["account_id", "rank"]),
+    ("category_month_spend", sql.CATEGORY_MONTH_SPEND_SQL, ["account_id", "month", "category"]),
 ]
 
 
