@@ -195,3 +195,39 @@ SELECT s.file_id,
   'completed' AS status, s.received_at AS created_at
 FROM status s JOIN per p USING (file_id)
 """
+
+# Fired insight codes per rule group, in group order: (code list, risk list, positive list).
+_GROUPS = [
+    [("expense_ratio > 0.90", "expense_critical", "risk"), ("expense_ratio > 0.75", "expense_high", "risk"),
+     ("expense_ratio < 0.50", "expense_healthy", "positive")],
+    [("savings_rate < 0", "savings_negative", "risk"), ("savings_rate < 0.10", "savings_very_low", "risk"),
+     ("savings_rate < 0.20", "savings_below_target", "neither"), ("savings_rate >= 0.30", "savings_excellent", "positive"),
+     ("TRUE", "savings_good", "positive")],
+    [("debt_ratio > 0.50", "debt_very_high", "risk"), ("debt_ratio > 0.40", "debt_high", "risk"),
+     ("debt_ratio > 0.30", "debt_moderate", "neither"), ("debt_ratio > 0", "debt_manageable", "positive"),
+     ("TRUE", "debt_free", "positive")],
+    [("discretionary_ratio > 0.40", "discretionary_high", "risk"), ("discretionary_ratio > 0.25", "discretionary_moderate", "neither")],
+    [("investment_rate >= 0.15", "investment_strong", "positive"), ("investment_rate >= 0.05", "investment_regular", "positive"),
+     ("investment_rate = 0", "investment_none", "risk")],
+    [("negative_months > 0", "negative_cash_flow", "risk")],
+]
+
+
+def _codes(wanted: str | None) -> str:
+    items = []
+    for group in _GROUPS:
+        whens = " ".join(
+            f"WHEN {cond} THEN " + (f"'{code}'" if wanted in (None, lst) else "NULL") for cond, code, lst in group
+        )
+        items.append(f"CASE {whens} END")
+    return "to_json(list_filter([" + ", ".join(items) + "], lambda x: x IS NOT NULL))"
+
+
+UPSERT_RISK_SQL = PROFILE_CTE + f"""
+SELECT 'ledger_run' AS run_id, account_id, total_income, total_expense,
+  CAST(total_income - total_expense AS DECIMAL(18,2)) AS net_savings, expense_ratio, savings_rate, debt_ratio,
+  investment_rate, risk_score, risk_level,
+  {_codes(None)}::VARCHAR AS insights_json, {_codes('risk')}::VARCHAR AS risk_factors_json,
+  {_codes('positive')}::VARCHAR AS positive_factors_json
+FROM prof WHERE risk_score IS NOT NULL
+"""

@@ -93,6 +93,7 @@ RUNS = [
     ("store_analysis_run", run_sql.STORE_ANALYSIS_RUN_SQL, ["table_name"]),
     ("score_statement_files", run_sql.SCORE_STATEMENT_FILES_SQL, ["file_id"]),
     ("register_run", run_sql.REGISTER_RUN_SQL, ["file_id"]),
+    ("upsert_risk", run_sql.UPSERT_RISK_SQL, ["account_id"]),
 ]
 
 
