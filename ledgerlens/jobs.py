@@ -103,9 +103,6 @@ def top_count_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     priced = _book(spark, tables_dir).priced_described
     return rp.ledger_listing(priced).select(
         "account_id", "position", "entry_id", "posted_at", "short_description", "amount"

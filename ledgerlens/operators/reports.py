@@ -238,6 +238,9 @@ def ledger_listing(ledger: DataFrame, keys: Keys = ACCOUNT, ts: str = "posted_at
     The numbered layout is checkpointed so task ids stay fixed if a stage is
     recomputed.
     """
+    from ledgerlens.session import checkpoint_dir
+
+    checkpoint_dir(ledger.sparkSession)
     n = partitions or int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) for c in (*keys, ts, order_key)]
     columns = [*keys, ts, order_key, "description", "amount"]
