@@ -120,3 +120,34 @@ def test_analyze_folder_end_to_end(spark):
     assert cats["CORNER BAKERY"] == "Food & Dining" and cats["ACME WAGES"] == "Salary & Income"
     with pytest.raises(ValueError):
         analysis.fit_model(phrases, "forest")
+
+
+def test_date_serials_in_both_systems():
+    from ledgerlens.sources.workbook import serial_to_text
+
+    assert serial_to_text(45296) == "2024-01-05"
+    assert serial_to_text(45296.395833333336) == "2024-01-05 09:30:00"
+    assert serial_to_text(1) == "1900-01-01" and serial_to_text(61) == "1900-03-01"
+    assert serial_to_text(43834, date1904=True) == "2024-01-05"
+
+
+def test_workbook_date_cells_become_dates(spark):
+    root = tempfile.mkdtemp(prefix="xlsx-dates-")
+    path = f"{root}/1/dates.xlsx"
+    os.makedirs(os.path.dirname(path))
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    # A made-up statement whose date column holds styled date serials.
+    sheet = (f"<worksheet {ns}><sheetData>"
+             '<row r="1"><c r="A1" t="inlineStr"><is><t>Date</t></is></c><c r="B1" t="inlineStr"><is><t>Description</t></is></c>'
+             '<c r="C1" t="inlineStr"><is><t>Amount</t></is></c></row>'
+             '<row r="2"><c r="A2" s="1"><v>45296</v></c><c r="B2" t="inlineStr"><is><t>CAFE</t></is></c><c r="C2"><v>-12.5</v></c></row>'
+             "</sheetData></worksheet>")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns}><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/styles.xml", '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                   '<cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    rows = st.read_statement_workbooks(spark, root).ledger.collect()
+    assert [(r.txn_ts, r.amount) for r in rows] == [(dt.datetime(2024, 1, 5), Decimal("-12.50"))]
