@@ -212,8 +212,8 @@ def ingest(files: DataFrame, lines: DataFrame) -> IngestResult:
     header resolves every role; other files are rejected whole with a reason.
     """
     resolved = resolve_columns(files).withColumn("status", file_status(F.col("file_name"), F.col("missing_roles")))
-    usable = resolved.where(F.col("status") == "ok")
-    parsed = parsed_lines(lines, usable)
+    every_line = parsed_lines(lines, resolved)
+    parsed = every_line.where(F.col("status") == "ok")
     ledger = parsed.where(F.col("reject_reason").isNull()).select(*LEDGER_COLUMNS)
     rejected_lines = parsed.where(F.col("reject_reason").isNotNull()).select(
         "file_id", "line_no", F.col("reject_reason").alias("reason"), "raw_date", "raw_amount"
@@ -225,25 +225,22 @@ def ingest(files: DataFrame, lines: DataFrame) -> IngestResult:
         .otherwise(F.concat(F.lit("missing_role:"), F.array_join("missing_roles", ",")))
         .alias("reason"),
     )
-    return IngestResult(ledger, rejected_lines, rejected_files, audit(resolved, lines, parsed), parsed)
+    return IngestResult(ledger, rejected_lines, rejected_files, audit(resolved, every_line), every_line)
 
 
-def audit(resolved: DataFrame, lines: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per file: status, lines read, lines dropped per rule and lines kept (ok files only count rules)."""
-    read = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines_read"))
+def audit(resolved: DataFrame, every_line: DataFrame) -> DataFrame:
+    """Per file: status, lines read, lines dropped per rule and lines kept (rules count for ok files only).
+
+    One aggregation over the parsed lines of every file, joined to the file list
+    so files without lines still appear.
+    """
     reason = F.col("reject_reason")
-    per_rule = parsed.groupBy("file_id").agg(
-        *[F.count_if(reason == r).alias(r) for r in REJECT_RULES], F.count_if(reason.isNull()).alias("kept")
-    )
-    counts = [*REJECT_RULES, "kept"]
-    out = resolved.select("file_id", "file_name", "status").join(read, "file_id", "left").join(per_rule, "file_id", "left")
-    return out.select(
-        "file_id",
-        "file_name",
-        "status",
-        F.coalesce(F.col("lines_read"), F.lit(0)).cast("bigint").alias("lines_read"),
-        *[
-            F.when(F.col("status") == "ok", F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(c)
-            for c in counts
-        ],
+    ok = F.col("status") == "ok"
+    per_file = every_line.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        *[F.count_if(ok & (reason == r)).alias(r) for r in REJECT_RULES],
+        F.count_if(ok & reason.isNull()).alias("kept"),
     )
+    counts = ["lines_read", *REJECT_RULES, "kept"]
+    out = resolved.select("file_id", "file_name", "status").join(per_file, "file_id", "left")
+    return out.select("file_id", "file_name", "status", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
