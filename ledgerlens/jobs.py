@@ -363,7 +363,7 @@ def classify_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default (logistic) classifier over the current ledger, money in forced to income."""
     from ledgerlens.plans import classifier as cl
 
-    fitted = cl.fit_default_classifier(_phrases(spark, tables_dir))
+    fitted = cl.fit_default_classifier(_phrases(spark, tables_dir), check=False)
     priced = _book(spark, tables_dir).priced_described.drop("category")
     classified = cl.income_override(cl.classify_texts(priced, "description", fitted.model))
     return classified.select("entry_id", "account_id", "amount", "predicted_category", "category", "confidence")
@@ -611,7 +611,7 @@ def register_run(spark: SparkSession, tables_dir: str, store_root: str | None =
     from ledgerlens.sources.tables import STATE_ADVICE
 
     files, result = _ingested(spark, tables_dir)
-    fitted = cl.fit_default_classifier(_phrases(spark, tables_dir))
+    fitted = cl.fit_default_classifier(_phrases(spark, tables_dir), check=False)
     classified = cl.income_override(cl.classify_texts(result.ledger, "description", fitted.model))
     ledger = _statement_ledger(files, result.ledger, classified)
     advice = read_table(spark, tables_dir, STATE_ADVICE)

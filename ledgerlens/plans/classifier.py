@@ -362,14 +362,19 @@ class FittedClassifier:
     evaluation: DataFrame
 
 
-def fit_default_classifier(phrases: DataFrame) -> FittedClassifier:
-    """Hold out about 20% per category, fit logistic regression on the rest and evaluate it."""
+def fit_default_classifier(phrases: DataFrame, check: bool = True) -> FittedClassifier:
+    """Hold out about 20% per category, fit logistic regression on the rest and evaluate it.
+
+    With ``check`` the hold-out accuracy is computed at once and a warning is
+    logged when it is below 70%; otherwise the evaluation stays lazy.
+    """
     train, test, split = holdout_split(phrases)
     model = train_logistic(train)
     evaluation = evaluate(model, test)
-    row = evaluation.first()
-    if row is not None and row["accuracy"] is not None and row["accuracy"] < config.LOW_ACCURACY:
-        log.warning("hold-out accuracy %.3f is below %.2f", row["accuracy"], config.LOW_ACCURACY)
+    if check:
+        row = evaluation.first()
+        if row is not None and row["accuracy"] is not None and row["accuracy"] < config.LOW_ACCURACY:
+            log.warning("hold-out accuracy %.3f is below %.2f", row["accuracy"], config.LOW_ACCURACY)
     return FittedClassifier(model, split, evaluation)
 
 
