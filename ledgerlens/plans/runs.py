@@ -29,9 +29,9 @@ def now_second() -> dt.datetime:
 
 def with_run(ledger: DataFrame, run_id: str, created_at: dt.datetime) -> DataFrame:
     """Tag every row of ``ledger`` with one run id and creation time."""
-    return ledger.select(
-        "*", F.lit(run_id).alias("run_id"), F.lit(created_at).cast("timestamp_ntz").alias("created_at")
-    )
+    # Cast from text so the wall-clock time is kept whatever the session time zone.
+    created = F.lit(created_at.isoformat(sep=" ")).cast("timestamp_ntz")
+    return ledger.select("*", F.lit(run_id).alias("run_id"), created.alias("created_at"))
 
 
 def transactions_table(ledger: DataFrame) -> DataFrame:

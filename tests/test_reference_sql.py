@@ -102,3 +102,21 @@ RUNS = [
 def test_run_job_matches_reference_sql(spark, scale, name, query, keys):
     folder = tables_dir(scale)
     assert_same_rows(getattr(jobs, name)(spark, folder), duckdb_rows(query, folder), keys)
+
+
+@pytest.mark.parametrize(
+    "name,query,keys",
+    [
+        ("monthly_comparison", sql.MONTHLY_COMPARISON_SQL, ["account_id", "month"]),
+        ("weekday_month_spend", sql.WEEKDAY_MONTH_SPEND_SQL, ["account_id", "month", "day_index"]),
+        ("parse_statement_dates", sql.PARSE_STATEMENT_DATES_SQL, ["file_id", "line_no"]),
+        ("register_run", run_sql.REGISTER_RUN_SQL, ["file_id"]),
+    ],
+)
+def test_results_do_not_depend_on_session_time_zone(spark, name, query, keys):
+    folder = tables_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(getattr(jobs, name)(spark, folder), duckdb_rows(query, folder), keys)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
