@@ -337,8 +337,13 @@ def train_transaction_classifier(spark: SparkSession, tables_dir: str, model_dir
         F.count_if(~F.col("is_test")).cast("bigint").alias("n_train"),
         F.count_if(F.col("is_test")).cast("bigint").alias("n_test"),
     )
-    ev = fitted.evaluation.select(F.col("accuracy").alias("holdout_accuracy"), F.col("low").alias("accuracy_low"))
-    return counts.join(F.broadcast(ev), how="cross").select("category", "n_train", "n_test", "holdout_accuracy", "accuracy_low")
+    return counts.select(
+        "category",
+        "n_train",
+        "n_test",
+        F.lit(fitted.accuracy).cast("double").alias("holdout_accuracy"),
+        F.lit(fitted.low).cast("boolean").alias("accuracy_low"),
+    )
 
 
 def classify_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def stratified_split(
     )
     in_category = Window.partitionBy("category").orderBy(F.xxhash64(F.lit(seed), F.col("phrase_id")), F.col("phrase_id"))
     ranked = phrases.select("phrase_id", "category").withColumn("_pos", F.row_number().over(in_category))
-    return ranked.join(F.broadcast(quotas), "category").select(
+    return join_lookup(ranked, quotas, "category").select(
         "phrase_id", "category", (F.col("_pos") <= F.col("quota")).alias("is_test")
     )
 
@@ -360,6 +360,8 @@ class FittedClassifier:
     model: TextModel
     split: DataFrame
     evaluation: DataFrame
+    accuracy: float | None = None
+    low: bool | None = None
 
 
 def fit_default_classifier(phrases: DataFrame, check: bool = True) -> FittedClassifier:
@@ -371,11 +373,13 @@ def fit_default_classifier(phrases: DataFrame, check: bool = True) -> FittedClas
     train, test, split = holdout_split(phrases)
     model = train_logistic(train)
     evaluation = evaluate(model, test)
-    if check:
-        row = evaluation.first()
-        if row is not None and row["accuracy"] is not None and row["accuracy"] < config.LOW_ACCURACY:
-            log.warning("hold-out accuracy %.3f is below %.2f", row["accuracy"], config.LOW_ACCURACY)
-    return FittedClassifier(model, split, evaluation)
+    if not check:
+        return FittedClassifier(model, split, evaluation)
+    row = evaluation.first()
+    accuracy = row["accuracy"] if row is not None else None
+    if accuracy is not None and accuracy < config.LOW_ACCURACY:
+        log.warning("hold-out accuracy %.3f is below %.2f", accuracy, config.LOW_ACCURACY)
+    return FittedClassifier(model, split, evaluation, accuracy, row["low"] if row is not None else None)
 
 
 def classify_texts(frame: DataFrame, text_source: str, model: TextModel) -> DataFrame:
