@@ -382,6 +382,7 @@ def portfolio_risk_levels(profiles: DataFrame) -> DataFrame:
     )
     names = [b[1] for b in config.RISK_BANDS] + [config.TOP_BAND[0]]
     levels = spark.createDataFrame([(n,) for n in names], "risk_level string")
+    # At most one row per level (three levels and null): broadcast.
     named = levels.join(F.broadcast(counts.where(F.col("risk_level").isNotNull())), "risk_level", "left").select(
         "risk_level", F.coalesce(F.col("accounts"), F.lit(0)).cast("bigint").alias("accounts"), "mean_score"
     )

@@ -127,6 +127,7 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, size: int = config.VOCABULARY
 def tfidf_features(counts: DataFrame, vocabulary: DataFrame, id_col: str = "phrase_id") -> DataFrame:
     """Unit-length sublinear TF-IDF weight per document and vocabulary term."""
     raw = (F.lit(1.0) + F.log(F.col("count").cast("double"))) * F.col("idf")
+    # The vocabulary holds at most VOCABULARY_SIZE terms, so it is broadcast.
     weighted = counts.join(F.broadcast(vocabulary.select("term", "idf")), "term").select(id_col, "term", raw.alias("raw"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col)))
     return weighted.select(id_col, "term", (F.col("raw") / norm).alias("weight"))
@@ -238,6 +239,7 @@ def train_logistic(phrases: DataFrame, max_iter: int = config.LOGISTIC_MAX_ITER,
 
     corpus, n_docs, vocab, features = _training_frames(phrases)
     size = vocab.count()
+    # At most VOCABULARY_SIZE rows: broadcast.
     indexed = features.join(F.broadcast(vocab.select("term", (F.col("rank") - 1).alias("index"))), "term")
     packed = indexed.groupBy("phrase_id").agg(F.collect_list(F.struct("index", "weight")).alias("entries"))
     to_vector = _sparse_vector_udf(size)
