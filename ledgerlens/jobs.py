@@ -593,9 +593,10 @@ def _statement_ledger(files: DataFrame, ledger: DataFrame, classified: DataFrame
     """Kept statement lines shaped as ledger rows: a per-line entry id, posting time, file run id."""
     from ledgerlens.plans import runs
 
+    from ledgerlens.operators.joins import join_lookup
+
     source = classified if classified is not None else ledger
-    meta = files.select("file_id", "file_name", "received_at")
-    joined = source.join(meta, "file_id")
+    joined = join_lookup(source, files.select("file_id", "file_name", "received_at"), "file_id")
     return joined.select(
         "*",
         (F.col("file_id") * F.lit(10_000_000) + F.col("line_no")).alias("entry_id"),
@@ -632,7 +633,9 @@ def register_run(spark: SparkSession, tables_dir: str, store_root: str | None =
         "created_at",
     )
     filenames = per_file.groupBy("run_id", "account_id").agg(F.min("file_name").alias("_fname"))
-    tables["risk_assessments"] = tables["risk_assessments"].drop("filename").join(filenames, ["run_id", "account_id"], "left").withColumnRenamed("_fname", "filename")
+    # A run's risk row names its statement file (the first name when files share a run id).
+    risk = tables["risk_assessments"].drop("filename").join(filenames, ["run_id", "account_id"], "left")
+    tables["risk_assessments"] = risk.withColumnRenamed("_fname", "filename")
     store = _store(spark, store_root)
     runs.store_run(store, tables, shared=ledger)
     return store.read("analysis_runs").where(F.col("file_id").isNotNull()).select(
