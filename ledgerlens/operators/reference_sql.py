@@ -590,3 +590,17 @@ SELECT account_id, CAST(date_trunc('month', posted_at) AS DATE) AS month, catego
   CAST(sum(-amount) AS DECIMAL(18,2)) AS expense
 FROM priced WHERE amount < 0 GROUP BY ALL
 """
+
+UPSERT_FORECAST_SQL = TRAJECTORY_CTE + """
+, traj AS (SELECT account_id, list(""" + _STATE_NAME.format(x="state") + """ ORDER BY step) AS names FROM states GROUP BY account_id),
+adv1 AS (SELECT state_name, rank, arg_min(advice_text, advice_id) AS advice_text FROM state_advice GROUP BY state_name, rank),
+adv AS (SELECT state_name, list(advice_text ORDER BY rank) AS advice FROM adv1 GROUP BY state_name)
+SELECT 'ledger_run' AS run_id, fc.account_id, """ + _STATE_NAME.format(x="fc.cur") + """ AS current_state,
+  """ + _STATE_NAME.format(x="fc.nxt") + """ AS predicted_next_state,
+  to_json([[fc.p00, fc.p01, fc.p02], [fc.p10, fc.p11, fc.p12], [fc.p20, fc.p21, fc.p22]])::VARCHAR AS transition_probs_json,
+  to_json(traj.names)::VARCHAR AS forecast_states_json,
+  to_json([fc.pi0, fc.pi1, fc.pi2])::VARCHAR AS stationary_dist_json,
+  to_json(coalesce(adv.advice, []::VARCHAR[]))::VARCHAR AS recommendations_json
+FROM fc JOIN traj USING (account_id)
+LEFT JOIN adv ON adv.state_name = """ + _STATE_NAME.format(x="fc.cur") + """
+"""

@@ -94,6 +94,7 @@ RUNS = [
     ("score_statement_files", run_sql.SCORE_STATEMENT_FILES_SQL, ["file_id"]),
     ("register_run", run_sql.REGISTER_RUN_SQL, ["file_id"]),
     ("upsert_risk", run_sql.UPSERT_RISK_SQL, ["account_id"]),
+    ("upsert_forecast", sql.UPSERT_FORECAST_SQL, ["account_id"]),
 ]
 
 
