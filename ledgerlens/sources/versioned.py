@@ -32,6 +32,18 @@ def _write_part(df: DataFrame, root: str, batch_id: int) -> None:
     )
 
 
+def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All batch parts under ``root`` with a declared schema; empty when nothing was written yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _has_parts(spark: SparkSession, root: str) -> bool:
     if os.path.isdir(root):
         return any(name.startswith("batch_id=") for name in os.listdir(root))
@@ -55,7 +67,9 @@ class CurrentLedgerTable:
         _write_part(current_ledger(batch), self.root, batch_id)
 
     def read(self) -> DataFrame:
-        parts = self.spark.read.parquet(self.root).drop("batch_id")
+        from ledgerlens.streaming.feeds import FEED_SCHEMA
+
+        parts = read_parts(self.spark, self.root, FEED_SCHEMA + ", batch_id bigint").drop("batch_id")
         return current_ledger(parts)
 
     def exists(self) -> bool:
