@@ -170,30 +170,7 @@ def risk_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _book(spark, tables_dir).forecast
-
-    def kpi(name, value, status, text=None):
-        return F.struct(
-            F.lit(name).alias("kpi"),
-            value.cast("double").alias("value"),
-            (text if text is not None else F.lit(None).cast("string")).alias("text"),
-            status.alias("status"),
-        )
-
-    score = F.col("risk_score")
-    rows = F.array(
-        kpi("total_income", F.col("total_income"), F.lit("green")),
-        kpi("total_expense", F.col("total_expense"), F.lit("red")),
-        kpi("net_savings", F.col("total_income") - F.col("total_expense"),
-            F.when(F.col("total_income") >= F.col("total_expense"), "green").otherwise("red")),
-        kpi("savings_rate", F.col("savings_rate"), F.when(F.col("savings_rate") >= 0.20, "green").otherwise("yellow")),
-        kpi("debt_ratio", F.col("debt_ratio"), F.when(F.col("debt_ratio") < 0.30, "green").otherwise("red")),
-        kpi("risk_score", score, F.when(score <= 30, "green").when(score <= 60, "yellow").otherwise("red")),
-        kpi("next_state", F.lit(None), F.element_at(F.array(F.lit("green"), F.lit("yellow"), F.lit("red")), F.col("next_index") + 1),
-            F.col("next_name")),
-        kpi("investment_rate", F.col("investment_rate"), F.lit("neutral")),
-    )
-    return f.select("account_id", F.inline(rows))
+    return fc.kpi_scorecard(_book(spark, tables_dir).forecast)
 
 
 def high_risk_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

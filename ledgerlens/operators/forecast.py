@@ -256,3 +256,37 @@ def attach_advice(forecast: DataFrame, advice: DataFrame, first: int | None = 5)
     # At most one row per state (three rows), so broadcasting it is always safe.
     joined = forecast.join(F.broadcast(lists), "state_name", "left")
     return joined.withColumn("advice", F.coalesce(F.col("advice"), F.array().cast("array<string>")))
+
+
+def kpi_scorecard(forecast: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
+    """Eight headline figures per scored account, each with a traffic-light status.
+
+    Income is always green and expense red; net savings green from 0; savings
+    rate green from 0.20 (else yellow); debt ratio green below 0.30 (else red);
+    the score green up to 30, yellow up to 60, else red; the next state green,
+    yellow or red by state, given as text; the investment rate neutral.
+    """
+
+    def kpi(name, value, status, text=None):
+        return F.struct(
+            F.lit(name).alias("kpi"),
+            value.cast("double").alias("value"),
+            (text if text is not None else F.lit(None).cast("string")).alias("text"),
+            status.alias("status"),
+        )
+
+    score = F.col("risk_score")
+    rows = F.array(
+        kpi("total_income", F.col("total_income"), F.lit("green")),
+        kpi("total_expense", F.col("total_expense"), F.lit("red")),
+        kpi("net_savings", F.col("total_income") - F.col("total_expense"),
+            F.when(F.col("total_income") >= F.col("total_expense"), "green").otherwise("red")),
+        kpi("savings_rate", F.col("savings_rate"), F.when(F.col("savings_rate") >= 0.20, "green").otherwise("yellow")),
+        kpi("debt_ratio", F.col("debt_ratio"), F.when(F.col("debt_ratio") < 0.30, "green").otherwise("red")),
+        kpi("risk_score", score, F.when(score <= 30, "green").when(score <= 60, "yellow").otherwise("red")),
+        kpi("next_state", F.lit(None),
+            F.element_at(F.array(F.lit("green"), F.lit("yellow"), F.lit("red")), F.col("next_index") + 1),
+            F.col("next_name")),
+        kpi("investment_rate", F.col("investment_rate"), F.lit("neutral")),
+    )
+    return forecast.select(*keys, F.inline(rows))

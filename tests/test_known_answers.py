@@ -78,6 +78,15 @@ def test_small_ledger_score_and_insights(small):
     assert codes == ["expense_high", "savings_good", "debt_manageable", "discretionary_moderate", "investment_regular", "negative_cash_flow"]
 
 
+def test_scorecard_thresholds(small):
+    f = fc.with_forecast(rk.risk_profiles(small))
+    kpis = {r.kpi: r for r in fc.kpi_scorecard(f).collect()}
+    assert kpis["savings_rate"].value == pytest.approx(0.2) and kpis["savings_rate"].status == "green"
+    assert kpis["debt_ratio"].value == pytest.approx(0.3) and kpis["debt_ratio"].status == "red"
+    assert kpis["risk_score"].status == "yellow" and kpis["total_income"].value == 100000.0
+    assert kpis["next_state"].value is None and kpis["next_state"].text in ("Stable", "Moderate Risk", "High Risk")
+
+
 def _months(*rows):
     out = []
     for month, items in enumerate(rows, start=1):
