@@ -17,10 +17,10 @@ def strip_unicode_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def clean_description(c: Column) -> Column:
-    """Trimmed description, or null when it is missing, empty or a placeholder."""
+def clean_description(c: Column, placeholders=config.PLACEHOLDER_DESCRIPTIONS) -> Column:
+    """Trimmed description, or null when it is missing, empty or one of ``placeholders`` (ignoring case)."""
     trimmed = strip_unicode_space(c)
-    placeholders = [F.lit(p) for p in config.PLACEHOLDER_DESCRIPTIONS]
+    placeholders = [F.lit(p.lower()) for p in placeholders]
     return F.when(
         trimmed.isNull() | (trimmed == "") | F.lower(trimmed).isin(placeholders),
         F.lit(None).cast("string"),

@@ -58,15 +58,21 @@ def file_extension(name: Column) -> Column:
     return F.lower(F.regexp_extract(name, r"(\.[^./\\]*)$", 1))
 
 
-def resolve_columns(files: DataFrame, header_col: str = "header") -> DataFrame:
+def resolve_columns(files: DataFrame, header_col: str = "header", mapping: dict[str, str] | None = None) -> DataFrame:
     """Add the 1-based positions of the date, description and amount (or debit and credit) columns.
 
-    Headers are trimmed and lower-cased. Per role a header named exactly after
-    the role wins, else the last matching header. Without any header
-    containing 'amount', headers exactly 'debit' and 'credit' together stand in
-    for the amount. ``balance_pos`` and ``type_pos`` locate headers named exactly
-    Balance and Type after trimming. ``missing_roles`` lists unresolved roles.
+    Headers are trimmed and lower-cased. Per role, a header the caller names in
+    ``mapping`` (role to header, compared trimmed and ignoring case) wins when
+    the file has it; else a header named exactly after the role; else the last
+    matching header. Without any header containing 'amount', headers exactly
+    'debit' and 'credit' together stand in for the amount. ``balance_pos`` and
+    ``type_pos`` locate headers named exactly Balance and Type after trimming.
+    ``missing_roles`` lists unresolved roles.
     """
+    mapping = {role: name.strip().lower() for role, name in (mapping or {}).items()}
+    unknown = set(mapping) - set(ROLES)
+    if unknown:
+        raise ValueError(f"unknown roles in mapping: {sorted(unknown)}")
     header = F.col(header_col)
     lowered = F.transform(header, lambda x: F.lower(strip_unicode_space(x)))
     trimmed = F.transform(header, lambda x: strip_unicode_space(x))
@@ -77,10 +83,13 @@ def resolve_columns(files: DataFrame, header_col: str = "header") -> DataFrame:
     def resolved(role: str) -> Column:
         matches = F.filter(idx, lambda i: (i <= n) & (F.element_at(roles, i) == F.lit(role)))
         last = F.try_element_at(matches, F.lit(-1))
-        return F.coalesce(_position(lowered, role), last).cast("int")
+        chosen = [_position(lowered, mapping[role])] if role in mapping else []
+        return F.coalesce(*chosen, _position(lowered, role), last).cast("int")
 
     has_amount_word = F.exists(lowered, lambda x: F.contains(x, F.lit("amount")))
     pair = (~has_amount_word) & F.array_contains(lowered, "debit") & F.array_contains(lowered, "credit")
+    if "amount" in mapping:
+        pair = pair & ~F.array_contains(lowered, mapping["amount"])
     out = files.select(
         "*",
         resolved("date").alias("date_pos"),
@@ -205,13 +214,14 @@ class IngestResult:
 LEDGER_COLUMNS = ("file_id", "line_no", "account_id", "txn_ts", "description", "amount", "balance", "txn_type")
 
 
-def ingest(files: DataFrame, lines: DataFrame) -> IngestResult:
+def ingest(files: DataFrame, lines: DataFrame, mapping: dict[str, str] | None = None) -> IngestResult:
     """Turn statement files (one row per file, with ``header``) and their lines (``cells``) into a ledger.
 
     A file is used when its extension is .csv, .xlsx or .xls (any case) and its
     header resolves every role; other files are rejected whole with a reason.
+    ``mapping`` names, per role, a header that wins over the keyword rules.
     """
-    resolved = resolve_columns(files).withColumn("status", file_status(F.col("file_name"), F.col("missing_roles")))
+    resolved = resolve_columns(files, mapping=mapping).withColumn("status", file_status(F.col("file_name"), F.col("missing_roles")))
     every_line = parsed_lines(lines, resolved)
     parsed = every_line.where(F.col("status") == "ok")
     ledger = parsed.where(F.col("reject_reason").isNull()).select(*LEDGER_COLUMNS)

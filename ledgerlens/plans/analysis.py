@@ -7,6 +7,7 @@ tables are written, so statements are parsed and descriptions scored once.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,8 @@ def analyze_ledger(
     Money in is forced to Salary & Income whatever the classifier predicts.
     """
     created = created_at or runs.now_second()
-    run = run_id or f"analysis_{created:%Y%m%d_%H%M%S}"
+    # A default id carries a random suffix, so two runs in one second stay apart.
+    run = run_id or f"analysis_{created:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}"
     fitted = fit_model(phrases, model)
     classified = cl.income_override(cl.classify_texts(ledger, "description", fitted))
     tagged = runs.with_run(classified, run, created)
@@ -86,11 +88,12 @@ def analyze_folder(
     run_id: str | None = None,
     created_at: dt.datetime | None = None,
     model: str = "logistic",
+    mapping: dict[str, str] | None = None,
 ) -> Analysis:
     """Analyse every statement file under ``path`` (or the one file ``path``); each file is one account."""
     from ledgerlens.sources.statements import read_statements
 
-    result = read_statements(spark, path)
+    result = read_statements(spark, path, mapping)
     ledger = result.ledger.select(
         F.col("source_file").alias("account_id"),
         F.xxhash64("source_file", "line_no").alias("entry_id"),

@@ -146,3 +146,13 @@ def test_audit_law(spark, scale):
     ledger = jobs.ingest_statements(spark, tables_dir(scale)).toPandas()
     assert len(ledger) == ok.kept.sum()
     assert ledger.groupby(["file_id", "line_no"]).size().max() == 1
+
+
+def test_caller_mapping_wins(spark):
+    df = spark.createDataFrame([(1, ["Date", "Memo", "Amount"]), (2, ["Txn Date", "Value Date", "Remarks", "Amount"])],
+                               "file_id long, header array<string>")
+    got = {r.file_id: r for r in ig.resolve_columns(df, mapping={"description": " memo ", "date": "Txn Date"}).collect()}
+    assert (got[1].date_pos, got[1].description_pos, got[1].missing_roles) == (1, 2, [])
+    assert (got[2].date_pos, got[2].description_pos) == (1, 3)
+    with pytest.raises(ValueError):
+        ig.resolve_columns(df, mapping={"memo": "Memo"})
