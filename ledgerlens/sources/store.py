@@ -85,12 +85,26 @@ class RunStore:
             .parquet(self.path(table))
         )
 
-    def write_run(self, tables: dict[str, DataFrame]) -> None:
-        """Write a run's tables in order, ``analysis_runs`` last; absent other tables are created empty."""
+    def write_run(self, tables: dict[str, DataFrame], parallel: bool = True) -> None:
+        """Write a run's tables, ``analysis_runs`` last; absent other tables are created empty.
+
+        The four data tables are independent, so they are written as concurrent
+        Spark jobs; ``analysis_runs``, the commit mark, is written only after all
+        of them have succeeded.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
         self.initialize(skip=tuple(tables))
-        for table in TABLES:
-            if table in tables:
-                self.write(table, tables[table])
+        data = [t for t in TABLES if t in tables and t != "analysis_runs"]
+        if parallel and len(data) > 1:
+            with ThreadPoolExecutor(max_workers=len(data)) as pool:
+                for done in [pool.submit(self.write, t, tables[t]) for t in data]:
+                    done.result()
+        else:
+            for t in data:
+                self.write(t, tables[t])
+        if "analysis_runs" in tables:
+            self.write("analysis_runs", tables["analysis_runs"])
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared schema, columns in declared order."""
