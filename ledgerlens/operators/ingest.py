@@ -199,12 +199,16 @@ class IngestResult:
         The parsed lines feed three of the tables, so they are kept (memory,
         spilling to disk) for the duration of the write and parsed only once.
         """
+        from concurrent.futures import ThreadPoolExecutor
+
         if self.parsed is not None:
             self.parsed.persist()
         try:
-            self.rejected_files.write.mode(mode).parquet(f"{root}/rejected_files")
-            self.rejected_lines.write.mode(mode).parquet(f"{root}/rejected_lines")
-            self.audit.write.mode(mode).parquet(f"{root}/audit")
+            side = {"rejected_files": self.rejected_files, "rejected_lines": self.rejected_lines, "audit": self.audit}
+            # The side tables are independent jobs; the clean ledger is written once they succeed.
+            with ThreadPoolExecutor(max_workers=len(side)) as pool:
+                for done in [pool.submit(df.write.mode(mode).parquet, f"{root}/{name}") for name, df in side.items()]:
+                    done.result()
             self.ledger.write.mode(mode).parquet(f"{root}/ledger")
         finally:
             if self.parsed is not None:
