@@ -10,6 +10,7 @@ from ledgerlens.functions.numbers import MONEY
 # Currency signs, thousands commas and white space of any kind are removed.
 _NOISE = r"(?U)[₹$€£,\s\p{Z}]"
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+_ZERO = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?\d+)?$"
 
 
 def parse_amount(raw: Column) -> Column:
@@ -22,4 +23,6 @@ def parse_amount(raw: Column) -> Column:
     """
     stripped = F.regexp_replace(raw, _NOISE, "")
     signed = F.regexp_replace(stripped, r"^\((.*)\)$", "-$1")
-    return F.when(signed.rlike(_NUMBER), signed.try_cast(MONEY))
+    # A zero mantissa is zero whatever its exponent (a decimal cast rejects 0E99).
+    zero = signed.rlike(_ZERO)
+    return F.when(zero, F.lit(0).cast(MONEY)).when(signed.rlike(_NUMBER), signed.try_cast(MONEY))

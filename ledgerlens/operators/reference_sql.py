@@ -452,6 +452,8 @@ _DATE_FORMS = (
 )
 _AMOUNT = (
     "CASE WHEN regexp_full_match(regexp_replace(regexp_replace({x}, '[₹$€£,\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]', '', 'g'), '^\\((.*)\\)$', '-\\1'), "
+    "'[+-]?(0+(\\.0*)?|\\.0+)([eE][+-]?\\d+)?') THEN CAST(0 AS DECIMAL(18,2)) "
+    "WHEN regexp_full_match(regexp_replace(regexp_replace({x}, '[₹$€£,\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]', '', 'g'), '^\\((.*)\\)$', '-\\1'), "
     "'[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') "
     "THEN TRY_CAST(regexp_replace(regexp_replace({x}, '[₹$€£,\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]', '', 'g'), '^\\((.*)\\)$', '-\\1') AS DECIMAL(18,2)) END"
 )
