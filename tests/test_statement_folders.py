@@ -151,3 +151,21 @@ def test_workbook_date_cells_become_dates(spark):
         z.writestr("xl/worksheets/sheet1.xml", sheet)
     rows = st.read_statement_workbooks(spark, root).ledger.collect()
     assert [(r.txn_ts, r.amount) for r in rows] == [(dt.datetime(2024, 1, 5), Decimal("-12.50"))]
+
+
+def test_csv_line_numbers_survive_file_splits(spark):
+    root = tempfile.mkdtemp(prefix="csv-split-")
+    # A made-up statement large enough to be read in many splits.
+    lines = ["Date,Description,Amount"] + [f"05-01-2024,ROW {i:06d} X,{i}" for i in range(1, 20001)]
+    _write(f"{root}/1/big.csv", "\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        indexed = st.numbered_csv_lines(spark, root)
+        assert indexed.rdd.getNumPartitions() > 4
+        rows = st.read_statement_csv_files(spark, root).ledger.select("line_no", "description", "amount").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(rows) == 20000
+    assert all(r.description == f"ROW {r.line_no:06d} X" and r.amount == Decimal(r.line_no) for r in rows)
