@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.ledger import current_ledger
 
 
-def _write_part(df: DataFrame, root: str, batch_id: int) -> None:
+def write_part(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``df`` as the part of batch ``batch_id``, replacing only that part."""
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
@@ -64,7 +65,7 @@ class CurrentLedgerTable:
 
     def merge(self, batch: DataFrame, batch_id: int = 0) -> None:
         """Upsert one batch of feed rows (any subset, any order; re-running it is harmless)."""
-        _write_part(current_ledger(batch), self.root, batch_id)
+        write_part(current_ledger(batch), self.root, batch_id)
 
     def read(self) -> DataFrame:
         from ledgerlens.streaming.feeds import FEED_SCHEMA
