@@ -268,11 +268,6 @@ def ledger_listing(ledger: DataFrame, keys: Keys = ACCOUNT, ts: str = "posted_at
     )
 
 
-def share_column(part: Column, whole: Column, places: int = 2) -> Column:
-    """Percent of ``whole`` that ``part`` is, rounded half to even."""
-    return round_half_even(ratio(part, whole) * F.lit(100.0), places)
-
-
 def category_month_spend(ledger: DataFrame, keys: Keys = ACCOUNT, ts: str = "posted_at") -> DataFrame:
     """Expense count and total per account, month and category (null category is its own group).
 

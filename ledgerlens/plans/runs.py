@@ -8,7 +8,6 @@ aggregate is keyed by (run_id, created_at, account_id).
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -167,11 +166,3 @@ def statement_run_id(file_name: Column, created_at: Column) -> Column:
     stem = F.regexp_replace(file_name, r"\.[^.]*$", "")
     head = F.substring(stem, 1, 20)
     return F.concat(F.when(head == "", F.lit("run")).otherwise(head), F.lit("_"), F.date_format(created_at, "yyyyMMdd_HHmmss"))
-
-
-_SAFE = re.compile(r"[^A-Za-z0-9_.-]")
-
-
-def safe_name(text: str) -> str:
-    """A run id usable as part of a folder name."""
-    return _SAFE.sub("_", text)
