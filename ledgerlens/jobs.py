@@ -38,11 +38,13 @@ def merge_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month, month label, weekday name and weekday index of every current entry."""
     current = lg.current_ledger(read_table(spark, tables_dir, LEDGER_FEED, "entry_id", "posted_at", "loaded_at"))
     return lg.calendar_columns(current).select("entry_id", "month", "month_label", "day_of_week", "day_index")
 
 
 def flow_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every priced current entry is income, expense or zero, with its size."""
     priced = _book(spark, tables_dir).priced.select("entry_id", "account_id", "amount")
     return lg.flow_direction(priced).select("entry_id", "account_id", "flow", "is_expense", "abs_amount")
 
@@ -58,51 +60,63 @@ def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def statement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures per account: counts, income, expense, net, savings percent, dates, mean expense."""
     return rp.statement_summary(_book(spark, tables_dir).totals)
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expense count, total, mean and share per account and category."""
     return _book(spark, tables_dir).category_summary
 
 
 def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's percent of an account's expense, ranked largest first."""
     return rp.category_share(_book(spark, tables_dir).category_totals)
 
 
 def monthly_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed net flow per account and month with any priced entry."""
     return rp.monthly_net_flow(_book(spark, tables_dir).months)
 
 
 def negative_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active months per account, those with negative net flow, and their share."""
     return rp.negative_months(_book(spark, tables_dir).totals)
 
 
 def weekday_month_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expense per account, month and weekday, all seven weekdays zero-filled: the heat map."""
     priced = _book(spark, tables_dir).priced.select("account_id", "posted_at", "amount")
     return rp.weekday_month_spend(priced)
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly income, expense and savings floored at zero, per account."""
     return rp.monthly_trend(_book(spark, tables_dir).months)
 
 
 def monthly_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly income against expense per account, with signed savings and a deficit flag."""
     return rp.monthly_comparison(_book(spark, tables_dir).months)
 
 
 def spend_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pie-chart split per account: categories of at least 2% of expense plus one roll-up row."""
     return rp.spend_distribution(_book(spark, tables_dir).category_summary)
 
 
 def top_spend_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's ten largest spending categories by amount."""
     return rp.top_spend_categories(_book(spark, tables_dir).category_summary, 10)
 
 
 def top_count_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's twelve most frequent spending categories."""
     return rp.top_count_categories(_book(spark, tables_dir).category_summary, 12)
 
 
 def ledger_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every priced entry in date order per account, numbered, descriptions shortened."""
     priced = _book(spark, tables_dir).priced_described
     return rp.ledger_listing(priced).select(
         "account_id", "position", "entry_id", "posted_at", "short_description", "amount"
@@ -113,10 +127,12 @@ def ledger_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account income, expense, net, loan, investment and discretionary totals."""
     return rk.risk_totals(_book(spark, tables_dir).totals)
 
 
 def financial_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account expense, savings, debt, investment and discretionary ratios."""
     return _book(spark, tables_dir).profiles.select(
         "account_id", "expense_ratio", "savings_rate", "debt_ratio", "investment_rate", "discretionary_ratio",
         "income_imputed",
@@ -128,60 +144,74 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expense_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expense ratio and its piecewise-linear sub-score per scorable account."""
     return _scored(spark, tables_dir).select("account_id", F.col("expense_ratio").alias("ratio"), "expense_score")
 
 
 def savings_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Savings rate and its step sub-score per scorable account."""
     return _scored(spark, tables_dir).select("account_id", F.col("savings_rate").alias("ratio"), "savings_score")
 
 
 def debt_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debt ratio and its piecewise-linear sub-score per scorable account."""
     return _scored(spark, tables_dir).select("account_id", F.col("debt_ratio").alias("ratio"), "debt_score")
 
 
 def discretionary_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discretionary share and its step sub-score per scorable account."""
     return _scored(spark, tables_dir).select(
         "account_id", F.col("discretionary_ratio").alias("ratio"), "discretionary_score"
     )
 
 
 def consistency_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of negative months and its step sub-score per scorable account."""
     return _scored(spark, tables_dir).select("account_id", F.col("negative_share").alias("ratio"), "consistency_score")
 
 
 def risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted raw score, investment bonus and the rounded 0-100 score per scorable account."""
     return _scored(spark, tables_dir).select("account_id", "raw_score", "bonus", "risk_score")
 
 
 def risk_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk band and colour of each scorable account's rounded score."""
     return _scored(spark, tables_dir).select("account_id", "risk_score", "risk_level", "colour")
 
 
 def score_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full rule-based risk profile of every account (nulls for all-zero accounts)."""
     return rk.score_accounts(_book(spark, tables_dir).profiles)
 
 
 def risk_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered insights explaining each score, each a risk factor, a positive factor or neither."""
     return rk.risk_insights(_book(spark, tables_dir).profiles)
 
 
 def risk_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five sub-scores of each account as dimension rows, for a radar chart."""
     return rk.risk_breakdown(_book(spark, tables_dir).profiles)
 
 
 def kpi_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight headline figures per scored account with traffic-light statuses."""
     return fc.kpi_scorecard(_book(spark, tables_dir).forecast)
 
 
 def high_risk_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-risk accounts with their risk factor codes and weakest dimension."""
     return rk.high_risk_accounts(_book(spark, tables_dir).profiles)
 
 
 def portfolio_risk_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts and mean score per risk level across the book."""
     return rk.portfolio_risk_levels(_book(spark, tables_dir).profiles)
 
 
 def risk_score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of the risk score across the book."""
     return rk.risk_score_percentiles(_book(spark, tables_dir).profiles)
 
 
@@ -189,38 +219,47 @@ def risk_score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored account's current financial state from its score."""
     return fc.current_state(_book(spark, tables_dir).forecast)
 
 
 def transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored account's adjusted 3x3 state transition matrix as rows."""
     return fc.transition_matrix(_book(spark, tables_dir).forecast)
 
 
 def next_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored account's next-month state probabilities and most likely state."""
     return fc.next_state(_book(spark, tables_dir).forecast)
 
 
 def state_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored account's state distribution for now and the next six months."""
     return fc.state_forecast(_book(spark, tables_dir).forecast)
 
 
 def long_run_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored account's equilibrium share of the three states."""
     return fc.long_run_distribution(_book(spark, tables_dir).forecast)
 
 
 def state_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each scored account is improving, deteriorating or stable, explained."""
     return fc.state_outlook(_book(spark, tables_dir).forecast)
 
 
 def transition_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges of each scored account's state diagram, flagging the predicted move."""
     return fc.transition_edges(_book(spark, tables_dir).forecast)
 
 
 def forecast_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One forecast row per scored account: states, probabilities, trajectory, equilibrium, outlook."""
     return fc.forecast_accounts(_book(spark, tables_dir).forecast)
 
 
 def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five advice lines for each scored account's current state."""
     book = _book(spark, tables_dir)
     return fc.recommendations(book.forecast, book.advice, first=5)
 
@@ -253,24 +292,28 @@ def _phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised training texts with their labels and label positions."""
     from ledgerlens.plans import classifier as cl
 
     return cl.labelled_corpus(_phrases(spark, tables_dir))
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded hold-out flags, about 20% per category."""
     from ledgerlens.plans import classifier as cl
 
     return cl.stratified_split(_phrases(spark, tables_dir))
 
 
 def word_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word 1- to 3-gram counts of every labelled phrase."""
     from ledgerlens.plans import classifier as cl
 
     return cl.word_ngram_counts(cl.labelled_corpus(_phrases(spark, tables_dir)))
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The classifier vocabulary with document frequencies and idf."""
     from ledgerlens.plans import classifier as cl
 
     corpus = cl.labelled_corpus(_phrases(spark, tables_dir))
@@ -278,6 +321,7 @@ def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-length sublinear TF-IDF weights of every labelled phrase."""
     from ledgerlens.plans import classifier as cl
 
     corpus = cl.labelled_corpus(_phrases(spark, tables_dir))
@@ -286,18 +330,21 @@ def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes weights per category and term, plus a bias per category."""
     from ledgerlens.plans import classifier as cl
 
     return cl.train_naive_bayes(_phrases(spark, tables_dir)).weights
 
 
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic regression weights per category and term, plus an intercept per category."""
     from ledgerlens.plans import classifier as cl
 
     return cl.train_logistic(_phrases(spark, tables_dir)).weights
 
 
 def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out accuracy of the default classifier, flagged when below 70%."""
     from ledgerlens.plans import classifier as cl
 
     return cl.fit_default_classifier(_phrases(spark, tables_dir)).evaluation
@@ -352,10 +399,12 @@ def classify_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def income_override(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes category of every priced entry, money in forced to income."""
     return _nb_classified(spark, tables_dir).select("entry_id", "amount", "predicted_category", "category")
 
 
 def mean_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account count of classified entries and mean classifier confidence."""
     described = _nb_classified(spark, tables_dir).where(F.col("description").isNotNull())
     return described.groupBy("account_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_classified"),
@@ -364,11 +413,13 @@ def mean_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classified_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category summary with categories from the classifier instead of tags."""
     classified = _nb_classified(spark, tables_dir).select("account_id", "amount", "category")
     return rp.category_summary(rp.category_totals(classified))
 
 
 def classified_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk score and level with categories from the classifier instead of tags."""
     classified = _nb_classified(spark, tables_dir).select("account_id", "posted_at", "amount", "category")
     profiles = rk.risk_profiles(classified)
     return profiles.select("account_id", "debt_ratio", "discretionary_ratio", "risk_score", "risk_level")
@@ -386,6 +437,7 @@ def _statement_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 
 
 def resolve_statement_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date, description and amount column positions of every statement file."""
     from ledgerlens.operators import ingest as ig
 
     files, _ = _statement_tables(spark, tables_dir)
@@ -403,6 +455,7 @@ def _all_parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with a value in some kept column, for files whose roles all resolve."""
     from ledgerlens.operators import ingest as ig
 
     files, lines = _statement_tables(spark, tables_dir)
@@ -411,22 +464,26 @@ def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_statement_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed date of every line of files with a date column."""
     parsed = _all_parsed_lines(spark, tables_dir)
     return parsed.where(F.col("date_pos").isNotNull()).select("file_id", "line_no", "raw_date", "txn_ts")
 
 
 def parse_statement_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed signed amount of every line of files with an amount column."""
     parsed = _all_parsed_lines(spark, tables_dir)
     resolves = F.col("amount_pos").isNotNull() | F.col("debit_pos").isNotNull()
     return parsed.where(resolves).select("file_id", "line_no", "raw_amount", "amount")
 
 
 def clean_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned description of every line of files with a description column."""
     parsed = _all_parsed_lines(spark, tables_dir)
     return parsed.where(F.col("description_pos").isNotNull()).select("file_id", "line_no", "description")
 
 
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per statement file: status, lines read, lines dropped per rule and lines kept."""
     from ledgerlens.operators import ingest as ig
 
     files, lines = _statement_tables(spark, tables_dir)
@@ -485,6 +542,7 @@ def write_transactions(spark: SparkSession, tables_dir: str, run_id: str = "ledg
 
 def write_category_summary(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run", created_at=None,
                            store_root: str | None = None) -> DataFrame:
+    """Store the category summary as one run; return the stored rows."""
     from ledgerlens.plans import runs
 
     _, ledger = _ledger_run(spark, tables_dir, run_id, created_at)
@@ -504,6 +562,7 @@ def _run_tables(spark: SparkSession, tables_dir: str, run_id: str, created_at, w
 
 def upsert_risk(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run", created_at=None,
                 store_root: str | None = None) -> DataFrame:
+    """Store or replace one run's risk rows with insights as JSON; return them."""
     store = _store(spark, store_root)
     store.initialize()
     store.write("risk_assessments", _run_tables(spark, tables_dir, run_id, created_at)["risk_assessments"])
@@ -516,6 +575,7 @@ def upsert_risk(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run"
 
 def upsert_forecast(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run", created_at=None,
                     store_root: str | None = None) -> DataFrame:
+    """Store or replace one run's forecast rows with matrix and trajectory as JSON; return them."""
     store = _store(spark, store_root)
     store.initialize()
     store.write("markov_results", _run_tables(spark, tables_dir, run_id, created_at)["markov_results"])
@@ -669,6 +729,7 @@ def stream_ledger_entries(spark: SparkSession, tables_dir: str, state_dir: str |
 
 
 def stream_monthly_net_flow(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the feed and keep monthly net flow current; return it once the feed is read."""
     from ledgerlens.session import work_dir
     from ledgerlens.streaming.feeds import LedgerStream
 
@@ -678,6 +739,7 @@ def stream_monthly_net_flow(spark: SparkSession, tables_dir: str, state_dir: str
 
 
 def stream_account_risk(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the feed and keep each account's risk current; return it once the feed is read."""
     from ledgerlens.session import work_dir
     from ledgerlens.streaming.feeds import LedgerStream
 
@@ -687,6 +749,7 @@ def stream_account_risk(spark: SparkSession, tables_dir: str, state_dir: str | N
 
 
 def stream_statement_files(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ingest statement files as a stream, each once; return the clean ledger."""
     import os
 
     from ledgerlens.session import work_dir
