@@ -129,6 +129,7 @@ def with_forecast(scored: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
 
 
 def current_state(forecast: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
+    """State index and name of each scored account."""
     return forecast.select(*keys, "risk_score", F.col("current_index").alias("state_index"), "state_name")
 
 
@@ -145,6 +146,7 @@ def transition_matrix(forecast: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
 
 
 def next_state(forecast: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
+    """Next-month probabilities from the current state, with the most likely next state."""
     return forecast.select(*keys, "current_index", "p_stable", "p_moderate", "p_high", "next_index", "next_name")
 
 
@@ -165,6 +167,7 @@ def state_forecast(forecast: DataFrame, keys: Keys = ACCOUNT, steps: int = confi
 
 
 def long_run_distribution(forecast: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
+    """Equilibrium shares of the three states and the most likely one."""
     return forecast.select(*keys, "pi_stable", "pi_moderate", "pi_high", "most_likely")
 
 

@@ -27,10 +27,12 @@ class Book:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Book":
+        """Views over the feed and advice tables in ``tables_dir``."""
         return cls(read_table(spark, tables_dir, LEDGER_FEED), read_table(spark, tables_dir, STATE_ADVICE))
 
     @property
     def advice(self) -> DataFrame:
+        """The advice table; raises when none was given."""
         if self._advice is None:
             raise ValueError("no advice table was given")
         return self._advice
@@ -52,24 +54,30 @@ class Book:
 
     @cached_property
     def months(self) -> DataFrame:
+        """Totals per account and month (see ``operators.risk.account_months``)."""
         return rk.account_months(self.priced.select("account_id", "posted_at", "amount", "category"))
 
     @cached_property
     def totals(self) -> DataFrame:
+        """Totals per account."""
         return rk.account_totals(self.months)
 
     @cached_property
     def profiles(self) -> DataFrame:
+        """Risk profiles per account."""
         return rk.score_ratios(rk.settle(rk.financial_ratios(self.totals), rk.ACCOUNT))
 
     @cached_property
     def forecast(self) -> DataFrame:
+        """Scored accounts with their state forecast columns."""
         return fc.with_forecast(self.profiles)
 
     @cached_property
     def category_totals(self) -> DataFrame:
+        """Expense count and total per account and category."""
         return rp.category_totals(self.priced.select("account_id", "amount", "category"))
 
     @cached_property
     def category_summary(self) -> DataFrame:
+        """Category summary per account."""
         return rp.category_summary(self.category_totals)

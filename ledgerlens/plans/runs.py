@@ -56,6 +56,7 @@ def transactions_table(ledger: DataFrame) -> DataFrame:
 
 
 def category_summary_table(ledger: DataFrame) -> DataFrame:
+    """Category summary rows of every run in ``ledger``."""
     slim = ledger.select(*RUN_KEYS, "amount", "category")
     return rp.category_summary(rp.category_totals(slim, RUN_KEYS), RUN_KEYS)
 
