@@ -7,7 +7,7 @@ ledger: per ``entry_id`` the delivery with the greatest ``loaded_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import config
@@ -35,16 +35,19 @@ FEED_COLUMNS = (
 def current_ledger(feed: DataFrame) -> DataFrame:
     """Latest delivery of every entry (a merge of the feed by ``entry_id``).
 
-    ``max_by`` is an ordinary aggregate, so each task first keeps only the
-    latest delivery it has seen per entry (map-side combine) and only those
-    partial winners are shuffled by ``entry_id``. Entry ids are near unique,
-    so the shuffle is balanced even when one account dominates the feed.
-    Rows sharing ``entry_id`` and ``loaded_at`` are identical copies, so the
-    winner is well defined. Nothing else is filtered or changed.
+    Written as "row number 1 per entry, latest ``loaded_at`` first", which
+    Spark plans as a group limit: each task first keeps only its latest
+    delivery per entry (so an entry delivered very many times collapses before
+    the shuffle), and only those partial winners are shuffled by ``entry_id``.
+    Entry ids are near unique, so the shuffle is balanced even when one
+    account dominates the feed. Rows sharing ``entry_id`` and ``loaded_at`` are
+    identical copies, so the winner is well defined. Nothing else is filtered
+    or changed.
     """
     others = [c for c in feed.columns if c != "entry_id"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("loaded_at"))
-    return feed.groupBy("entry_id").agg(latest.alias("_latest")).select("entry_id", "_latest.*")
+    latest_first = Window.partitionBy("entry_id").orderBy(F.col("loaded_at").desc())
+    ranked = feed.withColumn("_delivery", F.row_number().over(latest_first))
+    return ranked.where(F.col("_delivery") == 1).select("entry_id", *others)
 
 
 def canonical_category(tag: Column) -> Column:
