@@ -55,3 +55,21 @@ def test_chain_rows_sum_to_one_and_equilibrium_is_stationary(spark, ledger):
             assert abs(sum(pi[i] * p[i][j] for i in range(3)) - pi[j]) < 1e-12
     steps = fc.state_forecast(fc.with_forecast(rk.risk_profiles(ledger))).collect()
     assert all(abs(s.p_stable + s.p_moderate + s.p_high - 1) < 1e-9 for s in steps)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_percentiles_are_scores_within_rank_tolerance(spark, scale):
+    from ledgerlens import jobs
+    from tests.compare import tables_dir
+
+    folder = tables_dir(scale)
+    scores = sorted(r.risk_score for r in jobs.score_accounts(spark, folder).collect() if r.risk_score is not None)
+    n = len(scores)
+    tolerance = max(1.0, 0.01 * n)
+    for row in jobs.risk_score_percentiles(spark, folder).collect():
+        positions = [i + 1 for i, s in enumerate(scores) if s == row.value]
+        assert positions, row
+        target = row.p * n
+        assert any(abs(pos - target) <= tolerance for pos in positions) or (
+            min(positions) <= target + tolerance and max(positions) >= target - tolerance
+        ), row
