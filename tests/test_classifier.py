@@ -161,3 +161,29 @@ def test_confusion_counts_cover_the_held_out_set(spark, phrases):
     counts = cl.confusion_counts(cl.train_naive_bayes(train), test).toPandas()
     assert counts.n.sum() == test.count()
     assert set(counts.label) <= set(config.CATEGORIES)
+
+
+def test_default_classifier_laws(spark):
+    import re as _re
+
+    from ledgerlens import jobs
+    from tests.compare import tables_dir
+
+    folder = tables_dir("sf0.01")
+    n_phrases = spark.read.parquet(f"{folder}/labelled_phrases.parquet").count()
+    acc = jobs.holdout_accuracy(spark, folder).first()
+    assert acc.n_test == math.ceil(0.2 * n_phrases) and 0 <= acc.n_correct <= acc.n_test
+    assert acc.low == (acc.accuracy < 0.70)
+    per_category = jobs.train_transaction_classifier(spark, folder).collect()
+    assert sum(r.n_train + r.n_test for r in per_category) == n_phrases
+    assert len({r.holdout_accuracy for r in per_category}) == 1
+    ledger = jobs.classify_ledger(spark, folder).toPandas()
+    feed = spark.read.parquet(f"{folder}/ledger_entries.parquet").select("entry_id", "description").toPandas()
+    merged = ledger.merge(feed.drop_duplicates("entry_id"), on="entry_id")
+    merged["text"] = merged.description.fillna("").map(lambda t: _re.sub("[^a-z]+", " ", t.lower()).strip())
+    assert merged.groupby("text").predicted_category.nunique().max() == 1
+    assert merged.groupby("text").confidence.nunique().max() == 1
+    income = ledger.amount.astype(float) > 0
+    assert (ledger.category[income] == "Salary & Income").all()
+    assert (ledger.category[~income] == ledger.predicted_category[~income]).all()
+    assert ledger.entry_id.is_unique and ledger.predicted_category.notna().all()
