@@ -73,3 +73,24 @@ def test_percentiles_are_scores_within_rank_tolerance(spark, scale):
         assert any(abs(pos - target) <= tolerance for pos in positions) or (
             min(positions) <= target + tolerance and max(positions) >= target - tolerance
         ), row
+
+
+def test_insights_and_outlook_agree_with_their_rules(spark):
+    import json
+
+    from ledgerlens import jobs
+    from tests.compare import tables_dir
+
+    folder = tables_dir("sf0.01")
+    insights = jobs.risk_insights(spark, folder).toPandas()
+    stored = {r.account_id: r for r in jobs.upsert_risk(spark, folder).collect()}
+    for account, rows in insights.groupby("account_id"):
+        rows = rows.sort_values("position")
+        assert list(rows.position) == list(range(1, len(rows) + 1))
+        assert set(rows.list) <= {"risk", "positive", "neither"} and rows.message.notna().all()
+        assert list(rows.code) == json.loads(stored[account].insights_json)
+        assert list(rows.code[rows.list == "risk"]) == json.loads(stored[account].risk_factors_json)
+    outlook = jobs.state_outlook(spark, folder).collect()
+    for r in outlook:
+        expected = "improving" if r.next_index < r.current_index else "deteriorating" if r.next_index > r.current_index else "stable"
+        assert r.outlook == expected and "%" in r.explanation
