@@ -7,7 +7,7 @@ in a metric space, region by region:
    the threshold agree on at least one whole part, because fewer elements differ
    than there are parts. Documents that agree on a part form a region. Sets close
    to a size class's edge also enter the next class, so no pair is missed.
-2. *Pivots.* Every region compares its members with one pivot. Members within the
+2. *Pivots.* Every region compares its members with its most central one, the pivot. Members within the
    threshold of the pivot are connected, however many they are.
 3. *Windows.* Only members left outside their region's largest cluster meet the
    rest of the region, and the triangle inequality skips pairs whose distances to
@@ -32,6 +32,7 @@ from ledgerlens.llm.tables import KeyFilter, stored
 from ledgerlens.llm.words import Words, mix, ngram_starts, slices, span_hashes, words_of
 
 CLASS_RATIO = 1.5
+PARITY_WORDS = 16
 
 
 def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,6 +106,18 @@ def _digests(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(sums)
 
 
+def _parities(owner: np.ndarray, hashes: np.ndarray, n: int) -> pa.ListArray:
+    """For each document, which of ``PARITY_WORDS`` * 64 hash buckets hold an odd number of its shingles.
+
+    Every element in which two sets differ changes one bit at most, so the number of
+    different bits never exceeds the number of different elements.
+    """
+    bits = np.zeros(n * PARITY_WORDS, dtype=np.uint64)
+    bucket = (hashes >> np.uint64(20)) % np.uint64(PARITY_WORDS * 64)
+    np.bitwise_xor.at(bits, owner * PARITY_WORDS + (bucket >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bucket & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * PARITY_WORDS), pa.array(bits.view(np.int64)))
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, percent: int = 90) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``.
 
@@ -132,15 +145,16 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         pa.array(sizes),
                         pa.array(_digests(owner, hashes, n).view(np.int64)),
                         _lists(who[order], marks[order], n),
+                        _parities(owner, hashes, n),
                     ],
-                    names=["id", "n_shingles", "node", "marks"],
+                    names=["id", "n_shingles", "node", "marks", "parities"],
                 )
 
-    signed = stored(rows.mapInArrow(sign, "id long, n_shingles long, node long, marks array<long>"), "signed")
+    signed = stored(rows.mapInArrow(sign, "id long, n_shingles long, node long, marks array<long>, parities array<long>"), "signed")
     named = signed.where("n_shingles > 0")
     marks = named.select("node", F.explode("marks").alias("mark"))
     regions = stored(
-        marks.groupBy("mark").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").drop("last"),
+        marks.groupBy("mark").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("mark"),
         "regions",
     )
     shared = KeyFilter(regions.select("mark"))
@@ -154,10 +168,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             nodes = np.repeat(batch.column("node").to_numpy(), lengths)[keep]
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(values[keep])], names=["node", "mark"])
 
-    members = stored(
-        named.select("node", "marks").mapInArrow(in_regions, "node long, mark long").distinct().join(regions, "mark"),
-        "members",
+    inside = stored(
+        named.select("node", "marks").mapInArrow(in_regions, "node long, mark long").distinct().join(regions, "mark", "left_semi"), "members"
     )
+    # The pivot is the member that shares the most parts with others: the centre of a group of edited copies.
+    crowds = inside.groupBy("mark").agg(F.count("*").alias("crowd"))
+    central = inside.join(crowds, "mark").groupBy("node").agg(F.sum("crowd").alias("weight"))
+    pivots = inside.join(central, "node").groupBy("mark").agg(F.max_by("node", F.struct("weight", "node")).alias("pivot"))
+    members = stored(inside.join(pivots, "mark"), "members")
     found = _verified(rows, members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")), shingle)
     near = f"100 * shared >= {percent} * (a_size + b_size - shared)"
     clusters = stored(connected_components(found.where(near), "a", "b"), "clusters")
@@ -176,12 +194,21 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where("clusters > 1").select("mark", "main")
     )
     split = placed.join(largest, "mark")
-    outside = split.where("cluster <> main").select("mark", F.col("node").alias("a"), F.col("d").alias("da"), F.col("cluster").alias("ca"))
-    inside = split.select("mark", F.col("node").alias("b"), F.col("d").alias("db"), F.col("cluster").alias("cb"), "main")
+    sketches = named.join(split.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.first("n_shingles").alias("n"), F.first("parities").alias("p")
+    )
+    split = stored(split.join(sketches, "node"), "split")
+    outside = split.where("cluster <> main").select(
+        "mark", F.col("node").alias("a"), F.col("d").alias("da"), F.col("cluster").alias("ca"), F.col("n").alias("na"), F.col("p").alias("pa")
+    )
+    others = split.select("mark", F.col("node").alias("b"), F.col("d").alias("db"), F.col("cluster").alias("cb"), "main", F.col("n").alias("nb"), F.col("p").alias("pb"))
     window = 1 - percent / 100 + 1e-9
+    # Pairs whose parities differ in too many bits cannot be near either.
+    differ = " + ".join(f"bit_count(pa[{i}] ^ pb[{i}])" for i in range(PARITY_WORDS))
+    alike = f"({differ}) * {100 + percent} <= (na + nb) * {100 - percent}"
     more = outside.join(
-        inside,
-        (outside["mark"] == inside["mark"]) & F.expr(f"ca <> cb AND abs(da - db) <= {window} AND da > 0 AND db > 0 AND (cb = main OR a > b)"),
+        others,
+        (outside["mark"] == others["mark"]) & F.expr(f"ca <> cb AND abs(da - db) <= {window} AND da > 0 AND db > 0 AND (cb = main OR a > b) AND {alike}"),
     ).select("a", "b")
     again = _verified(rows, more, shingle).where(near)
     links = found.where(near).select("a", "b").unionByName(again.select("a", "b"))
