@@ -33,7 +33,7 @@ def merge_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlens.session import work_dir
 
     table = CurrentLedgerTable(spark, work_dir(spark, "current_ledger"))
-    table.merge(read_table(spark, tables_dir, LEDGER_FEED))
+    table.merge(read_table(spark, tables_dir, LEDGER_FEED), batch_id=0)
     return table.read()
 
 
@@ -636,7 +636,7 @@ def _statement_ledger(files: DataFrame, ledger: DataFrame, classified: DataFrame
     joined = join_lookup(source, files.select("file_id", "file_name", "received_at"), "file_id")
     return joined.select(
         "*",
-        (F.col("file_id") * F.lit(10_000_000) + F.col("line_no")).alias("entry_id"),
+        (F.col("file_id") * F.lit(1 << 31) + F.col("line_no")).alias("entry_id"),
         F.col("txn_ts").alias("posted_at"),
         runs.statement_run_id(F.col("file_name"), F.col("received_at")).alias("run_id"),
         F.col("received_at").cast("timestamp_ntz").alias("created_at"),
@@ -697,7 +697,7 @@ def analyze_accounts(spark: SparkSession, tables_dir: str, run_id: str | None =
     ingested = spark.read.parquet(f"{out}/ingest/ledger")
     ledger = ingested.select(
         "account_id",
-        (F.col("file_id") * F.lit(10_000_000) + F.col("line_no")).alias("entry_id"),
+        (F.col("file_id") * F.lit(1 << 31) + F.col("line_no")).alias("entry_id"),
         F.col("txn_ts").alias("posted_at"),
         "description",
         "amount",

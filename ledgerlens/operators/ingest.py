@@ -157,7 +157,7 @@ def parsed_lines(lines: DataFrame, resolved_files: DataFrame) -> DataFrame:
         blank = blank & (pos.isNull() | _blank(cell))
     debit_amt = F.when(_blank(debit_cell), F.lit(0).cast("decimal(18,2)")).otherwise(parse_amount(debit_cell))
     credit_amt = F.when(_blank(credit_cell), F.lit(0).cast("decimal(18,2)")).otherwise(parse_amount(credit_cell))
-    pair_amount = F.when(~(_blank(debit_cell) & _blank(credit_cell)), (credit_amt - debit_amt).cast("decimal(18,2)"))
+    pair_amount = F.when(~(_blank(debit_cell) & _blank(credit_cell)), (credit_amt - debit_amt).try_cast("decimal(18,2)"))
     by_pair = F.col("amount_pos").isNull() & F.col("debit_pos").isNotNull()
     amount = F.when(by_pair, pair_amount).otherwise(parse_amount(amount_cell))
     raw_amount = F.when(

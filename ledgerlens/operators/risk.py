@@ -207,7 +207,7 @@ def score_ratios(ratios: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     scored = scored.select("*", raw.alias("raw_score"), bonus.alias("bonus"))
     net = F.col("raw_score") - F.col("bonus")
     clamped = F.when(net.isNotNull(), F.least(F.lit(100.0), F.greatest(F.lit(0.0), net)))
-    scored = scored.withColumn("risk_score", round_half_even(clamped, 1))
+    scored = scored.withColumn("risk_score", round_half_even(F.round(clamped, 6), 1))
     scored = settle(scored, keys)
     level, colour = risk_level(F.col("risk_score"))
     return scored.select("*", level.alias("risk_level"), colour.alias("colour"))

@@ -154,7 +154,9 @@ class TextModel:
         """One row per term (bias under the empty key) with its idf and 14 weights in category order."""
         keyed = self.weights.withColumn("term", F.coalesce(F.col("term"), F.lit(BIAS_KEY)))
         pivot = keyed.groupBy("term").pivot("category", list(CATEGORIES)).agg(F.first("weight"))
-        w = F.array(*[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)) for c in CATEGORIES])
+        # A category without phrases has no bias row and must never win.
+        absent = F.when(F.col("term") == BIAS_KEY, F.lit(-1e9)).otherwise(F.lit(0.0))
+        w = F.array(*[F.coalesce(F.col(f"`{c}`"), absent) for c in CATEGORIES])
         return pivot.select("term", w.alias("w")).join(
             F.broadcast(self.vocabulary.select("term", "idf")), "term", "left"
         )
@@ -173,6 +175,9 @@ def _training_frames(phrases: DataFrame):
 
     checkpoint_dir(phrases.sparkSession)
     corpus = labelled_corpus(phrases).checkpoint()
+    unknown = corpus.where(~F.col("label").isin(*CATEGORIES)).select("label").first()
+    if unknown:
+        raise ValueError(f"the corpus has a category that is not in the category list: {unknown.label!r}")
     n_docs = corpus.count()
     counts = word_ngram_counts(corpus)
     vocab = fit_vocabulary(counts, n_docs).checkpoint()

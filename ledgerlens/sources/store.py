@@ -77,9 +77,11 @@ class RunStore:
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Replace the runs present in ``rows`` within ``table``; other runs are untouched."""
-        ordered = rows.select(*[F.col(c) for c in _columns(table)])
+        self._replace(table, rows.select(*[F.col(c) for c in _columns(table)]))
+
+    def _replace(self, table: str, rows: DataFrame) -> None:
         (
-            ordered.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
             .parquet(self.path(table))
@@ -95,6 +97,14 @@ class RunStore:
         from concurrent.futures import ThreadPoolExecutor
 
         self.initialize(skip=tuple(tables))
+        if "analysis_runs" in tables:
+            # A run may have no rows for a table that held some before: an empty marker row
+            # (no created_at) replaces them, and readers leave it out.
+            runs = tables["analysis_runs"].select("run_id").distinct()
+            tables = {
+                t: rows if t == "analysis_runs" else rows.select(*_columns(t)).unionByName(runs, allowMissingColumns=True)
+                for t, rows in tables.items()
+            }
         data = [t for t in TABLES if t in tables and t != "analysis_runs"]
         if parallel and len(data) > 1:
             with ThreadPoolExecutor(max_workers=len(data)) as pool:
@@ -108,7 +118,8 @@ class RunStore:
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared schema, columns in declared order."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)).select(*_columns(table))
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)).select(*_columns(table))
+        return rows.where("created_at IS NOT NULL")
 
     def counts(self) -> DataFrame:
         """Row count of each table over all runs."""

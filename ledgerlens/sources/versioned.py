@@ -63,8 +63,11 @@ class CurrentLedgerTable:
         self.root = root
         self.schema = schema
 
-    def merge(self, batch: DataFrame, batch_id: int = 0) -> None:
-        """Upsert one batch of feed rows (any subset, any order; re-running it is harmless)."""
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert one batch of feed rows, in any split and order.
+
+        Each batch needs an id of its own; merging an id again replaces that batch.
+        """
         write_part(current_ledger(batch), self.root, batch_id)
 
     def read(self) -> DataFrame:
