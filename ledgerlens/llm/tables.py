@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pandas as pd
@@ -17,12 +20,36 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+@contextmanager
+def tables_made() -> Iterator[list[str]]:
+    """Lists the paths of the tables that ``stored`` writes inside the ``with`` block."""
+    paths: list[str] = []
+    token = _made.set(paths)
+    try:
+        yield paths
+    finally:
+        _made.reset(token)
+
+
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Remove intermediate tables that ``tables_made`` listed in this run, and empty the list."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    while paths:
+        path = hadoop.Path(paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Cuts the lineage, survives lost executors, and gives later joins true sizes.
     """
     path = shared_path(df.sparkSession, name)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
