@@ -68,10 +68,18 @@ def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
         first.append(max(first[-1] + 1, int(first[-1] * CLASS_RATIO)))
     first.append(int(first[-1] * CLASS_RATIO) + 1)
     most = np.array(first[1:]) - 1
-    parts = (100 - percent) * (200 * most // (100 + percent)) // 100 + 1
+    differ = (100 - percent) * (200 * most // (100 + percent)) // 100
+    parts = differ + 1
+    while (short := parts - spare_parts(parts) <= differ).any():
+        parts = parts + short
     return np.array(first[:-1]), parts
 
 
+def spare_parts(parts: np.ndarray) -> np.ndarray:
+    """How many of a class's parts go beyond the one more than the elements that may differ."""
+    return parts // 8
+
+
 def _signatures(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(document position, part hash) for every part of every set, in its class and, near the edge, the next."""
     first, parts = size_classes(percent, int(sizes.max(initial=1)) * 2)
@@ -85,11 +93,17 @@ def _signatures(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percen
         use = wanted[owner]
         part = ((hashes[use] >> np.uint64(32)) * n_parts[owner[use]].astype(np.uint64)) >> np.uint64(32)
         sums = np.zeros(base[-1], dtype=np.uint64)
-        np.add.at(sums, base[owner[use]] + part.astype(np.int64), salted[use])
+        slot = base[owner[use]] + part.astype(np.int64)
+        np.add.at(sums, slot, salted[use])
         who = np.repeat(np.arange(len(sizes)), n_parts)
+        # Empty parts say nothing. Near sets agree on more parts than the spare ones, so a
+        # set with no more empty parts than that can leave them out.
+        empty = np.bincount(slot, minlength=base[-1]) == 0
+        spare = spare_parts(n_parts)
+        keep = ~empty | (np.bincount(who[empty], minlength=len(sizes)) > spare)[who]
         place = (np.arange(base[-1]) - base[who]).astype(np.uint64) + (kind[who].astype(np.uint64) << np.uint64(40))
-        out_owner.append(who)
-        out_hash.append(mix(sums ^ mix(place + np.uint64(1))))
+        out_owner.append(who[keep])
+        out_hash.append(mix(sums ^ mix(place + np.uint64(1)))[keep])
     return np.concatenate(out_owner), np.concatenate(out_hash)
 
 
