@@ -771,6 +771,13 @@ def category_month_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.category_month_spend(priced).select("account_id", "month", "category", "txn_count", "expense")
 
 
+def spending_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expenses of more than five times what the account usually spends in their category, for review."""
+    return rp.spending_anomalies(_book(spark, tables_dir).priced_described).select(
+        "entry_id", "account_id", "posted_at", "description", "category", "amount", "usual_amount", "times_usual"
+    )
+
+
 def classifier_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out phrases of the default classifier counted by true and predicted category."""
     from ledgerlens.plans import classifier as cl

@@ -593,6 +593,14 @@ SELECT account_id, CAST(date_trunc('month', posted_at) AS DATE) AS month, catego
 FROM priced WHERE amount < 0 GROUP BY ALL
 """
 
+SPENDING_ANOMALIES_SQL = PROFILE_CTE + """
+, spent AS (
+  SELECT *, median((-amount * 100)::DOUBLE) OVER (PARTITION BY account_id, category) / 100 AS usual_amount FROM priced WHERE amount < 0
+)
+SELECT entry_id, account_id, posted_at, description, category, amount, usual_amount, -amount::DOUBLE / usual_amount AS times_usual
+FROM spent WHERE -amount > 5 * usual_amount::DECIMAL(21,3)
+"""
+
 UPSERT_FORECAST_SQL = TRAJECTORY_CTE + """
 , traj AS (SELECT account_id, list(""" + _STATE_NAME.format(x="state") + """ ORDER BY step) AS names FROM states GROUP BY account_id),
 adv1 AS (SELECT state_name, rank, arg_min(advice_text, advice_id) AS advice_text FROM state_advice GROUP BY state_name, rank),

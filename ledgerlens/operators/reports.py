@@ -8,11 +8,11 @@ see the small per (account, category) or per (account, month) results.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql import functions as F
 
 from ledgerlens import config
 from ledgerlens.functions import money, month_label, ratio, round_half_even, shorten
+from ledgerlens.operators.numbering import day_number, numbered
 from ledgerlens.operators.risk import ACCOUNT, Keys
 
 # English weekday names, Monday first (day_index 1 to 7).
@@ -199,72 +199,35 @@ def weekday_month_spend(ledger: DataFrame, keys: Keys = ACCOUNT, ts: str = "post
     return per_month.select(*keys, "month", F.inline(rows))
 
 
-def _number_within_tasks(keys: Keys):
-    """Per-partition numbering of rows already sorted by key: 1, 2, ... restarting at each new key.
-
-    The count is carried across Arrow batches of the same partition, so it is a
-    plain running count over the task's sorted rows (vectorised per batch).
-    """
-    import pandas as pd
-
-    def run(batches):
-        last_key, carried = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_local=pd.Series(dtype="int64"))
-                continue
-            key = pdf[list(keys)].astype(str).agg("\x1f".join, axis=1)
-            local = key.groupby(key, sort=False).cumcount().astype("int64") + 1
-            if last_key is not None:
-                local = local + (key == last_key).astype("int64") * carried
-            last_key = key.iloc[-1]
-            carried = int(local.iloc[-1])
-            yield pdf.assign(_local=local.values)
-
-    return run
-
-
-def ledger_listing(ledger: DataFrame, keys: Keys = ACCOUNT, ts: str = "posted_at", order_key: str = "entry_id",
-                   partitions: int | None = None) -> DataFrame:
+def ledger_listing(ledger: DataFrame, keys: Keys = ACCOUNT, ts: str = "posted_at", order_key: str = "entry_id") -> DataFrame:
     """Every account's rows in date order, numbered from 1, descriptions shortened for display.
 
-    Numbering with a window partitioned by account would put a hot account (a
-    third of the book) into one task. Instead the rows are range partitioned on
-    (account, time, id), which splits a large account across many tasks, and
-    sorted within each task; each task numbers its own rows per account with a
-    running count (no shuffle). Only an account that spans several tasks needs
-    an offset, and each task holds at most two such accounts (its first and its
-    last), so the offsets table has at most two rows per task and is broadcast.
-    The numbered layout is checkpointed so task ids stay fixed if a stage is
-    recomputed.
+    Rows are numbered day by day (see :func:`ledgerlens.operators.numbering.numbered`), so
+    an account with a third of the book is spread over many tasks.
     """
-    from ledgerlens.session import checkpoint_dir
-
-    checkpoint_dir(ledger.sparkSession)
-    n = partitions or int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c) for c in (*keys, ts, order_key)]
-    columns = [*keys, ts, order_key, "description", "amount"]
-    ranged = (
-        ledger.select(*columns)
-        .repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_task", F.spark_partition_id())
+    rows = ledger.select(*keys, ts, order_key, "description", "amount")
+    listed = numbered(rows, tuple(keys), day_number(F.col(ts)), [F.col(ts), F.col(order_key)])
+    return listed.select(
+        *keys, F.col("position").cast("bigint").alias("position"), order_key, ts,
+        shorten(F.col("description")).alias("short_description"), "amount",
     )
-    schema = StructType([*ranged.schema.fields, StructField("_local", LongType())])
-    local = ranged.mapInPandas(_number_within_tasks(keys), schema).checkpoint()
-    per_task = local.groupBy(*keys, "_task").agg(F.count(F.lit(1)).alias("_n"))
-    spans = Window.partitionBy(*keys)
-    shared = per_task.withColumn("_tasks", F.count(F.lit(1)).over(spans)).where(F.col("_tasks") > 1)
-    before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = shared.select(*keys, "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), [*keys, "_task"], "left")
-    return numbered.select(
-        *keys,
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint").alias("position"),
-        order_key,
-        ts,
-        shorten(F.col("description")).alias("short_description"),
-        "amount",
+
+
+def spending_anomalies(ledger: DataFrame, keys: Keys = ACCOUNT, times: int = 5) -> DataFrame:
+    """Expenses of more than ``times`` the account's median expense in their category.
+
+    Expenses without a category are compared with each other. The median is aggregated
+    from counts per distinct amount, which each task merges before the shuffle, and joined
+    back, so no group of rows is gathered in one task. Medians are taken in hundredths, where
+    the mean of two amounts is exact, so an exact multiple stays out.
+    """
+    size = -F.col("amount")
+    spent = ledger.where(F.col("amount") < 0).withColumn("_category", F.coalesce("category", F.lit("")))
+    usual = spent.groupBy(*keys, "_category").agg(F.expr("percentile(CAST(-amount * 100 AS bigint), 0.5)").alias("_median"))
+    spent = spent.join(usual, [*keys, "_category"]).withColumn("usual_amount", F.col("_median") / 100)
+    return (
+        spent.where(size * 200 > (F.col("_median") * 2).cast("decimal(20,0)") * times)
+        .withColumn("times_usual", size.cast("double") / F.col("usual_amount")).drop("_category", "_median")
     )
 
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ingest import IngestResult
 from ledgerlens.plans import classifier as cl
 from ledgerlens.plans import runs
 from ledgerlens.sources.store import TABLES, RunStore
@@ -31,11 +32,13 @@ def fit_model(phrases: DataFrame, model: str = "logistic") -> cl.TextModel:
 
 @dataclass
 class Analysis:
-    """The run's identity and the run tables as written."""
+    """The run's identity, the run tables as written, and what was left out."""
 
     run_id: str
     created_at: dt.datetime
     store: RunStore
+    skipped: IngestResult | None = None
+    """For a folder of files: its rejected files and lines, and the audit of every file."""
 
     def counts(self) -> DataFrame:
         """Row count of each run table for this run."""
@@ -90,7 +93,10 @@ def analyze_folder(
     model: str = "logistic",
     mapping: dict[str, str] | None = None,
 ) -> Analysis:
-    """Analyse every statement file under ``path`` (or the one file ``path``); each file is one account."""
+    """Analyse every statement file under ``path`` (or the one file ``path``); each file is one account.
+
+    ``skipped`` of the result tells which files and lines were left out, and why.
+    """
     from ledgerlens.sources.statements import read_statements
 
     result = read_statements(spark, path, mapping)
@@ -101,4 +107,5 @@ def analyze_folder(
         "description",
         "amount",
     )
-    return analyze_ledger(ledger, phrases, advice, store, run_id, created_at, model, filename=path)
+    done = analyze_ledger(ledger, phrases, advice, store, run_id, created_at, model, filename=path)
+    return replace(done, skipped=result)

@@ -16,6 +16,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.numbering import day_number, numbered
+
 SCHEMAS = {
     "transactions": (
         "run_id string, entry_id bigint, account_id string, txn_date date, description string, "
@@ -133,15 +135,13 @@ class RunStore:
 def run_transactions(store: RunStore, run_id: str) -> DataFrame:
     """One run's transactions numbered per account by date, then entry id.
 
-    The filter on the partition column prunes the scan to that run's folder.
+    The filter on the partition column prunes the scan to that run's folder. Rows are
+    numbered day by day, so a large account is spread over many tasks.
     """
-    from pyspark.sql import Window
-
     rows = store.read("transactions").where(F.col("run_id") == F.lit(run_id))
-    order = Window.partitionBy("account_id").orderBy("txn_date", "entry_id")
-    return rows.select(
-        "entry_id", "account_id", "txn_date", "amount", F.row_number().over(order).cast("int").alias("position")
-    )
+    rows = rows.select("entry_id", "account_id", "txn_date", "amount")
+    listed = numbered(rows, ("account_id",), day_number(F.col("txn_date")), [F.col("entry_id")])
+    return listed.select("entry_id", "account_id", "txn_date", "amount", F.col("position").cast("int").alias("position"))
 
 
 def latest_run(store: RunStore) -> DataFrame:
@@ -154,16 +154,13 @@ def latest_run(store: RunStore) -> DataFrame:
 def run_history(store: RunStore) -> DataFrame:
     """Every stored run row with its risk score and level, ranked newest first.
 
-    Runs are few compared with rows, so the rank is computed on the distinct
-    (created_at, run_id) pairs and joined back.
+    Runs are ranked within their day, then the runs of later days are added, so only one
+    row per day meets in one task.
     """
-    from pyspark.sql import Window
-
     runs = store.read("analysis_runs").select("run_id", "account_id", "created_at", "row_count")
     risk = store.read("risk_assessments").select("run_id", "account_id", "risk_score", "risk_level")
     joined = runs.join(risk, ["run_id", "account_id"], "left")
     distinct_runs = runs.groupBy("run_id").agg(F.max("created_at").alias("_created"))
-    ranked = distinct_runs.select(
-        "run_id", F.dense_rank().over(Window.orderBy(F.col("_created").desc(), F.col("run_id"))).cast("int").alias("rank")
-    )
+    newest_first = [F.col("_created").desc(), F.col("run_id")]
+    ranked = numbered(distinct_runs, (), -day_number(F.col("_created")), newest_first, "rank").select("run_id", F.col("rank").cast("int"))
     return joined.join(ranked, "run_id").select("run_id", "account_id", "created_at", "row_count", "risk_score", "risk_level", "rank")

@@ -17,7 +17,7 @@ def test_hot_account_numbering_matches_sort(spark):
         desc = rng.choice([None, "", "Café Noir ünïcödé " * 4, "SHORT", "x" * 36, "y" * 37])
         rows.append((account, 10_000 + i, ts, desc, Decimal(rng.randrange(-500, 500))))
     df = spark.createDataFrame(rows, "account_id string, entry_id long, posted_at timestamp_ntz, description string, amount decimal(18,2)")
-    got = {r.entry_id: r for r in rp.ledger_listing(df, partitions=7).collect()}
+    got = {r.entry_id: r for r in rp.ledger_listing(df).collect()}
     assert len(got) == len(rows)
     expected = {}
     for account in {r[0] for r in rows}:

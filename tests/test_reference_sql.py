@@ -43,6 +43,7 @@ CASES = [
     ("transition_edges", sql.TRANSITION_EDGES_SQL, ["account_id", "from_state", "to_state"]),
     ("recommendations", sql.RECOMMENDATIONS_SQL, ["account_id", "rank"]),
     ("category_month_spend", sql.CATEGORY_MONTH_SPEND_SQL, ["account_id", "month", "category"]),
+    ("spending_anomalies", sql.SPENDING_ANOMALIES_SQL, ["entry_id"]),
 ]
 
 

@@ -106,7 +106,8 @@ def test_analyze_folder_end_to_end(spark):
     root = tempfile.mkdtemp(prefix="analyze-folder-")
     # Made-up statements and corpus for the test.
     _write(f"{root}/a.csv", "Date,Description,Amount\n05-01-2024,ACME WAGES,5000\n06-01-2024,CORNER BAKERY,-300\n"
-                            "07-02-2024,CITY POWER BILL,-900\n08-02-2024,ACME WAGES,5000\n")
+                            "07-02-2024,CITY POWER BILL,-900\n08-02-2024,ACME WAGES,5000\nsoon,LATE FEE,-1\n")
+    _write(f"{root}/b.csv", "Colour,Size\nred,5\n")
     phrases = spark.createDataFrame(
         [(1, "bakery cafe", "Food & Dining"), (2, "power bill", "Bills & Utilities"), (3, "wages salary", "Salary & Income"),
          (4, "coffee bakery", "Food & Dining"), (5, "electricity bill", "Bills & Utilities")],
@@ -116,6 +117,10 @@ def test_analyze_folder_end_to_end(spark):
     done = analysis.analyze_folder(spark, root, phrases, advice, store, run_id="r1", model="bayes")
     counts = {r.table_name: r.row_count for r in done.counts().collect()}
     assert counts == {"transactions": 4, "category_summary": 2, "risk_assessments": 1, "markov_results": 1, "analysis_runs": 1}
+    assert [(r.source_file, r.line_no, r.reason) for r in done.skipped.rejected_lines.collect()] == [("a.csv", 5, "bad_date")]
+    assert [r.source_file for r in done.skipped.rejected_files.collect()] == ["b.csv"]
+    risk = done.table("risk_assessments").first()
+    assert (risk.total_income, risk.total_expense) == (10000, 1200) and risk.risk_level == "Low Risk"
     cats = {r.description: r.category for r in done.table("transactions").collect()}
     assert cats["CORNER BAKERY"] == "Food & Dining" and cats["ACME WAGES"] == "Salary & Income"
     with pytest.raises(ValueError):
