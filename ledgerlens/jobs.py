@@ -630,10 +630,8 @@ def _statement_ledger(files: DataFrame, ledger: DataFrame, classified: DataFrame
     """Kept statement lines shaped as ledger rows: a per-line entry id, posting time, file run id."""
     from ledgerlens.plans import runs
 
-    from ledgerlens.operators.joins import join_lookup
-
     source = classified if classified is not None else ledger
-    joined = join_lookup(source, files.select("file_id", "file_name", "received_at"), "file_id")
+    joined = source.join(files.select("file_id", "file_name", "received_at"), "file_id")
     return joined.select(
         "*",
         (F.col("file_id") * F.lit(1 << 31) + F.col("line_no")).alias("entry_id"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config
 from ledgerlens.functions import clean_description, parse_amount, parse_statement_date, strip_unicode_space
-from ledgerlens.operators.joins import join_lookup, spread
+from ledgerlens.operators.joins import spread
 
 # Header keywords per role; a header takes the first role whose keyword it contains.
 ROLE_KEYWORDS = (
@@ -132,14 +132,13 @@ def parsed_lines(lines: DataFrame, resolved_files: DataFrame) -> DataFrame:
     """Every line of every file with its parsed fields and the first rule it fails.
 
     ``resolved_files`` is one row per file (from :func:`resolve_columns`); it is
-    joined to the lines as a lookup, broadcast only when its row count is proven
-    small.
+    joined to the lines; adaptive execution broadcasts it when it turns out small.
     """
     file_cols = [
         "file_id", "date_pos", "description_pos", "amount_pos", "debit_pos", "credit_pos", "balance_pos", "type_pos",
     ]
     extra = [c for c in resolved_files.columns if c not in file_cols and c in ("account_id", "status", "file_name")]
-    joined = join_lookup(spread(lines), resolved_files.select(*file_cols, *extra), "file_id")
+    joined = spread(lines).join(resolved_files.select(*file_cols, *extra), "file_id")
     date_cell, desc_cell = _cell("date_pos"), _cell("description_pos")
     amount_cell, debit_cell, credit_cell = _cell("amount_pos"), _cell("debit_pos"), _cell("credit_pos")
     balance_cell, type_cell = _cell("balance_pos"), _cell("type_pos")

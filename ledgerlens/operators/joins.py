@@ -1,28 +1,8 @@
-"""Join helpers that broadcast only a side whose size has been checked."""
+"""Spreading costly per-row work over the cluster."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows a lookup side may have to be broadcast (a few MB for the narrow tables joined here).
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
-def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a large frame to a lookup frame, broadcasting the lookup only when it is proven small.
-
-    Past the bound the join is left to the planner: a shuffle join, which
-    adaptive execution can still split when one key is hot.
-    """
-    if fits_broadcast(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
 
 
 def spread(df: DataFrame) -> DataFrame:

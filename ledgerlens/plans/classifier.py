@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config
 from ledgerlens.functions import normalize_text, round_half_even, text_tokens, word_ngrams
-from ledgerlens.operators.joins import join_lookup
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +80,7 @@ def stratified_split(
     )
     in_category = Window.partitionBy("category").orderBy(F.xxhash64(F.lit(seed), F.col("phrase_id")), F.col("phrase_id"))
     ranked = phrases.select("phrase_id", "category").withColumn("_pos", F.row_number().over(in_category))
-    return join_lookup(ranked, quotas, "category").select(
+    return ranked.join(quotas, "category").select(
         "phrase_id", "category", (F.col("_pos") <= F.col("quota")).alias("is_test")
     )
 
@@ -290,12 +289,11 @@ def score_texts(texts: DataFrame, model: TextModel, text_col: str = "text") -> D
     """
     wide = model.wide()
     bias_row = F.array(F.struct(F.lit(BIAS_KEY).alias("term"), F.lit(None).cast("long").alias("count")))
-    spread = texts.select(F.col(text_col).alias("text")).repartition(
-        texts.sparkSession.sparkContext.defaultParallelism, "text"
-    )
+    spread = texts.select(F.col(text_col).alias("text")).repartition("text")
     with_grams = spread.select("text", word_ngrams(text_tokens(F.col("text"))).alias("_grams"))
     rows = with_grams.select("text", F.inline(F.concat(bias_row, counted_terms(F.col("_grams")))))
-    joined = join_lookup(rows, wide, "term")
+    # The vocabulary is capped, so the model always fits a broadcast.
+    joined = rows.join(F.broadcast(wide), "term")
     is_bias = F.col("term") == BIAS_KEY
     raw = F.when(~is_bias, (F.lit(1.0) + F.log(F.col("count").cast("double"))) * F.col("idf"))
     aggs = [F.sum(raw * raw).alias("n2")]
