@@ -5,6 +5,9 @@ their leading tokens, with every number read as 0. Within a leaf, a token
 that few documents share at its place is a variable field, and what stays constant is the
 line's template. Templates that recur across documents are boilerplate. Built-in
 functions only.
+
+Copies count once, however many there are: every document weighs one over the number of
+documents that share its wording, and a template recurs as often as its documents weigh.
 """
 
 from __future__ import annotations
@@ -15,6 +18,33 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import stored
 
 DEPTH = 3
+RUN = 3
+HASHES = 32
+PER_BAND = 4
+
+
+def copy_weights(texts: DataFrame) -> DataFrame:
+    """``key`` and ``weight``, one over the size of its group of copies, for every ``key`` and ``text``.
+
+    Each text keeps the smallest of its three-word runs under each of ``HASHES`` orders. Texts
+    that agree on some ``PER_BAND`` of these, of ``HASHES`` fixed choices, are copies: an edited
+    word changes few runs, while pages filled in from one template differ in many. The size is
+    the largest number of texts that agree with this one, so no pairs are formed.
+    """
+    words = texts.select("key", F.split(F.trim("text"), "\\s+").alias("words"))
+    run = F.transform("words", lambda x, i: F.xxhash64(x, *(F.get("words", i + k) for k in range(1, RUN))))
+    # XOR with another constant gives another order of the same hashes.
+    orders = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(HASHES)]
+    least = words.select("key", F.explode(run).alias("run")).groupBy("key").agg(
+        *(F.min(F.col("run").bitwiseXOR(F.lit(c))).alias(f"h{i}") for i, c in enumerate(orders))
+    )
+    # Any two bands have at most one hash in common.
+    step = HASHES // PER_BAND
+    bands = [[j * step + (g + a * j) % step for j in range(PER_BAND)] for a in range(PER_BAND) for g in range(step)]
+    banded = least.select("key", F.explode(F.array(*(F.xxhash64(F.lit(b), *(f"h{i}" for i in band)) for b, band in enumerate(bands)))).alias("band"))
+    crowds = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = banded.join(crowds, "band").groupBy("key").agg(F.max("n").alias("n"))
+    return texts.select("key").distinct().join(sizes, "key", "left").select("key", (1 / F.coalesce("n", F.lit(1))).alias("weight"))
 
 
 def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 3, constant: float = 0.6) -> DataFrame:
@@ -22,8 +52,8 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A line goes from every document when its template recurs in at least ``least`` documents
     that are not copies of each other, and at least the share ``constant`` of its tokens is
-    fixed. Documents whose rarest and commonest branches of the tree agree count as copies:
-    removing them is the task of a near-duplicate join, and one of them must keep its text.
+    fixed. Copies, edited ones too, count as one document (see ``copy_weights``): removing
+    them is the task of a near-duplicate join, and one of them must keep its text.
 
     Blank lines stay. A null text stays null and has no lines. Rows that repeat an id are
     judged by their own texts. An empty table gives an empty result.
@@ -37,16 +67,17 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .withColumn("x", line).where("x <> ''").withColumns({"leaf": leaf, "line": F.xxhash64("x")}),
         "parsed",
     )
-    families = lines.groupBy("key").agg(F.xxhash64(F.min("leaf"), F.max("leaf")).alias("family"))
-    known = stored(lines.select("key", "leaf", "line").join(families, "key").select("leaf", "line", "family").distinct(), "known")
-    busy = known.select("leaf", "family").distinct().groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    weights = copy_weights(rows.where("text <> ''").select("key", "text"))
+    enough = F.col("n") >= least - 1e-6  # thirds and the like do not add up exactly
+    known = stored(lines.select("key", "leaf", "line").distinct().join(weights, "key"), "known")
+    busy = known.select("leaf", "key", "weight").distinct().groupBy("leaf").agg(F.sum("weight").alias("n")).where(enough)
     seen = stored(known.join(busy.select("leaf"), "leaf", "left_semi"), "seen")
-    kinds = seen.groupBy("leaf", "line").agg(F.count("*").alias("families"))
-    texts = lines.select("leaf", "line", "x").join(kinds, ["leaf", "line"]).groupBy("leaf", "line").agg(F.first("x").alias("x"), F.first("families").alias("families"))
+    kinds = seen.groupBy("leaf", "line").agg(F.sum("weight").alias("documents"))
+    texts = lines.select("leaf", "line", "x").join(kinds, ["leaf", "line"]).groupBy("leaf", "line").agg(F.first("x").alias("x"), F.first("documents").alias("documents"))
     tokens = stored(
-        texts.select("leaf", "line", "families", F.posexplode(F.split("x", " ")).alias("place", "token")).withColumn("token", F.xxhash64("token")), "tokens"
+        texts.select("leaf", "line", "documents", F.posexplode(F.split("x", " ")).alias("place", "token")).withColumn("token", F.xxhash64("token")), "tokens"
     )
-    fixed = tokens.groupBy("leaf", "place", "token").agg(F.sum("families").alias("n")).where(F.col("n") >= least).select("leaf", "place", "token", F.lit(1).alias("fixed"))
+    fixed = tokens.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("n")).where(enough).select("leaf", "place", "token", F.lit(1).alias("fixed"))
     templates = (
         tokens.join(fixed, ["leaf", "place", "token"], "left").groupBy("leaf", "line")
         .agg(F.sum(F.when(F.col("fixed") == 1, F.xxhash64("place", "token").cast("decimal(38,0)"))).alias("template"), F.avg(F.coalesce("fixed", F.lit(0))).alias("share"))
@@ -54,8 +85,8 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     templates = stored(templates, "templates")
     recurring = (
-        seen.join(templates, ["leaf", "line"]).select("leaf", "template", "family").distinct()
-        .groupBy("leaf", "template").agg(F.count("*").alias("families")).where(F.col("families") >= least)
+        seen.join(templates, ["leaf", "line"]).select("leaf", "template", "key", "weight").distinct()
+        .groupBy("leaf", "template").agg(F.sum("weight").alias("n")).where(enough)
     )
     dropped = templates.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "line")
     cuts = (
