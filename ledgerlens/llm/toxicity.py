@@ -7,8 +7,9 @@ a rare expression says little for either side. A document's evidence is the diff
 its two log-likelihoods per byte. A logistic curve, fitted on labelled documents that the
 counts have not seen, turns evidence and length into a score.
 
-The models hold only expressions that make up at least ``SHARE`` of a class, so at most
-2 / ``SHARE`` of them, whatever the size of the corpus; rarer ones leave the balance as it is.
+Counts of every order are tables, however many expressions there are. Documents are scored by
+joining their counted expressions to the chances of all expressions that they hold; one that
+the labelled documents lack gets its chance from its shorter contexts.
 """
 
 from __future__ import annotations
@@ -25,10 +26,9 @@ from ledgerlens.llm.tables import KeyFilter, stored
 from ledgerlens.llm.words import slices, text_bytes
 
 ORDER = 5
-SHARE = 1e-5
-LEAST = 8
 DISCOUNT = 0.75
 COUNT_ROWS = 1 << 20
+CLASSES = ("ordinary", "toxic")
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -57,48 +57,89 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return joined, sums
 
 
-def kneser_ney(keys: np.ndarray, counts: np.ndarray, shared: np.ndarray, order: int) -> np.ndarray:
-    """Chance of each key's last byte after its other bytes, from one class's counts.
+def _count(texts: DataFrame) -> DataFrame:
+    """``expression``, and how often it occurs in the texts of either class, from ``text`` and ``toxic``."""
 
-    Shorter contexts count in how many longer ones an expression occurs. Single bytes back
-    off to ``shared``, the same counts taken over both classes.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, waiting = [], [], 0
+        for batch in batches:
+            for part in slices(batch):
+                found, owner = expressions(part.column("text"))
+                toxic = part.column("toxic").to_numpy()[owner]
+                found, place = np.unique(found, return_inverse=True)
+                by_class = np.stack([np.bincount(place, weights=toxic == c, minlength=len(found)) for c in (0, 1)])
+                keys.append(found)
+                counts.append(by_class)
+                waiting += len(found)
+                if waiting > 4 * COUNT_ROWS:
+                    found, by_class = _merged(keys, counts)
+                    keys, counts, waiting = [], [], 0
+                    if len(found) > COUNT_ROWS:
+                        yield from batches_of(found, by_class)
+                    else:
+                        keys, counts, waiting = [found], [by_class], len(found)
+        if keys:
+            yield from batches_of(*_merged(keys, counts))
+
+    def batches_of(found: np.ndarray, by_class: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(found), COUNT_ROWS):
+            to = at + COUNT_ROWS
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[at:to].view(np.int64)), *(pa.array(c[at:to].astype(np.int64)) for c in by_class)],
+                names=["expression", *CLASSES],
+            )
+
+    return texts.select("text", "toxic").mapInArrow(count, "expression long, ordinary long, toxic long").groupBy("expression").agg(
+        *(F.sum(c).alias(c) for c in CLASSES)
+    )
+
+
+def kneser_ney(counted: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``expression`` and ``ratio``: the log of its last byte's chance after the others, toxic over ordinary.
+
+    ``counted`` has the counts of whole expressions by class, ``wanted`` the expressions to
+    weigh, counted or not. Shorter contexts count in how many longer ones an expression
+    occurs. Single bytes back off to the same counts taken over both classes.
     """
-    if order == 1:
-        total = max(counts.sum(), 1.0)
-        common = (shared + 1) / (shared.sum() + 256)
-        return np.maximum(counts - DISCOUNT, 0) / total + max(DISCOUNT * (counts > 0).sum() / total, 1e-9) * common
-    _, context = np.unique(keys >> np.uint64(8), return_inverse=True)
-    total = np.bincount(context, weights=counts)
-    kinds = np.bincount(context, weights=counts > 0)
-    shorter, place = np.unique(keys & np.uint64((1 << 8 * (order - 1)) - 1), return_inverse=True)
-    lower = kneser_ney(shorter, np.bincount(place, weights=counts > 0), np.bincount(place, weights=shared > 0), order - 1)
-    spare = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-    return np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[context] + spare[context] * lower[place]
+    orders = {ORDER: counted.withColumn("both", F.lit(1))}
+    for order in range(ORDER - 1, 0, -1):
+        suffix = F.col("expression").bitwiseAND(F.lit((1 << 8 * order) - 1)).alias("expression")
+        kinds = (F.count(F.when(F.col(c) > 0, 1)).alias(c) for c in CLASSES)
+        orders[order] = stored(orders[order + 1].groupBy(suffix).agg(*kinds, F.count("*").alias("both")), f"order-{order}")
+    every = orders[1].agg(F.sum("both")).first()[0] or 0
+    rows = wanted.select("expression")
+    for order in range(1, ORDER + 1):
+        counts = orders[order].select(F.col("expression").alias("part"), *(F.col(c).alias(f"n_{c}") for c in CLASSES), "both")
+        contexts = orders[order].groupBy(F.shiftright("expression", 8).alias("context")).agg(
+            *(F.sum(c).alias(f"total_{c}") for c in CLASSES), *(F.count(F.when(F.col(c) > 0, 1)).alias(f"kinds_{c}") for c in CLASSES)
+        )
+        part = F.col("expression").bitwiseAND(F.lit((1 << 8 * order) - 1))
+        rows = rows.withColumns({"part": part, "context": F.shiftright(part, 8)}).join(counts, "part", "left").join(contexts, "context", "left")
+        chances = []
+        for c in CLASSES:
+            shorter = F.col(f"p_{c}") if order > 1 else (F.coalesce("both", F.lit(0)) + 1) / F.lit(every + 256.0)
+            total = F.col(f"total_{c}")
+            seen = F.greatest(F.coalesce(f"n_{c}", F.lit(0)) - DISCOUNT, F.lit(0.0))
+            chances.append(F.when(total > 0, (seen + DISCOUNT * F.col(f"kinds_{c}") * shorter) / total).otherwise(shorter).alias(f"p_{c}"))
+        rows = rows.select("expression", *chances)
+    return rows.select("expression", F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("ratio"))
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios by expression, and the logistic weights; no weights: nothing was learnt."""
+    """Expression counts by class, and the logistic weights; no weights: nothing was learnt."""
 
-    keys: np.ndarray
-    ratios: np.ndarray
+    counted: DataFrame | None
     weights: np.ndarray | None = None
     base: float = 0.0
 
-    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Mean log-likelihood ratio, toxic over ordinary, and length in expressions, of every text."""
-        keys, owner = expressions(texts)
-        sizes = np.bincount(owner, minlength=len(texts)).astype(float)
-        if not len(self.keys) or not len(keys):
-            return np.zeros(len(texts)), sizes
-        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        found = np.where(self.keys[place] == keys, self.ratios[place], 0.0)
-        return np.bincount(owner, weights=found, minlength=len(texts)) / np.maximum(sizes, 1), sizes
-
-    def score(self, evidence: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def score(self, evidence: Column, length: Column) -> Column:
         if self.weights is None:
-            return np.full(len(sizes), self.base)
-        return np.where(sizes > 0, 1 / (1 + np.exp(-np.clip(_features(evidence, sizes) @ self.weights, -40, 40))), self.base)
+            return F.lit(float(self.base))
+        long = F.log(F.greatest(length, F.lit(1.0)))
+        a, b, c, d = (F.lit(float(w)) for w in self.weights)
+        power = F.least(F.greatest(a + b * evidence + c * evidence * long + d * long, F.lit(-40.0)), F.lit(40.0))
+        return F.when(length > 0, 1 / (1 + F.exp(-power))).otherwise(float(self.base))
 
 
 def _features(evidence: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -122,49 +163,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: Column, id_col: str =
     labelled = KeyFilter(marks.select(F.xxhash64("id"))).column(F.xxhash64("id"))
     train = texts.where(labelled).join(marks.where("NOT held"), "id").select("text", "toxic")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, waiting = [], [], 0
-        for batch in batches:
-            for part in slices(batch):
-                found, owner = expressions(part.column("text"))
-                toxic = part.column("toxic").to_numpy()[owner]
-                found, place = np.unique(found, return_inverse=True)
-                by_class = np.stack([np.bincount(place, weights=toxic == c, minlength=len(found)) for c in (0, 1)])
-                keys.append(found)
-                counts.append(by_class)
-                waiting += len(found)
-                if waiting > 4 * COUNT_ROWS:
-                    merged = _merged(keys, counts)
-                    keys, counts, waiting = [merged[0]], [merged[1]], 0
-        if keys:
-            found, by_class = _merged(keys, counts)
-            for at in range(0, len(found), COUNT_ROWS):
-                to = at + COUNT_ROWS
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[at:to].view(np.int64)), *(pa.array(c[at:to].astype(np.int64)) for c in by_class)],
-                    names=["expression", "ordinary", "toxic"],
-                )
-
-    counted = stored(
-        train.mapInArrow(count, "expression long, ordinary long, toxic long")
-        .groupBy("expression").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")),
-        "expressions",
-    )
+    counted = stored(_count(train), "expressions")
     total = counted.agg(F.sum("ordinary"), F.sum("toxic")).first()
-    share = marks.agg(F.avg("toxic")).first()[0]
-    nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), None, share or 0.0)
+    share = marks.agg(F.avg("toxic")).first()[0] or 0.0
     if not total[0] or not total[1]:
-        return nothing
-    # At most 1 / SHARE expressions of either class pass, so the table fits the driver and every task.
-    kept = counted.where(
-        (F.col("ordinary") >= max(LEAST, SHARE * total[0])) | (F.col("toxic") >= max(LEAST, SHARE * total[1]))
-    ).orderBy("expression").toArrow()
-    keys = kept.column("expression").to_numpy().view(np.uint64)
-    by_class = [kept.column(c).to_numpy().astype(float) for c in ("ordinary", "toxic")]
-    if not len(keys):
-        return nothing
-    chance = [kneser_ney(keys, c, by_class[0] + by_class[1], ORDER) for c in by_class]
-    model = ToxicityModel(keys, np.log(chance[1] / chance[0]), None, share)
+        return ToxicityModel(None, None, share)
+    model = ToxicityModel(counted, None, share)
 
     # The curve is fitted on a histogram of evidence and length: all held rows, bounded size.
     weighed = weigh_documents(texts.where(labelled).join(marks.where("held"), "id"), model, "id, toxic")
@@ -184,19 +188,38 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: Column, id_col: str =
 
 
 def weigh_documents(docs: DataFrame, model: ToxicityModel, keep: str, text_col: str = "text") -> DataFrame:
-    """The columns in ``keep`` with the ``evidence``, ``length`` and ``score`` of every whole text."""
+    """The columns in ``keep`` with the ``evidence``, ``length`` and ``score`` of every whole text.
+
+    ``evidence`` is the mean log-likelihood ratio, toxic over ordinary, and ``length`` the
+    number of expressions. Equal texts are weighed together.
+    """
     names = [c.strip() for c in keep.split(",")]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = F.col(text_col).cast("string")
+    rows = docs.select(*names, F.xxhash64(text).alias("_key"))
+    if model.counted is None:
+        none = F.lit(0.0)
+        return rows.select(*names, none.alias("evidence"), none.alias("length"), model.score(none, none).alias("score"))
+    texts = docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
+    ratios = stored(kneser_ney(model.counted, _count(texts.select("text", F.lit(0).alias("toxic")))), "ratios")
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
-                evidence, sizes = shared.value.evidence(part.column("_text"))
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in names), pa.array(evidence), pa.array(sizes), pa.array(shared.value.score(evidence, sizes))],
-                    names=[*names, "evidence", "length", "score"],
-                )
-
-    rows = docs.select(*names, F.col(text_col).cast("string").alias("_text"))
-    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in names)
-    return rows.mapInArrow(weigh, f"{schema}, evidence double, length double, score double")
+            for part in slices(batch):
+                found, owner = expressions(part.column("text"))
+                sizes = np.bincount(owner, minlength=part.num_rows)
+                keys = part.column("key").to_numpy()
+                for at in range(0, len(found), COUNT_ROWS):
+                    who = owner[at : at + COUNT_ROWS]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[who]), pa.array(found[at : at + COUNT_ROWS].view(np.int64)), pa.array(sizes[who])],
+                        names=["_key", "expression", "length"],
+                    )
+
+    weighed = (
+        texts.mapInArrow(count, "_key long, expression long, length long").join(ratios, "expression")
+        .groupBy("_key").agg(F.avg("ratio").alias("evidence"), F.max("length").cast("double").alias("length"))
+    )
+    evidence, length = (F.coalesce(c, F.lit(0.0)) for c in ("evidence", "length"))
+    return rows.join(weighed, "_key", "left").select(
+        *names, evidence.alias("evidence"), length.alias("length"), model.score(evidence, length).alias("score")
+    )
