@@ -27,6 +27,7 @@ from ledgerlens.llm.words import slices, text_bytes
 
 ORDER = 5
 DISCOUNT = 0.75
+START = 1
 COUNT_ROWS = 1 << 20
 CLASSES = ("ordinary", "toxic")
 
@@ -36,10 +37,21 @@ _FOLD[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 
 def expressions(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every run of ``ORDER`` folded bytes as one integer, and the position of its text."""
+    """Every run of ``ORDER`` folded bytes as one integer, and the position of its text.
+
+    Each text stands between spaces, after ``START`` marks, so its first letters and short
+    texts are in runs too. A text without letters or digits has none.
+    """
     data, bounds = text_bytes(texts)
-    data = _FOLD[data]
-    owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    sizes = np.diff(bounds)
+    added = np.where(sizes > 0, ORDER, 0)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + added)
+    padded = np.full(len(owner), 32, dtype=np.uint8)
+    padded[np.arange(len(data)) + np.repeat(np.cumsum(added) - 1, sizes)] = _FOLD[data]
+    first = (bounds[:-1] + np.cumsum(added) - added)[sizes > 0]
+    for i in range(ORDER - 2):
+        padded[first + i] = START
+    data = padded
     keep = np.ones(len(data), dtype=bool)
     keep[1:] = (data[1:] != 32) | (data[:-1] != 32) | (owner[1:] != owner[:-1])
     data, owner = data[keep], owner[keep]
