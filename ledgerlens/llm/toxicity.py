@@ -227,8 +227,9 @@ def weigh_documents(docs: DataFrame, model: ToxicityModel, keep: str, text_col:
                         names=["_key", "expression", "length"],
                     )
 
+    # Every expression has a ratio; the outer join keeps Spark from broadcasting the occurrences.
     weighed = (
-        texts.mapInArrow(count, "_key long, expression long, length long").join(ratios, "expression")
+        texts.mapInArrow(count, "_key long, expression long, length long").join(ratios, "expression", "left")
         .groupBy("_key").agg(F.avg("ratio").alias("evidence"), F.max("length").cast("double").alias("length"))
     )
     evidence, length = (F.coalesce(c, F.lit(0.0)) for c in ("evidence", "length"))
