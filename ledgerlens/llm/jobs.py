@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.clustering import cluster_vectors
 from ledgerlens.llm.code_search import binary_code, nearest_codes
+from ledgerlens.llm.fill_in_middle import fill_in_middle, original_text
 from ledgerlens.llm.line_templates import drop_template_lines
 from ledgerlens.llm.mixing import mix_sources
+from ledgerlens.llm.nearest_vectors import nearest_vectors
 from ledgerlens.llm.packing import cut_documents, pack_pieces
 from ledgerlens.llm.repeated_passages import remove_repeated_passages
 from ledgerlens.llm.secrets import scan_secrets
@@ -99,3 +102,23 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     base = F.filter("secrets", lambda x: x["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *map(number, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding, after five rounds of moving them."""
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings", "vec_id", "embedding"))
+
+
+def middle_filling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the new text and of the one rebuilt from it."""
+    cut = fill_in_middle(read_table(spark, tables_dir, "documents", "doc_id", "text"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other embeddings, by Euclidean distance, of every vector whose id is divisible by 100."""
+    vectors = read_table(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
