@@ -7,20 +7,24 @@ a rare expression says little for either side. A document's evidence is the diff
 its two log-likelihoods per byte. A logistic curve, fitted on labelled documents that the
 counts have not seen, turns evidence and length into a score.
 
-Counts of every order are tables, however many expressions there are. Documents are scored by
-joining their counted expressions to the chances of all expressions that they hold; one that
-the labelled documents lack gets its chance from its shorter contexts.
+Counts and chances of every order are tables, however many expressions there are. An
+expression that the labelled documents lack gets its chance from its shorter contexts.
+Texts are scored where they lie if the whole model fits into ``IN_MEMORY`` entries.
+Otherwise they are dealt into blocks, and each block gets what it asks for: the ratios of its
+distinct expressions. Both ways give the same scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.llm.tables import KeyFilter, stored
 from ledgerlens.llm.words import slices, text_bytes
@@ -29,6 +33,10 @@ ORDER = 5
 DISCOUNT = 0.75
 START = 1
 COUNT_ROWS = 1 << 20
+#: Entries of a model that may be sent to every task, 12 bytes each.
+IN_MEMORY = 1 << 22
+#: Text bytes that one task scores together when the model is larger.
+BLOCK_BYTES = 1 << 25
 CLASSES = ("ordinary", "toxic")
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -106,12 +114,14 @@ def _count(texts: DataFrame) -> DataFrame:
     )
 
 
-def kneser_ney(counted: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``expression`` and ``ratio``: the log of its last byte's chance after the others, toxic over ordinary.
+def kneser_ney(counted: DataFrame) -> DataFrame:
+    """The log-ratios, toxic over ordinary, of every counted expression and context, from counts by class.
 
-    ``counted`` has the counts of whole expressions by class, ``wanted`` the expressions to
-    weigh, counted or not. Shorter contexts count in how many longer ones an expression
-    occurs. Single bytes back off to the same counts taken over both classes.
+    A row with ``seen`` gives the ratio of an expression's chance: of its last byte after the
+    others. A row without it gives the factor by which chances after that ``expression``, as a
+    context, come from those after a shorter one. ``length`` is the number of bytes of whole
+    expressions. Shorter ones count in how many longer ones they occur. Single bytes back off to
+    the same counts taken over both classes.
     """
     orders = {ORDER: counted.withColumn("both", F.lit(1))}
     for order in range(ORDER - 1, 0, -1):
@@ -119,29 +129,82 @@ def kneser_ney(counted: DataFrame, wanted: DataFrame) -> DataFrame:
         kinds = (F.count(F.when(F.col(c) > 0, 1)).alias(c) for c in CLASSES)
         orders[order] = stored(orders[order + 1].groupBy(suffix).agg(*kinds, F.count("*").alias("both")), f"order-{order}")
     every = orders[1].agg(F.sum("both")).first()[0] or 0
-    rows = wanted.select("expression")
+    model = shorter = None
     for order in range(1, ORDER + 1):
-        counts = orders[order].select(F.col("expression").alias("part"), *(F.col(c).alias(f"n_{c}") for c in CLASSES), "both")
         contexts = orders[order].groupBy(F.shiftright("expression", 8).alias("context")).agg(
             *(F.sum(c).alias(f"total_{c}") for c in CLASSES), *(F.count(F.when(F.col(c) > 0, 1)).alias(f"kinds_{c}") for c in CLASSES)
         )
+        back = {c: F.when(F.col(f"total_{c}") > 0, DISCOUNT * F.col(f"kinds_{c}") / F.col(f"total_{c}")).otherwise(1.0) for c in CLASSES}
+        contexts = contexts.select("context", *(F.col(f"total_{c}") for c in CLASSES), *(back[c].alias(f"back_{c}") for c in CLASSES))
+        rows = orders[order].withColumn("context", F.shiftright("expression", 8)).join(contexts, "context")
+        if shorter is None:
+            rows = rows.withColumns({f"p_{c}": (F.col("both") + 1) / F.lit(every + 256.0) for c in CLASSES})
+        else:
+            suffix = F.col("expression").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
+            rows = rows.withColumn("suffix", suffix).join(shorter.withColumnRenamed("expression", "suffix"), "suffix")
+        own = [F.when(F.col(f"total_{c}") > 0, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.col(f"total_{c}")).otherwise(0.0) for c in CLASSES]
+        shorter = stored(rows.select("expression", *((o + F.col(f"back_{c}") * F.col(f"p_{c}")).alias(f"p_{c}") for o, c in zip(own, CLASSES, strict=True))), f"chances-{order}")
+        for rows, key, name, seen in ((shorter, "expression", "p", True), (contexts, "context", "back", False)):
+            ratio = F.log(F.col(f"{name}_toxic") / F.col(f"{name}_ordinary")).cast("float").alias("ratio")
+            part = rows.select(F.lit(order).alias("length"), F.lit(seen).alias("seen"), F.col(key).alias("expression"), ratio)
+            model = part if model is None else model.unionByName(part)
+    return model
+
+
+def suffix_of(expressions: np.ndarray, order: int) -> np.ndarray:
+    return expressions & np.uint64((1 << 8 * order) - 1)
+
+
+def found_in(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys a sorted table holds, and their values; 0 for the others."""
+    names, values = table
+    if not len(names):
+        return np.zeros(len(keys), dtype=bool), np.zeros(len(keys))
+    place = np.minimum(np.searchsorted(names, keys), len(names) - 1)
+    held = names[place] == keys
+    return held, np.where(held, values[place], 0)
+
+
+def ratios_from(tables: dict[tuple[int, bool], tuple[np.ndarray, np.ndarray]], wanted: np.ndarray) -> np.ndarray:
+    """The log-ratio of every wanted expression, from shorter contexts where it was not counted."""
+    out = np.zeros(len(wanted))
+    left = np.arange(len(wanted))
+    for order in range(ORDER, 0, -1):
+        part = suffix_of(wanted[left], order)
+        held, ratio = found_in(tables[order, True], part)
+        out[left] += ratio
+        left = left[~held]
+        out[left] += found_in(tables[order, False], part[~held] >> np.uint64(8))[1]
+    return out
+
+
+def joined_ratios(model: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``expression`` and ``ratio`` of every wanted expression: ``ratios_from`` as joins."""
+    rows, ratio = wanted, F.lit(0.0)
+    for order in range(1, ORDER + 1):
         part = F.col("expression").bitwiseAND(F.lit((1 << 8 * order) - 1))
-        rows = rows.withColumns({"part": part, "context": F.shiftright(part, 8)}).join(counts, "part", "left").join(contexts, "context", "left")
-        chances = []
-        for c in CLASSES:
-            shorter = F.col(f"p_{c}") if order > 1 else (F.coalesce("both", F.lit(0)) + 1) / F.lit(every + 256.0)
-            total = F.col(f"total_{c}")
-            seen = F.greatest(F.coalesce(f"n_{c}", F.lit(0)) - DISCOUNT, F.lit(0.0))
-            chances.append(F.when(total > 0, (seen + DISCOUNT * F.col(f"kinds_{c}") * shorter) / total).otherwise(shorter).alias(f"p_{c}"))
-        rows = rows.select("expression", *chances)
-    return rows.select("expression", F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("ratio"))
+        tables = [
+            model.where((F.col("length") == order) & (F.col("seen") == seen)).select(F.col("expression").alias(f"{name}_key"), F.col("ratio").alias(f"{name}{order}"))
+            for name, seen in (("own", True), ("back", False))
+        ]
+        rows = rows.join(tables[0], part == F.col("own_key"), "left").join(tables[1], F.shiftright(part, 8) == F.col("back_key"), "left").drop("own_key", "back_key")
+        ratio = F.coalesce(F.col(f"own{order}").cast("double"), F.coalesce(F.col(f"back{order}").cast("double"), F.lit(0.0)) + ratio)
+    return rows.select("expression", ratio.alias("ratio"))
+
+
+def _weighed(texts: pa.Array, ratios: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's mean ratio and its number of expressions."""
+    found, owner = expressions(texts)
+    distinct, place = np.unique(found, return_inverse=True)
+    sizes = np.bincount(owner, minlength=len(texts))
+    return np.bincount(owner, weights=ratios(distinct)[place], minlength=len(texts)) / np.maximum(sizes, 1), sizes.astype(float)
 
 
 @dataclass
 class ToxicityModel:
-    """Expression counts by class, and the logistic weights; no weights: nothing was learnt."""
+    """Log-ratios of expressions and contexts, and the logistic weights; no weights: nothing was learnt."""
 
-    counted: DataFrame | None
+    ratios: DataFrame | None
     weights: np.ndarray | None = None
     base: float = 0.0
 
@@ -180,10 +243,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: Column, id_col: str =
     share = marks.agg(F.avg("toxic")).first()[0] or 0.0
     if not total[0] or not total[1]:
         return ToxicityModel(None, None, share)
-    model = ToxicityModel(counted, None, share)
+    model = ToxicityModel(stored(kneser_ney(counted), "ratios"), None, share)
 
     # The curve is fitted on a histogram of evidence and length: all held rows, bounded size.
-    weighed = weigh_documents(texts.where(labelled).join(marks.where("held"), "id"), model, "id, toxic")
+    weighed = weigh_documents(texts.where(labelled).join(marks.where("held"), "id"), model, "toxic")
     bins = weighed.groupBy(
         "toxic", F.round(F.col("evidence") * 500).alias("e"), F.round(F.log("length") * 8).alias("n")
     ).count().toPandas()
@@ -199,40 +262,70 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: Column, id_col: str =
     return model
 
 
-def weigh_documents(docs: DataFrame, model: ToxicityModel, keep: str, text_col: str = "text") -> DataFrame:
+def weigh_documents(docs: DataFrame, model: ToxicityModel, *keep: str, text_col: str = "text", in_memory: int = IN_MEMORY) -> DataFrame:
     """The columns in ``keep`` with the ``evidence``, ``length`` and ``score`` of every whole text.
 
     ``evidence`` is the mean log-likelihood ratio, toxic over ordinary, and ``length`` the
-    number of expressions. Equal texts are weighed together.
+    number of expressions. A null text, and one without letters or digits, has neither and
+    scores the share of toxic labels. Every row counts by itself, whatever ids repeat.
     """
-    names = [c.strip() for c in keep.split(",")]
-    text = F.col(text_col).cast("string")
-    rows = docs.select(*names, F.xxhash64(text).alias("_key"))
-    if model.counted is None:
-        none = F.lit(0.0)
-        return rows.select(*names, none.alias("evidence"), none.alias("length"), model.score(none, none).alias("score"))
-    texts = docs.select(F.xxhash64(text).alias("key"), text.alias("text"))
-    ratios = stored(kneser_ney(model.counted, _count(texts.select("text", F.lit(0).alias("toxic")))), "ratios")
+    row = F.struct(*(F.col(c) for c in keep)).alias("row")
+    rows = docs.select(row, F.col(text_col).cast("string").alias("text"))
+    if model.ratios is None:
+        weighed = rows.select("row", F.lit(0.0).alias("evidence"), F.lit(0.0).alias("length"))
+    elif model.ratios.count() <= in_memory:
+        weighed = _weigh_in_place(rows, model.ratios)
+    else:
+        weighed = _weigh_in_blocks(rows, model.ratios)
+    return weighed.select("row.*", "evidence", "length", model.score(F.col("evidence"), F.col("length")).alias("score"))
+
+
+def _weighed_schema(rows: DataFrame) -> StructType:
+    return StructType([rows.schema["row"]]).add("evidence", "double").add("length", "double")
+
+
+def _weigh_in_place(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Score texts in the tasks that read them, with the whole model at hand."""
+    held = model.toArrow()
+    columns = {c: held.column(c).to_numpy() for c in held.column_names}
+    tables = {}
+    for order in range(1, ORDER + 1):
+        for seen in (True, False):
+            at = np.flatnonzero((columns["length"] == order) & (columns["seen"] == seen))
+            names = columns["expression"][at].view(np.uint64)
+            tables[order, seen] = names[np.argsort(names)], columns["ratio"][at][np.argsort(names)]
+    known = rows.sparkSession.sparkContext.broadcast(tables)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                evidence, length = _weighed(part.column("text"), partial(ratios_from, known.value))
+                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(evidence), pa.array(length)], names=["row", "evidence", "length"])
+
+    return rows.mapInArrow(weigh, _weighed_schema(rows))
+
+
+def _weigh_in_blocks(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Deal texts into blocks, and send every block the ratios of its distinct expressions."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(size // BLOCK_BYTES + 1)))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 found, owner = expressions(part.column("text"))
-                sizes = np.bincount(owner, minlength=part.num_rows)
-                keys = part.column("key").to_numpy()
-                for at in range(0, len(found), COUNT_ROWS):
-                    who = owner[at : at + COUNT_ROWS]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[who]), pa.array(found[at : at + COUNT_ROWS].view(np.int64)), pa.array(sizes[who])],
-                        names=["_key", "expression", "length"],
-                    )
-
-    # Every expression has a ratio; the outer join keeps Spark from broadcasting the occurrences.
-    weighed = (
-        texts.mapInArrow(count, "_key long, expression long, length long").join(ratios, "expression", "left")
-        .groupBy("_key").agg(F.avg("ratio").alias("evidence"), F.max("length").cast("double").alias("length"))
-    )
-    evidence, length = (F.coalesce(c, F.lit(0.0)) for c in ("evidence", "length"))
-    return rows.join(weighed, "_key", "left").select(
-        *names, evidence.alias("evidence"), length.alias("length"), model.score(evidence, length).alias("score")
-    )
+                pairs = pa.table({"block": part.column("block").to_numpy()[owner], "expression": found.view(np.int64)})
+                yield from pairs.group_by(["block", "expression"]).aggregate([]).to_batches()
+
+    asked = stored(rows.select("block", "text").mapInArrow(ask, "block long, expression long").distinct(), "asked")
+    answers = asked.join(joined_ratios(model, asked.select("expression").distinct()), "expression")
+
+    def weigh(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        order = np.argsort(answers.column("expression").to_numpy())
+        names = answers.column("expression").to_numpy()[order].view(np.uint64)
+        ratios = answers.column("ratio").to_numpy()[order]
+        done = [_weighed(part.column("text"), lambda wanted: found_in((names, ratios), wanted)[1]) for part in slices(texts)]
+        return pa.table({"row": texts.column("row"), "evidence": np.concatenate([e for e, _ in done]), "length": np.concatenate([n for _, n in done])})
+
+    # Expressions fit into 40 bits, so their order as signed numbers is the same.
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(weigh, _weighed_schema(rows))
