@@ -1,7 +1,8 @@
 """Removal of boilerplate lines by a log-template tree.
 
 Lines are sorted into a tree of fixed depth: first by their number of tokens, then by
-their leading tokens, with every number read as 0. Within a leaf, a token
+their leading tokens, with every number read as 0. A line whose first token keeps it alone
+goes to the branch's wildcard child, where the first token may vary. Within a leaf, a token
 that few documents share at its place is a variable field, and what stays constant is the
 line's template. Templates that recur across documents are boilerplate. Built-in
 functions only.
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import stored
+from ledgerlens.llm.tables import mark_possible, stored
 
 DEPTH = 3
 RUN = 3
@@ -35,15 +36,16 @@ def copy_weights(texts: DataFrame) -> DataFrame:
     run = F.transform("words", lambda x, i: F.xxhash64(x, *(F.get("words", i + k) for k in range(1, RUN))))
     # XOR with another constant gives another order of the same hashes.
     orders = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(HASHES)]
-    least = words.select("key", F.explode(run).alias("run")).groupBy("key").agg(
-        *(F.min(F.col("run").bitwiseXOR(F.lit(c))).alias(f"h{i}") for i, c in enumerate(orders))
-    )
+    least = words.select("key", F.explode(run).alias("run")).groupBy("key").agg(*(F.min(F.col("run").bitwiseXOR(F.lit(c))).alias(f"h{i}") for i, c in enumerate(orders)))
     # Any two bands have at most one hash in common.
     step = HASHES // PER_BAND
     bands = [[j * step + (g + a * j) % step for j in range(PER_BAND)] for a in range(PER_BAND) for g in range(step)]
-    banded = least.select("key", F.explode(F.array(*(F.xxhash64(F.lit(b), *(f"h{i}" for i in band)) for b, band in enumerate(bands)))).alias("band"))
-    crowds = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    sizes = banded.join(crowds, "band").groupBy("key").agg(F.max("n").alias("n"))
+    banded = stored(
+        least.select("key", F.explode(F.array(*(F.xxhash64(F.lit(b), *(f"h{i}" for i in band)) for b, band in enumerate(bands)))).alias("band")), "bands"
+    )
+    crowds = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "crowds")
+    crowded = mark_possible(banded, "band", crowds.select("band"), "crowded").where("crowded").select("key", "band")
+    sizes = crowded.join(crowds, "band").groupBy("key").agg(F.max("n").alias("n"))
     return texts.select("key").distinct().join(sizes, "key", "left").select("key", (1 / F.coalesce("n", F.lit(1))).alias("weight"))
 
 
@@ -61,21 +63,42 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("key", F.xxhash64("id", "text"))
     # Numbers are variable from the start.
     line = F.regexp_replace(F.trim(F.col("x"), F.lit(" \t\r")), "[0-9]+", "0")
-    leaf = F.xxhash64(F.length("x") - F.length(F.replace("x", F.lit(" "))), F.substring_index("x", " ", DEPTH))
+    tokens = F.length("x") - F.length(F.replace("x", F.lit(" ")))
+    lead = F.substring_index("x", " ", DEPTH)
     lines = stored(
         rows.where("text <> ''").select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "x"))
-        .withColumn("x", line).where("x <> ''").withColumns({"leaf": leaf, "line": F.xxhash64("x")}),
+        .withColumn("x", line).where("x <> ''").withColumns({
+            "line": F.xxhash64("x"), "leaf": F.xxhash64(tokens, lead), "wild": F.xxhash64(tokens, F.lit("*"), F.expr(f"substring(substring_index(x, ' ', {DEPTH}), locate(' ', x))")),
+        }),
         "parsed",
     )
-    weights = copy_weights(rows.where("text <> ''").select("key", "text"))
+    # Most lines are alone in their leaves: no others are looked at further.
+    met = (
+        lines.select("key", F.explode(F.array("leaf", "wild")).alias("leaf")).groupBy("leaf")
+        .agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("leaf")
+    )
+    met = stored(met, "shared_leaves")
+    lines = mark_possible(mark_possible(lines, "leaf", met, "in_leaf"), "wild", met, "in_wild").where("in_leaf OR in_wild")
+    seen = stored(lines.select("key", "line_no", "line", "leaf", "wild", "x"), "shared_lines")
+    texts = mark_possible(rows.where("text <> ''").select("key", "text"), "key", seen.select("key"), "wanted").where("wanted").select("key", "text")
+    weights = stored(copy_weights(texts), "weights")
     enough = F.col("n") >= least - 1e-6  # thirds and the like do not add up exactly
-    known = stored(lines.select("key", "leaf", "line").distinct().join(weights, "key"), "known")
-    busy = known.select("leaf", "key", "weight").distinct().groupBy("leaf").agg(F.sum("weight").alias("n")).where(enough)
-    seen = stored(known.join(busy.select("leaf"), "leaf", "left_semi"), "seen")
-    kinds = seen.groupBy("leaf", "line").agg(F.sum("weight").alias("documents"))
-    texts = lines.select("leaf", "line", "x").join(kinds, ["leaf", "line"]).groupBy("leaf", "line").agg(F.first("x").alias("x"), F.first("documents").alias("documents"))
+
+    known = stored(seen.select("key", "line", "leaf", "wild").distinct().join(weights, "key"), "known")
+
+    def busy(leaf: str, of: DataFrame) -> DataFrame:
+        return of.select(leaf, "key", "weight").distinct().groupBy(leaf).agg(F.sum("weight").alias("n")).where(enough).select(leaf)
+
+    full = stored(busy("leaf", known), "busy")
+    alone = known.join(full, "leaf", "left_anti")
+    wild = alone.join(busy("wild", alone), "wild", "left_semi").withColumn("leaf", F.col("wild"))
+    columns = ["key", "line", "leaf", "weight"]
+    placed = stored(known.join(full, "leaf", "left_semi").select(columns).unionByName(wild.select(columns)), "placed")
+
+    kinds = placed.groupBy("leaf", "line").agg(F.sum("weight").alias("documents"))
+    texts = seen.groupBy("line").agg(F.first("x").alias("x"))
     tokens = stored(
-        texts.select("leaf", "line", "documents", F.posexplode(F.split("x", " ")).alias("place", "token")).withColumn("token", F.xxhash64("token")), "tokens"
+        kinds.join(texts, "line").select("leaf", "line", "documents", F.posexplode(F.split("x", " ")).alias("place", "token")).withColumn("token", F.xxhash64("token")), "tokens"
     )
     fixed = tokens.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("n")).where(enough).select("leaf", "place", "token", F.lit(1).alias("fixed"))
     templates = (
@@ -85,16 +108,17 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     templates = stored(templates, "templates")
     recurring = (
-        seen.join(templates, ["leaf", "line"]).select("leaf", "template", "key", "weight").distinct()
+        placed.join(templates, ["leaf", "line"]).select("leaf", "template", "key", "weight").distinct()
         .groupBy("leaf", "template").agg(F.sum("weight").alias("n")).where(enough)
     )
-    dropped = templates.join(recurring, ["leaf", "template"], "left_semi").select("leaf", "line")
-    cuts = (
-        lines.select("key", "line_no", "leaf", "line").join(dropped, ["leaf", "line"], "left_semi")
-        .groupBy("key").agg(F.collect_set("line_no").alias("cut"))
-    )
+    dropped = templates.join(recurring, ["leaf", "template"], "left_semi").select("line")
+    cuts = stored(seen.select("key", "line_no", "line").join(dropped, "line", "left_semi").groupBy("key").agg(F.collect_set("line_no").alias("cut")), "cuts")
+
+    # Only documents that may lose lines are shuffled to meet their cuts.
+    marked = mark_possible(rows, "key", cuts.select("key"), "touched")
+    met = marked.where("touched").join(cuts, "key", "left").select("id", "text", "cut")
     every = F.split("text", "\n")
-    return rows.join(cuts, "key", "left").select(
+    return marked.where("NOT touched").select("id", "text", F.lit(None).cast("array<int>").alias("cut")).unionByName(met).select(
         F.col("id").alias(id_col),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(every)).cast("long").alias("n_lines"),
         F.coalesce(F.size("cut"), F.lit(0)).cast("long").alias("n_dropped"),

@@ -54,6 +54,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def mark_possible(rows: DataFrame, key: str, keys: DataFrame, name: str, words: int = 1 << 18) -> DataFrame:
+    """``rows`` with a boolean column ``name``: false only if the hash in ``key`` is surely not among ``keys``.
+
+    ``keys`` has one column of evenly spread 64-bit hashes. They become a bitmap of ``words``
+    rows with 64 bits each, whatever their number, which every task may hold. Only built-in
+    functions. Like ``KeyFilter`` it spares work ahead of an exact join and changes no result.
+    """
+    def place(hashed: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(F.lit(63)).cast("int")
+
+    word, bit = place(F.col(keys.columns[0]))
+    bitmap = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_flags"))
+    word, bit = place(F.col(key))
+    flag = F.coalesce(F.getbit("_flags", bit) == 1, F.lit(False))
+    return rows.join(F.broadcast(bitmap), word == F.col("_word"), "left").withColumn(name, flag).drop("_word", "_flags")
+
+
 class KeyFilter:
     """A bitmap of hashed keys: says "no" only for keys that are surely absent.
 
