@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import KeyFilter, stored
+from ledgerlens.llm.tables import KeyFilter, mark_possible, stored
 from ledgerlens.llm.words import Words, mix, ngram_starts, slices, span_hashes, words_of
 
 ROUNDS = 4
@@ -128,7 +128,7 @@ def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
                     names=["key", "start", "window"],
                 )
 
-    found = docs.select("key", "text").mapInArrow(candidates, "key long, start int, window long")
+    found = stored(docs.select("key", "text").mapInArrow(candidates, "key long, start int, window long"), "windows")
     repeated = found.groupBy("window").agg(F.count("*").alias("times")).where("times > 1").select("window")
     return found.join(repeated, "window", "left_semi").groupBy("key").agg(F.sort_array(F.collect_set("start")).alias("starts"))
 
@@ -146,29 +146,31 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     rows = _key(docs, id_col, text_col)
     cuts = stored(repeated_windows(rows, window), "cuts")
-    touched = KeyFilter(cuts.select(F.xxhash64("key"))).column(F.xxhash64("key"))
+    # In the JVM, so that a task needs one Python worker only.
+    rows = mark_possible(rows, "key", cuts.select("key"), "touched")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total, removed, texts = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
-                words = text.as_buffer().to_pybytes().split()  # splits at the same six characters
-                cover = np.zeros(len(words) + 1, dtype=np.int64)
-                if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    cover[at] += 1
-                    cover[at + window] -= 1
-                kept = np.cumsum(cover[:-1]) == 0
-                total.append(len(words))
-                removed.append(len(words) - int(kept.sum()))
-                texts.append(b" ".join(compress(words, kept.tolist())).decode())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
-                names=[id_col, "n_words", "n_removed", "text"],
-            )
+            for part in slices(batch):
+                total, removed, texts = [], [], []
+                for text, starts in zip(part.column("text"), part.column("starts"), strict=True):
+                    words = text.as_buffer().to_pybytes().split()  # splits at the same six characters
+                    cover = np.zeros(len(words) + 1, dtype=np.int64)
+                    if starts.is_valid:
+                        at = starts.values.to_numpy()
+                        cover[at] += 1
+                        cover[at + window] -= 1
+                    kept = np.cumsum(cover[:-1]) == 0
+                    total.append(len(words))
+                    removed.append(len(words) - int(kept.sum()))
+                    texts.append(b" ".join(compress(words, kept.tolist())).decode())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
+                    names=[id_col, "n_words", "n_removed", "text"],
+                )
 
     # Only documents that may lose words are shuffled to meet their cuts.
     schema = f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, n_words long, n_removed long, text string"
-    whole = rows.where(~touched).select("id", "text", F.lit(None).cast("array<int>").alias("starts"))
-    met = rows.where(touched).join(cuts, "key", "left").select("id", "text", "starts")
+    whole = rows.where("NOT touched").select("id", "text", F.lit(None).cast("array<int>").alias("starts"))
+    met = rows.where("touched").join(cuts, "key", "left").select("id", "text", "starts")
     return whole.unionByName(met).mapInArrow(clean, schema)
