@@ -68,17 +68,17 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, segments: i
     asked = stored(asked, "queries")
     open_queries = asked.select("query").distinct()
     width = CODE_BITS // segments
-    flips = np.array([int(x).bit_count() for x in range(1 << width)])
     best = None
     done = []
     for radius in range(width + 1):
-        masks = F.array(*[F.lit(int(m)) for m in np.flatnonzero(flips == radius)])
+        masks = F.expr(f"filter(sequence(0L, {(1 << width) - 1}L), m -> bit_count(m) = {radius})")
         probes = (
             open_queries.select("query", _segments("query", segments))
             .select("query", F.col("segment.place").alias("place"), F.explode(masks).alias("mask"), F.col("segment.value").alias("own"))
             .select("query", "place", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
         )
-        found = probes.join(index, ["place", "value"]).select("query", "code", "least", "copies").withColumn(
+        # Spark takes the probes for as few as the queries and would broadcast them.
+        found = probes.hint("merge").join(index, ["place", "value"]).select("query", "code", "least", "copies").withColumn(
             "distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
         )
         found = found if best is None else found.unionByName(best)

@@ -22,6 +22,7 @@ DEPTH = 3
 RUN = 3
 HASHES = 32
 PER_BAND = 4
+PIECES = 8
 
 
 def copy_weights(texts: DataFrame) -> DataFrame:
@@ -49,12 +50,26 @@ def copy_weights(texts: DataFrame) -> DataFrame:
     return texts.select("key").distinct().join(sizes, "key", "left").select("key", (1 / F.coalesce("n", F.lit(1))).alias("weight"))
 
 
+def lines_with_shared_pieces(lines: DataFrame) -> DataFrame:
+    """``line`` of those among ``lines`` (``key``, ``line``, ``x``) that have a piece in common with another document.
+
+    A piece is an eighth of a line's tokens, at the same place in lines of as many tokens.
+    """
+    size = F.size("tokens")
+    edges = [F.floor(size * i / PIECES).cast("int") for i in range(PIECES + 1)]
+    piece = [F.when(b > a, F.xxhash64(F.lit(i), size, F.slice("tokens", a + 1, b - a))) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
+    pieces = lines.select("key", "line", F.split("x", " ").alias("tokens")).select("key", "line", F.explode(F.array(*piece)).alias("piece")).where("piece IS NOT NULL")
+    pieces = stored(pieces, "pieces")
+    shared = pieces.groupBy("piece").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("piece")
+    return mark_possible(pieces, "piece", stored(shared, "shared_pieces"), "shared").where("shared").select("line").distinct()
+
+
 def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 3, constant: float = 0.6) -> DataFrame:
     """One row per row of ``docs``: id, ``n_lines``, ``n_dropped`` and the ``text`` that is left.
 
     A line goes from every document when its template recurs in at least ``least`` documents
     that are not copies of each other, and at least the share ``constant`` of its tokens is
-    fixed. Copies, edited ones too, count as one document (see ``copy_weights``): removing
+    fixed, among them an eighth of the line in one piece. Copies, edited ones too, count as one document (see ``copy_weights``): removing
     them is the task of a near-duplicate join, and one of them must keep its text.
 
     Blank lines stay. A null text stays null and has no lines. Rows that repeat an id are
@@ -80,6 +95,9 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     met = stored(met, "shared_leaves")
     lines = mark_possible(mark_possible(lines, "leaf", met, "in_leaf"), "wild", met, "in_wild").where("in_leaf OR in_wild")
     seen = stored(lines.select("key", "line_no", "line", "leaf", "wild", "x"), "shared_lines")
+    # Prose that merely begins alike has nothing else in common.
+    alike = stored(lines_with_shared_pieces(seen), "alike")
+    seen = stored(mark_possible(seen, "line", alike, "alike").where("alike").drop("alike"), "alike_lines")
     texts = mark_possible(rows.where("text <> ''").select("key", "text"), "key", seen.select("key"), "wanted").where("wanted").select("key", "text")
     weights = stored(copy_weights(texts), "weights")
     enough = F.col("n") >= least - 1e-6  # thirds and the like do not add up exactly
