@@ -523,9 +523,9 @@ def write_transactions(spark: SparkSession, tables_dir: str, run_id: str = "ledg
                        store_root: str | None = None) -> DataFrame:
     """Store the current ledger as one run's transactions (tags as categories, confidence 0); return them.
 
-    The number of stored rows is measured during the write and logged.
+    The number of stored rows is measured during the write and reported.
     """
-    import logging
+    import sys
 
     from pyspark.sql import Observation
 
@@ -533,11 +533,10 @@ def write_transactions(spark: SparkSession, tables_dir: str, run_id: str = "ledg
 
     _, ledger = _ledger_run(spark, tables_dir, run_id, created_at)
     store = _store(spark, store_root)
-    store.initialize()
     stored = Observation("stored_transactions")
-    store.write("transactions", runs.transactions_table(ledger).observe(stored, F.count(F.lit(1)).alias("rows")))
-    logging.getLogger(__name__).info("stored %s transactions for run %s", stored.get["rows"], run_id)
-    return store.read("transactions").where(F.col("run_id") == run_id).drop("created_at")
+    store.write("transactions", runs.transactions_table(ledger).observe(stored, F.count(F.lit(1)).alias("rows")), [run_id])
+    print(f"stored {stored.get['rows']} transactions for run {run_id}", file=sys.stderr)
+    return store.read("transactions", run_id).drop("created_at")
 
 
 def write_category_summary(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run", created_at=None,
@@ -547,9 +546,8 @@ def write_category_summary(spark: SparkSession, tables_dir: str, run_id: str = "
 
     _, ledger = _ledger_run(spark, tables_dir, run_id, created_at)
     store = _store(spark, store_root)
-    store.initialize()
-    store.write("category_summary", runs.category_summary_table(ledger))
-    return store.read("category_summary").where(F.col("run_id") == run_id).drop("created_at")
+    store.write("category_summary", runs.category_summary_table(ledger), [run_id])
+    return store.read("category_summary", run_id).drop("created_at")
 
 
 def _run_tables(spark: SparkSession, tables_dir: str, run_id: str, created_at, with_ledger: bool = False):
@@ -564,9 +562,8 @@ def upsert_risk(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run"
                 store_root: str | None = None) -> DataFrame:
     """Store or replace one run's risk rows with insights as JSON; return them."""
     store = _store(spark, store_root)
-    store.initialize()
-    store.write("risk_assessments", _run_tables(spark, tables_dir, run_id, created_at)["risk_assessments"])
-    return store.read("risk_assessments").where(F.col("run_id") == run_id).select(
+    store.write("risk_assessments", _run_tables(spark, tables_dir, run_id, created_at)["risk_assessments"], [run_id])
+    return store.read("risk_assessments", run_id).select(
         "run_id", "account_id", "total_income", "total_expense", "net_savings", "expense_ratio", "savings_rate",
         "debt_ratio", "investment_rate", "risk_score", "risk_level", "insights_json", "risk_factors_json",
         "positive_factors_json",
@@ -577,9 +574,8 @@ def upsert_forecast(spark: SparkSession, tables_dir: str, run_id: str = "ledger_
                     store_root: str | None = None) -> DataFrame:
     """Store or replace one run's forecast rows with matrix and trajectory as JSON; return them."""
     store = _store(spark, store_root)
-    store.initialize()
-    store.write("markov_results", _run_tables(spark, tables_dir, run_id, created_at)["markov_results"])
-    return store.read("markov_results").where(F.col("run_id") == run_id).drop("created_at")
+    store.write("markov_results", _run_tables(spark, tables_dir, run_id, created_at)["markov_results"], [run_id])
+    return store.read("markov_results", run_id).drop("created_at")
 
 
 def store_analysis_run(spark: SparkSession, tables_dir: str, run_id: str = "ledger_run", created_at=None,
@@ -590,9 +586,9 @@ def store_analysis_run(spark: SparkSession, tables_dir: str, run_id: str = "ledg
 
     store = _store(spark, store_root)
     tables, ledger = _run_tables(spark, tables_dir, run_id, created_at, with_ledger=True)
-    runs.store_run(store, tables, shared=ledger)
+    runs.store_run(store, tables, shared=ledger, run_ids=[run_id])
     parts = [
-        store.read(t).where(F.col("run_id") == run_id).agg(F.count(F.lit(1)).alias("row_count")).select(
+        store.read(t, run_id).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"
         )
         for t in TABLES
@@ -631,12 +627,12 @@ def _statement_ledger(files: DataFrame, ledger: DataFrame, classified: DataFrame
     from ledgerlens.plans import runs
 
     source = classified if classified is not None else ledger
-    joined = source.join(files.select("file_id", "file_name", "received_at"), "file_id")
+    named = runs.with_statement_run_ids(files.join(ledger.select("file_id").distinct(), "file_id", "left_semi"))
+    joined = source.join(named.select("file_id", "file_name", "received_at", "run_id"), "file_id")
     return joined.select(
         "*",
         (F.col("file_id") * F.lit(1 << 31) + F.col("line_no")).alias("entry_id"),
         F.col("txn_ts").alias("posted_at"),
-        runs.statement_run_id(F.col("file_name"), F.col("received_at")).alias("run_id"),
         F.col("received_at").cast("timestamp_ntz").alias("created_at"),
     )
 

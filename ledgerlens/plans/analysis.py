@@ -43,7 +43,7 @@ class Analysis:
     def counts(self) -> DataFrame:
         """Row count of each run table for this run."""
         parts = [
-            self.store.read(t).where(F.col("run_id") == self.run_id).agg(F.count(F.lit(1)).alias("row_count")).select(
+            self.store.read(t, self.run_id).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(t).alias("table_name"), "row_count"
             )
             for t in TABLES
@@ -54,7 +54,7 @@ class Analysis:
         return out
 
     def table(self, name: str) -> DataFrame:
-        return self.store.read(name).where(F.col("run_id") == self.run_id)
+        return self.store.read(name, self.run_id)
 
 
 def analyze_ledger(
@@ -78,7 +78,7 @@ def analyze_ledger(
     fitted = fit_model(phrases, model)
     classified = cl.income_override(cl.classify_texts(ledger, "description", fitted))
     tagged = runs.with_run(classified, run, created)
-    runs.store_run(store, runs.build_run_tables(tagged, advice, filename=filename), shared=tagged)
+    runs.store_run(store, runs.build_run_tables(tagged, advice, filename=filename), shared=tagged, run_ids=[run])
     return Analysis(run, created, store)
 
 

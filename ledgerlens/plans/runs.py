@@ -147,8 +147,10 @@ def build_run_tables(ledger: DataFrame, advice: DataFrame, filename: str = "ledg
     }
 
 
-def store_run(store: RunStore, tables: dict[str, DataFrame], shared: DataFrame | None = None) -> None:
-    """Write a run's tables, ``analysis_runs`` last (the commit mark).
+def store_run(store: RunStore, tables: dict[str, DataFrame], shared: DataFrame | None = None, run_ids: list[str] | None = None) -> None:
+    """Write a run's tables, ``analysis_runs`` last, and commit them together.
+
+    Name the ``run_ids`` where a run may be without rows, so that it replaces its last version too.
 
     ``shared`` (the run's ledger, which every table reads) is kept in memory,
     spilling to disk, while the five tables are written, so it is computed once.
@@ -156,7 +158,7 @@ def store_run(store: RunStore, tables: dict[str, DataFrame], shared: DataFrame |
     if shared is not None:
         shared.persist()
     try:
-        store.write_run(tables)
+        store.write_run(tables, run_ids)
     finally:
         if shared is not None:
             shared.unpersist()
@@ -167,3 +169,15 @@ def statement_run_id(file_name: Column, created_at: Column) -> Column:
     stem = F.regexp_replace(file_name, r"\.[^.]*$", "")
     head = F.substring(stem, 1, 20)
     return F.concat(F.when(head == "", F.lit("run")).otherwise(head), F.lit("_"), F.date_format(created_at, "yyyyMMdd_HHmmss"))
+
+
+def with_statement_run_ids(files: DataFrame) -> DataFrame:
+    """``files`` with a ``run_id`` each.
+
+    Of files that would share one, the lowest ``file_id`` keeps it, and the others' ends with
+    their own ``file_id``.
+    """
+    named = files.withColumn("run_id", statement_run_id(F.col("file_name"), F.col("received_at")))
+    first = named.groupBy("run_id").agg(F.min("file_id").alias("first_file"))
+    own = F.when(F.col("file_id") == F.col("first_file"), F.col("run_id")).otherwise(F.concat_ws("_", "run_id", "file_id"))
+    return named.join(first, "run_id").withColumn("run_id", own).drop("first_file")

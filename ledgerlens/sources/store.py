@@ -1,22 +1,31 @@
-"""The run store: five Parquet tables, each partitioned by ``run_id``.
-
-A run replaces itself: every table is written with dynamic partition
-overwrite, so writing run ``r`` again replaces exactly ``run_id=r`` and leaves
-other runs alone. ``analysis_runs`` is written last and acts as the run's
-commit mark: a run without its ``analysis_runs`` row is incomplete. Parquet
-has no transactions, so replacing a run is not atomic across tables; a
-reader that needs complete runs should semi-join on ``analysis_runs``.
+"""The run store: five Parquet tables of versioned runs.
+
+Every write puts its rows into new files under a version of its own and touches no others.
+A run's rows count only once the ``commits`` table names their version, which happens in
+one row per run and table, after all files are complete. So readers see the whole of a run's
+latest version or the one before, never parts of either, and a rerun without rows leaves
+none. Rows lie in ``BUCKETS`` folders by run, however many runs there are.
+
+Files of replaced versions stay: the library deletes nothing that it did not make in the
+same call.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import time
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.numbering import day_number, numbered
+from ledgerlens.sources.versioned import read_parts
+
+BUCKETS = 64
+COMMITS = "run_id string, table_name string, version string, committed_ns bigint"
 
 SCHEMAS = {
     "transactions": (
@@ -44,7 +53,7 @@ SCHEMAS = {
         "status string, created_at timestamp_ntz"
     ),
 }
-# Write order: analysis_runs last, as the commit mark.
+# Write order: analysis_runs last.
 TABLES = ("transactions", "category_summary", "risk_assessments", "markov_results", "analysis_runs")
 
 
@@ -53,8 +62,12 @@ def _columns(table: str) -> list[str]:
     return [f.strip().split(" ")[0] for f in fields]
 
 
+def bucket_of(run_id: Column) -> Column:
+    return F.pmod(F.xxhash64(run_id), F.lit(BUCKETS)).cast("int")
+
+
 class RunStore:
-    """Five run tables under one root folder."""
+    """Five run tables and their commits under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -63,65 +76,62 @@ class RunStore:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def initialize(self, skip=()) -> None:
-        """Create any absent table as an empty table with its declared schema (idempotent)."""
+    def initialize(self) -> None:
+        """Create all tables as empty ones where they are absent (idempotent)."""
         for table in TABLES:
-            if table not in skip and not self._exists(table):
-                empty = self.spark.createDataFrame([], SCHEMAS[table])
-                empty.write.mode("append").partitionBy("run_id").parquet(self.path(table))
-
-    def _exists(self, table: str) -> bool:
-        try:
-            self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)).limit(0).collect()
-            return True
-        except Exception:
-            return False
-
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Replace the runs present in ``rows`` within ``table``; other runs are untouched."""
-        self._replace(table, rows.select(*[F.col(c) for c in _columns(table)]))
-
-    def _replace(self, table: str, rows: DataFrame) -> None:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(self.path(table))
-        )
-
-    def write_run(self, tables: dict[str, DataFrame], parallel: bool = True) -> None:
-        """Write a run's tables, ``analysis_runs`` last; absent other tables are created empty.
-
-        The four data tables are independent, so they are written as concurrent
-        Spark jobs; ``analysis_runs``, the commit mark, is written only after all
-        of them have succeeded.
+            self._append(table, self.spark.createDataFrame([], SCHEMAS[table]), "")
+        self.spark.createDataFrame([], COMMITS).write.mode("append").parquet(self.path("commits"))
+
+    def _append(self, table: str, rows: DataFrame, version: str) -> None:
+        rows = rows.select(*_columns(table), F.lit(version).alias("version"), bucket_of(F.col("run_id")).alias("bucket"))
+        rows.write.mode("append").partitionBy("bucket").parquet(self.path(table))
+
+    def write(self, table: str, rows: DataFrame, runs: Iterable[str] | None = None) -> None:
+        """Replace runs within ``table``: those in ``runs``, or else those present in ``rows``. Others are untouched.
+
+        Name the runs where ``rows`` may be empty: what they held before is then gone.
         """
+        self._write({table: rows}, runs)
+
+    def write_run(self, tables: dict[str, DataFrame], runs: Iterable[str] | None = None) -> None:
+        """Replace whole runs: those in ``runs``, or else those in ``analysis_runs``. All tables change at once.
+
+        Tables that are not given keep no rows for these runs.
+        """
+        self._write({t: tables.get(t) for t in TABLES}, runs)
+
+    def _write(self, tables: dict[str, DataFrame | None], runs: Iterable[str] | None) -> None:
         from concurrent.futures import ThreadPoolExecutor
 
-        self.initialize(skip=tuple(tables))
-        if "analysis_runs" in tables:
-            # A run may have no rows for a table that held some before: an empty marker row
-            # (no created_at) replaces them, and readers leave it out.
-            runs = tables["analysis_runs"].select("run_id").distinct()
-            tables = {
-                t: rows if t == "analysis_runs" else rows.select(*_columns(t)).unionByName(runs, allowMissingColumns=True)
-                for t, rows in tables.items()
-            }
-        data = [t for t in TABLES if t in tables and t != "analysis_runs"]
-        if parallel and len(data) > 1:
-            with ThreadPoolExecutor(max_workers=len(data)) as pool:
-                for done in [pool.submit(self.write, t, tables[t]) for t in data]:
-                    done.result()
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        given = {t: rows for t, rows in tables.items() if rows is not None}
+        last = list(given)[-1]
+        # The tables are independent, so they are written as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(given)) as pool:
+            for done in [pool.submit(self._append, t, rows, version) for t, rows in given.items() if t != last]:
+                done.result()
+        self._append(last, given[last], version)
+        if runs is None:
+            # The smallest table, read back from its files, tells which runs there are.
+            replaced = self._files(last).where(F.col("version") == version).select("run_id").distinct()
         else:
-            for t in data:
-                self.write(t, tables[t])
-        if "analysis_runs" in tables:
-            self.write("analysis_runs", tables["analysis_runs"])
-
-    def read(self, table: str) -> DataFrame:
-        """The table with its declared schema, columns in declared order."""
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)).select(*_columns(table))
-        return rows.where("created_at IS NOT NULL")
+            replaced = self.spark.createDataFrame([(r,) for r in runs], "run_id string")
+        names = F.explode(F.array(*map(F.lit, tables))).alias("table_name")
+        commit = replaced.select("run_id", names, F.lit(version).alias("version"), F.lit(time.time_ns()).alias("committed_ns"))
+        commit.coalesce(1).write.mode("append").parquet(self.path("commits"))
+
+    def _files(self, table: str) -> DataFrame:
+        return read_parts(self.spark, self.path(table), f"{SCHEMAS[table]}, version string, bucket int")
+
+    def read(self, table: str, run_id: str | None = None) -> DataFrame:
+        """The committed rows of ``table``, of all runs or one; a single run is read from its own bucket."""
+        rows = self._files(table)
+        commits = read_parts(self.spark, self.path("commits"), COMMITS).where(F.col("table_name") == table)
+        if run_id is not None:
+            rows = rows.where((F.col("bucket") == bucket_of(F.lit(run_id))) & (F.col("run_id") == run_id))
+            commits = commits.where(F.col("run_id") == run_id)
+        valid = commits.groupBy("run_id").agg(F.max_by("version", F.struct("committed_ns", "version")).alias("version"))
+        return rows.join(valid, ["run_id", "version"], "left_semi").select(*_columns(table))
 
     def counts(self) -> DataFrame:
         """Row count of each table over all runs."""
@@ -135,10 +145,10 @@ class RunStore:
 def run_transactions(store: RunStore, run_id: str) -> DataFrame:
     """One run's transactions numbered per account by date, then entry id.
 
-    The filter on the partition column prunes the scan to that run's folder. Rows are
+    Only the run's bucket is read. Rows are
     numbered day by day, so a large account is spread over many tasks.
     """
-    rows = store.read("transactions").where(F.col("run_id") == F.lit(run_id))
+    rows = store.read("transactions", run_id)
     rows = rows.select("entry_id", "account_id", "txn_date", "amount")
     listed = numbered(rows, ("account_id",), day_number(F.col("txn_date")), [F.col("entry_id")])
     return listed.select("entry_id", "account_id", "txn_date", "amount", F.col("position").cast("int").alias("position"))
@@ -164,3 +174,23 @@ def run_history(store: RunStore) -> DataFrame:
     newest_first = [F.col("_created").desc(), F.col("run_id")]
     ranked = numbered(distinct_runs, (), -day_number(F.col("_created")), newest_first, "rank").select("run_id", F.col("rank").cast("int"))
     return joined.join(ranked, "run_id").select("run_id", "account_id", "created_at", "row_count", "risk_score", "risk_level", "rank")
+
+
+def worsened_accounts(store: RunStore) -> DataFrame:
+    """Accounts whose risk score is higher in their latest scored run than in the one before.
+
+    ``new_factors`` lists the risk factors that the earlier run lacks, in their stored order.
+    Only two rows per account are kept while grouping, however many runs are stored.
+    """
+    risk = store.read("risk_assessments").select("run_id", "account_id", "created_at", "risk_score", "risk_level", "risk_factors_json")
+    newest = Window.partitionBy("account_id").orderBy(F.col("created_at").desc(), F.col("run_id").desc())
+    last_two = risk.withColumn("nth", F.row_number().over(newest)).where("nth <= 2")
+    row = F.struct("run_id", "risk_score", "risk_level", F.from_json("risk_factors_json", "array<string>").alias("factors"))
+    pairs = last_two.groupBy("account_id").agg(F.max(F.when(F.col("nth") == 1, row)).alias("now"), F.max(F.when(F.col("nth") == 2, row)).alias("before"))
+    return pairs.where("now.risk_score > before.risk_score").select(
+        "account_id", F.col("before.run_id").alias("previous_run"), F.col("now.run_id").alias("latest_run"),
+        F.col("before.risk_score").alias("previous_score"), F.col("now.risk_score").alias("risk_score"),
+        F.round(F.col("now.risk_score") - F.col("before.risk_score"), 1).alias("change"),
+        F.col("before.risk_level").alias("previous_level"), F.col("now.risk_level").alias("level"),
+        F.filter("now.factors", lambda x: ~F.coalesce(F.array_contains("before.factors", x), F.lit(False))).alias("new_factors"),
+    )

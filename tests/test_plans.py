@@ -41,4 +41,4 @@ def test_run_reads_prune_to_the_run(spark):
     jobs.store_analysis_run(spark, tables_dir("sf0.001"), run_id="r1", store_root=os.path.join(root, "s")).collect()
     store = st.RunStore(spark, os.path.join(root, "s"))
     plan = _plan(st.run_transactions(store, "r1"))
-    assert "PartitionFilters: [isnotnull(run_id" in plan and "(run_id" in plan and "= r1)" in plan
+    assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(run_id,r1)" in plan

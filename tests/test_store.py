@@ -61,3 +61,44 @@ def test_store_lifecycle(spark):
     assert [t.position for t in tx] == list(range(1, 14)) and tx[0].amount == Decimal("50000.00")
     summary = store.read("analysis_runs").where("run_id = 'r1'").first()
     assert summary.date_range == "01 Jan 2024 to 20 Mar 2024" and summary.row_count == 13
+
+
+def test_every_writer_replaces_whole_versions(spark):
+    store = st.RunStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = runs.category_summary_table(runs.with_run(_ledger(spark, "A", SMALL), "r1", dt.datetime(2024, 4, 1)))
+    store.write("category_summary", rows)
+    assert store.read("category_summary").count() == store.read("category_summary", "r1").count() == 8
+    store._append("category_summary", rows, "of a write that failed before its commit")
+    store.write("category_summary", rows.withColumn("run_id", F.lit("r2")).limit(3), ["r2"])
+    assert {r.run_id: r["count"] for r in store.read("category_summary").groupBy("run_id").count().collect()} == {"r1": 8, "r2": 3}
+    store.write("category_summary", rows.limit(0), ["r1"])
+    assert store.read("category_summary", "r1").count() == 0 and store.read("category_summary", "r2").count() == 3
+    assert store.read("transactions").count() == 0
+
+
+def test_statement_run_ids_name_one_file_each(spark):
+    at = dt.datetime(2024, 1, 2, 3, 4, 5)
+    files = spark.createDataFrame([(7, "march.csv", at), (5, "march.xlsx", at), (9, "march.csv", at), (6, ".csv", at)], "file_id long, file_name string, received_at timestamp_ntz")
+    assert {r.file_id: r.run_id for r in runs.with_statement_run_ids(files).collect()} == {
+        5: "march_20240102_030405", 7: "march_20240102_030405_7", 9: "march_20240102_030405_9", 6: "run_20240102_030405",
+    }
+
+
+def test_worsened_accounts_compare_the_last_two_scored_runs(spark):
+    store = st.RunStore(spark, tempfile.mkdtemp(prefix="store-"))
+    months = {"m1": 1, "m2": 2, "m4": 4}
+    # Made-up scores: A rises from its second run to its third, B falls, C has one run, D is unchanged.
+    scores = [("A", "m1", 90.0, "[]"), ("A", "m2", 30.2, '["debt"]'), ("A", "m4", 41.5, '["late", "debt", "cash"]'), ("B", "m1", 50.0, "[]"), ("B", "m2", 40.0, "[]"),
+              ("C", "m4", 99.0, "[]"), ("D", "m1", 20.0, "[]"), ("D", "m4", 20.0, '["x"]')]
+    rows = spark.createDataFrame(
+        [(run, account, score, f"level {score:.0f}", factors, dt.datetime(2024, months[run], 1)) for account, run, score, factors in scores],
+        "run_id string, account_id string, risk_score double, risk_level string, risk_factors_json string, created_at timestamp_ntz",
+    )
+    from pyspark.sql.types import StructType
+
+    missing = [f for f in StructType.fromDDL(st.SCHEMAS["risk_assessments"]) if f.name not in rows.columns]
+    rows = rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in missing))
+    expected = [("A", "m2", "m4", 30.2, 41.5, 11.3, "level 30", "level 42", ["late", "cash"])]
+    for _ in range(2):  # storing the runs again changes nothing
+        store.write("risk_assessments", rows)
+        assert [tuple(r) for r in st.worsened_accounts(store).collect()] == expected
