@@ -380,11 +380,21 @@ def classify_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.classify_texts(distinct, "description", model).select("description", F.col("predicted_category").alias("category"), "confidence")
 
 
+def _untagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current ledger without tags, written once: a classifier reads it for its texts and to attach results."""
+    from ledgerlens.session import work_dir
+
+    path = work_dir(spark, "current_ledger")
+    priced = _book(spark, tables_dir).priced_described.drop("category")
+    priced.write.parquet(path)
+    return spark.read.schema(priced.schema).parquet(path)
+
+
 def _nb_classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlens.plans import classifier as cl
 
     model = cl.train_naive_bayes(_phrases(spark, tables_dir))
-    priced = _book(spark, tables_dir).priced_described.drop("category")
+    priced = _untagged(spark, tables_dir)
     return cl.income_override(cl.classify_texts(priced, "description", model))
 
 
@@ -393,7 +403,7 @@ def classify_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlens.plans import classifier as cl
 
     fitted = cl.fit_default_classifier(_phrases(spark, tables_dir), check=False)
-    priced = _book(spark, tables_dir).priced_described.drop("category")
+    priced = _untagged(spark, tables_dir)
     classified = cl.income_override(cl.classify_texts(priced, "description", fitted.model))
     return classified.select("entry_id", "account_id", "amount", "predicted_category", "category", "confidence")
 
@@ -403,6 +413,32 @@ def income_override(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _nb_classified(spark, tables_dir).select("entry_id", "amount", "predicted_category", "category")
 
 
+def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both classifiers judged on the same held-out phrases and customer-tagged expenses."""
+    from ledgerlens.plans import classifier as cl
+
+    tagged = _book(spark, tables_dir).priced_described.where("amount < 0").where(F.col("category").isin(*cl.CATEGORIES))
+    return cl.compare_models(_phrases(spark, tables_dir), tagged)
+
+
+def retrain_on_customer_tags(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Whether customers' tags up to June 2024 teach the categories better than the phrase corpus, judged on later entries."""
+    from ledgerlens.plans import classifier as cl
+    from ledgerlens.session import work_dir
+
+    tagged = _book(spark, tables_dir).priced_described.where(F.col("category").isin(*cl.CATEGORIES))
+    return cl.retrain_on_tags(tagged, _phrases(spark, tables_dir), "2024-07-01", model_dir or work_dir(spark, "retrained_classifier"))
+
+
+def backtest_state_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast and observed chances of each month-to-month move between financial states, over all accounts."""
+    from ledgerlens.operators import forecast as fc
+
+    keys = ("account_id", "month")
+    ledger = _book(spark, tables_dir).priced.withColumn("month", F.trunc("posted_at", "month"))
+    return fc.backtest(fc.with_forecast(rk.risk_profiles(ledger, keys), keys))
+
+
 def mean_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account count of classified entries and mean classifier confidence."""
     described = _nb_classified(spark, tables_dir).where(F.col("description").isNotNull())

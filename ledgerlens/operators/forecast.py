@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import config
@@ -293,3 +293,30 @@ def kpi_scorecard(forecast: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
         kpi("investment_rate", F.col("investment_rate"), F.lit("neutral")),
     )
     return forecast.select(*keys, F.inline(rows))
+
+
+def backtest(monthly: DataFrame) -> DataFrame:
+    """How often each of the nine moves between states followed, and the mean chance that forecasts gave it.
+
+    ``monthly`` has one forecast per account and calendar month (``month``, its first day). Only
+    months that follow each other count as a move. All moves are summed in one aggregation, so
+    there are always nine rows; ``observed`` and ``forecast`` are null for a state that no move left.
+    """
+    months = Window.partitionBy("account_id").orderBy("month")
+    follows = F.lead("month").over(months) == F.add_months("month", 1)
+    moves = monthly.where("risk_score IS NOT NULL").select(
+        F.col("current_index").alias("was"), F.when(follows, F.lead("current_index").over(months)).alias("came"), F.array("p_stable", "p_moderate", "p_high").alias("p")
+    ).where("came IS NOT NULL")
+    every = [(i, j) for i in range(3) for j in range(3)]
+    sums = moves.agg(
+        *(F.count_if((F.col("was") == i) & (F.col("came") == j)).alias(f"n{i}{j}") for i, j in every),
+        *(F.avg(F.when(F.col("was") == i, F.col("p")[j])).alias(f"p{i}{j}") for i, j in every),
+    )
+    rows = [
+        F.struct(
+            F.lit(i).alias("from_state"), F.lit(j).alias("to_state"), F.col(f"n{i}{j}").alias("n_moves"),
+            F.try_divide(F.col(f"n{i}{j}").cast("double"), sum(F.col(f"n{i}{k}") for k in range(3)).cast("double")).alias("observed"), F.col(f"p{i}{j}").alias("forecast"),
+        )
+        for i, j in every
+    ]
+    return sums.select(F.inline(F.array(*rows)))

@@ -8,6 +8,9 @@ scaled to unit length. Two models share one scoring path, a softmax over
 * multinomial naive Bayes, fitted relationally (sums per category and term);
 * multinomial logistic regression with an L2 penalty, fitted with MLlib.
 
+The categories are those that the training examples carry, whatever their names. Equal
+texts are weighed together, so the examples can be as many as a ledger has entries.
+
 A model is three small tables: the vocabulary ``(term, idf)`` (at most
 ``VOCABULARY_SIZE`` rows), the weights ``(category, term, weight)`` and one
 bias per category (``term`` null). Their size is bounded by the vocabulary
@@ -31,6 +34,7 @@ log = logging.getLogger(__name__)
 CATEGORIES = config.CATEGORIES
 # Bias key of the wide model table (no real term is empty).
 BIAS_KEY = ""
+ROWS_PER_TASK = 20_000
 
 
 def label_index(category: Column) -> Column:
@@ -108,9 +112,10 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, size: int = config.VOCABULARY
 
     idf = ln((1 + n) / (1 + df)) + 1 over ``n_docs`` documents. The top-k is a
     bounded sort (``TakeOrderedAndProject``); ranks are numbered on at most
-    ``size`` rows.
+    ``size`` rows. A column ``times`` tells how many documents a row stands for.
     """
-    stats = counts.groupBy("term").agg(F.sum("count").alias("total_count"), F.count(F.lit(1)).alias("df"))
+    times = F.col("times") if "times" in counts.columns else F.lit(1)
+    stats = counts.groupBy("term").agg(F.sum(F.col("count") * times).alias("total_count"), F.sum(times).alias("df"))
     top = stats.orderBy(F.col("total_count").desc(), F.col("term")).limit(size)
     idf = F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     ranked = Window.orderBy(F.col("total_count").desc(), F.col("term"))
@@ -141,21 +146,22 @@ class TextModel:
 
     vocabulary: DataFrame
     weights: DataFrame
+    categories: tuple[str, ...] = CATEGORIES
 
     def settled(self) -> "TextModel":
         """The same model with both tables checkpointed, so scoring never re-runs the fit."""
         from ledgerlens.session import checkpoint_dir
 
         checkpoint_dir(self.vocabulary.sparkSession)
-        return TextModel(self.vocabulary.checkpoint(), self.weights.checkpoint())
+        return TextModel(self.vocabulary.checkpoint(), self.weights.checkpoint(), self.categories)
 
     def wide(self) -> DataFrame:
-        """One row per term (bias under the empty key) with its idf and 14 weights in category order."""
+        """One row per term (bias under the empty key) with its idf and its weights in category order."""
         keyed = self.weights.withColumn("term", F.coalesce(F.col("term"), F.lit(BIAS_KEY)))
-        pivot = keyed.groupBy("term").pivot("category", list(CATEGORIES)).agg(F.first("weight"))
+        pivot = keyed.groupBy("term").pivot("category", list(self.categories)).agg(F.first("weight"))
         # A category without phrases has no bias row and must never win.
         absent = F.when(F.col("term") == BIAS_KEY, F.lit(-1e9)).otherwise(F.lit(0.0))
-        w = F.array(*[F.coalesce(F.col(f"`{c}`"), absent) for c in CATEGORIES])
+        w = F.array(*[F.coalesce(_quoted(c), absent) for c in self.categories])
         return pivot.select("term", w.alias("w")).join(
             F.broadcast(self.vocabulary.select("term", "idf")), "term", "left"
         )
@@ -166,30 +172,51 @@ class TextModel:
 
     @classmethod
     def load(cls, spark, path: str) -> "TextModel":
-        return cls(spark.read.parquet(f"{path}/vocabulary"), spark.read.parquet(f"{path}/weights"))
+        weights = spark.read.parquet(f"{path}/weights")
+        return cls(spark.read.parquet(f"{path}/vocabulary"), weights, category_order(weights.where("term IS NULL"), "category"))
+
+
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def category_order(examples: DataFrame, column: str) -> tuple[str, ...]:
+    """The categories in ``column``: the standard ones first, in their order, then others by name."""
+    found = {r[0] for r in examples.select(column).where(F.col(column).isNotNull()).distinct().collect()}
+    return tuple(c for c in CATEGORIES if c in found) + tuple(sorted(found - set(CATEGORIES)))
+
+
+@dataclass
+class TrainingSet:
+    """Distinct normalised texts with their labels and how often each pair occurs, and their features."""
+
+    corpus: DataFrame
+    n_docs: int
+    categories: tuple[str, ...]
+    vocabulary: DataFrame
+    features: DataFrame
 
 
-def _training_frames(phrases: DataFrame):
+def _training_set(phrases: DataFrame) -> TrainingSet:
+    """Vocabulary and features of examples with ``text`` and ``category``; those without a category are left out."""
     from ledgerlens.session import checkpoint_dir
 
     checkpoint_dir(phrases.sparkSession)
-    corpus = labelled_corpus(phrases).checkpoint()
-    unknown = corpus.where(~F.col("label").isin(*CATEGORIES)).select("label").first()
-    if unknown:
-        raise ValueError(f"the corpus has a category that is not in the category list: {unknown.label!r}")
-    n_docs = corpus.count()
-    counts = word_ngram_counts(corpus)
-    vocab = fit_vocabulary(counts, n_docs).checkpoint()
-    features = tfidf_features(counts, vocab)
-    return corpus, n_docs, vocab, features
-
-
-def _bias_rows(corpus: DataFrame, n_docs: int) -> DataFrame:
-    per = corpus.where(F.col("label").isin(*CATEGORIES)).groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
+    labelled = phrases.select(normalize_text(F.coalesce("text", F.lit(""))).alias("text"), F.col("category").alias("label")).where("label IS NOT NULL")
+    corpus = labelled.groupBy("text", "label").agg(F.count(F.lit(1)).alias("times")).checkpoint()
+    n_docs = corpus.agg(F.sum("times")).first()[0] or 0
+    texts = corpus.groupBy("text").agg(F.sum("times").alias("times"))
+    counts = word_ngram_counts(texts, "text")
+    vocab = fit_vocabulary(counts.join(texts, "text"), n_docs).checkpoint()
+    return TrainingSet(corpus, n_docs, category_order(corpus, "label"), vocab, tfidf_features(counts, vocab, "text"))
+
+
+def _bias_rows(train: TrainingSet) -> DataFrame:
+    per = train.corpus.groupBy("label").agg(F.sum("times").alias("n_c"))
     return per.select(
         F.col("label").alias("category"),
         F.lit(None).cast("string").alias("term"),
-        F.log(F.col("n_c") / F.lit(float(n_docs))).alias("weight"),
+        F.log(F.col("n_c") / F.lit(float(train.n_docs))).alias("weight"),
     )
 
 
@@ -202,23 +229,26 @@ def train_naive_bayes(phrases: DataFrame, alpha: float = config.NAIVE_BAYES_ALPH
     term cross product); per-category totals are a window over at most
     ``VOCABULARY_SIZE`` rows.
     """
-    corpus, n_docs, vocab, features = _training_frames(phrases)
-    labelled = features.join(corpus.select("phrase_id", "label"), "phrase_id")
-    sums = labelled.groupBy("term").pivot("label", list(CATEGORIES)).agg(F.sum("weight"))
+    train = _training_set(phrases)
+    vocab = train.vocabulary
+    if not train.categories:
+        return TextModel(vocab, phrases.sparkSession.createDataFrame([], "category string, term string, weight double"), ())
+    labelled = train.features.join(train.corpus, "text").withColumn("weight", F.col("weight") * F.col("times"))
+    sums = labelled.groupBy("term").pivot("label", list(train.categories)).agg(F.sum("weight"))
     grid = vocab.select("term").join(sums, "term", "left")
     everything = Window.partitionBy()
     v = F.count(F.lit(1)).over(everything)
     cols = []
-    for c in CATEGORIES:
-        s = F.coalesce(F.col(f"`{c}`"), F.lit(0.0))
+    for c in train.categories:
+        s = F.coalesce(_quoted(c), F.lit(0.0))
         total = F.sum(s).over(everything)
         cols.append(F.log((s + F.lit(alpha)) / (total + F.lit(alpha) * v)).alias(c))
     per_term = grid.select("term", *cols)
     stacked = per_term.select(
         "term",
-        F.inline(F.array(*[F.struct(F.lit(c).alias("category"), F.col(f"`{c}`").alias("weight")) for c in CATEGORIES])),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("category"), _quoted(c).alias("weight")) for c in train.categories])),
     ).select("category", "term", "weight")
-    return TextModel(vocab, stacked.unionByName(_bias_rows(corpus, n_docs))).settled()
+    return TextModel(vocab, stacked.unionByName(_bias_rows(train)), train.categories).settled()
 
 
 def _sparse_vector_udf(size: int):
@@ -241,18 +271,23 @@ def train_logistic(phrases: DataFrame, max_iter: int = config.LOGISTIC_MAX_ITER,
     """
     from pyspark.ml.classification import LogisticRegression
 
-    corpus, n_docs, vocab, features = _training_frames(phrases)
+    train = _training_set(phrases)
+    vocab = train.vocabulary
     size = vocab.count()
     # At most VOCABULARY_SIZE rows: broadcast.
-    indexed = features.join(F.broadcast(vocab.select("term", (F.col("rank") - 1).alias("index"))), "term")
-    packed = indexed.groupBy("phrase_id").agg(F.collect_list(F.struct("index", "weight")).alias("entries"))
+    indexed = train.features.join(F.broadcast(vocab.select("term", (F.col("rank") - 1).alias("index"))), "term")
+    packed = indexed.groupBy("text").agg(F.collect_list(F.struct("index", "weight")).alias("entries"))
     to_vector = _sparse_vector_udf(size)
-    data = corpus.where(F.col("label_index").isNotNull()).join(packed, "phrase_id", "left").select(
-        F.col("label_index").cast("double").alias("label"), to_vector(F.col("entries")).alias("features")
-    ).checkpoint()
+    index = F.array_position(F.array(*map(F.lit, train.categories)), F.col("label")) - 1
+    data = train.corpus.join(packed, "text", "left").select(
+        index.cast("double").alias("label"), F.col("times").cast("double").alias("times"), to_vector(F.col("entries")).alias("features")
+    )
+    # Every iteration is a job over these rows: no more tasks than they need.
+    data = data.coalesce(1 + train.n_docs // ROWS_PER_TASK)
     lr = LogisticRegression(
         family="multinomial",
-        regParam=1.0 / n_docs,
+        weightCol="times",
+        regParam=1.0 / train.n_docs,
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
@@ -267,15 +302,11 @@ def train_logistic(phrases: DataFrame, max_iter: int = config.LOGISTIC_MAX_ITER,
     # is the fitted model, not data, so it is turned back into a table here.
     terms = [r["term"] for r in vocab.orderBy("rank").select("term").collect()]
     rows = [
-        (CATEGORIES[c], terms[t], float(coef[c, t])) for c in range(n_classes) for t in range(len(terms))
+        (train.categories[c], terms[t], float(coef[c, t])) for c in range(n_classes) for t in range(len(terms))
     ]
-    rows += [(CATEGORIES[c], None, float(fitted.interceptVector[c])) for c in range(n_classes)]
+    rows += [(train.categories[c], None, float(fitted.interceptVector[c])) for c in range(n_classes)]
     weights = spark.createDataFrame(rows, "category string, term string, weight double")
-    return TextModel(vocab, weights).settled()
-
-
-# Alphabetical position of each category, used to break exact score ties.
-_ALPHA_ORDER = {c: i for i, c in enumerate(sorted(CATEGORIES))}
+    return TextModel(vocab, weights, train.categories).settled()
 
 
 def score_texts(texts: DataFrame, model: TextModel, text_col: str = "text") -> DataFrame:
@@ -287,6 +318,11 @@ def score_texts(texts: DataFrame, model: TextModel, text_col: str = "text") -> D
     from the biases alone. The most probable category wins, exact ties going to
     the alphabetically first name.
     """
+    categories = model.categories
+    if not categories:
+        return texts.select(
+            F.col(text_col).alias("text"), F.array().cast("array<double>").alias("probabilities"), F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias("top_probability")
+        )
     wide = model.wide()
     bias_row = F.array(F.struct(F.lit(BIAS_KEY).alias("term"), F.lit(None).cast("long").alias("count")))
     spread = texts.select(F.col(text_col).alias("text")).repartition("text")
@@ -297,23 +333,23 @@ def score_texts(texts: DataFrame, model: TextModel, text_col: str = "text") -> D
     is_bias = F.col("term") == BIAS_KEY
     raw = F.when(~is_bias, (F.lit(1.0) + F.log(F.col("count").cast("double"))) * F.col("idf"))
     aggs = [F.sum(raw * raw).alias("n2")]
-    for i in range(len(CATEGORIES)):
+    for i in range(len(categories)):
         aggs.append(F.sum(raw * F.col("w")[i]).alias(f"s{i}"))
         aggs.append(F.max(F.when(is_bias, F.col("w")[i])).alias(f"b{i}"))
     summed = joined.groupBy("text").agg(*aggs)
     scale = F.when(F.col("n2") > 0, F.sqrt(F.col("n2")))
     scores = F.array(
-        *[F.col(f"b{i}") + F.coalesce(F.col(f"s{i}") / scale, F.lit(0.0)) for i in range(len(CATEGORIES))]
+        *[F.col(f"b{i}") + F.coalesce(F.col(f"s{i}") / scale, F.lit(0.0)) for i in range(len(categories))]
     )
     scored = summed.select("text", scores.alias("scores"))
     top = F.array_max(F.col("scores"))
     exps = F.transform(F.col("scores"), lambda s: F.exp(s - top))
     total = F.aggregate(exps, F.lit(0.0), lambda a, b: a + b)
     with_probs = scored.select("text", "scores", F.transform(exps, lambda e: e / total).alias("probabilities"))
-    tie_rank = F.array(*[F.lit(len(CATEGORIES) - _ALPHA_ORDER[c]) for c in CATEGORIES])
-    names = F.array(*[F.lit(c) for c in CATEGORIES])
+    tie_rank = F.array(*[F.lit(-sorted(categories).index(c)) for c in categories])
+    names = F.array(*[F.lit(c) for c in categories])
     candidates = F.transform(
-        F.sequence(F.lit(0), F.lit(len(CATEGORIES) - 1)),
+        F.sequence(F.lit(0), F.lit(len(categories) - 1)),
         lambda i: F.struct(
             F.col("scores")[i].alias("s"),
             tie_rank[i].alias("k"),
@@ -411,9 +447,65 @@ def income_override(frame: DataFrame) -> DataFrame:
     )
 
 
+def classify_entries(ledger: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Categories of ledger entries by naive Bayes on the given phrases, whatever categories these name."""
+    classified = income_override(classify_texts(ledger, "description", train_naive_bayes(phrases)))
+    return classified.select("entry_id", "predicted_category", "category")
+
+
 def confusion_counts(model: TextModel, held_out: DataFrame) -> DataFrame:
     """Held-out phrases counted by true label and predicted category."""
     corpus = labelled_corpus(held_out)
     scored = score_texts(corpus.select("text").distinct(), model)
     joined = corpus.join(scored.select("text", F.col("category").alias("predicted")), "text", "left")
     return joined.groupBy("label", "predicted").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+
+
+def label_counts(entries: DataFrame, **models: TextModel) -> DataFrame:
+    """``entries`` (``description`` and ``category``) per category: ``n``, and how many each model gives that category.
+
+    Equal descriptions are counted together and scored once.
+    """
+    texts = entries.select(normalize_text(F.coalesce("description", F.lit(""))).alias("text"), "category").groupBy("text", "category").agg(F.count(F.lit(1)).alias("n"))
+    sums = [F.sum("n").alias("n")]
+    for name, model in models.items():
+        scored = score_texts(texts.select("text").distinct(), model).select("text", F.col("category").alias(f"by_{name}"))
+        texts = texts.join(scored, "text", "left")
+        sums.append(F.coalesce(F.sum(F.when(F.col(f"by_{name}") == F.col("category"), F.col("n"))), F.lit(0)).alias(name))
+    return texts.groupBy("category").agg(*sums)
+
+
+def compare_models(phrases: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Both classifiers, fitted on the same training phrases, judged on the held-out ones and on ``tagged`` entries.
+
+    Warns of each model whose hold-out accuracy is below 70%.
+    """
+    train, test, _ = holdout_split(phrases)
+    models = {"logistic": train_logistic(train), "bayes": train_naive_bayes(train)}
+    total = {name: F.sum(name).alias(name) for name in models}
+    agreed = label_counts(tagged, **models).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), *total.values()).first()
+    rows = []
+    for name, model in models.items():
+        held = evaluate(model, test).first()
+        if held["low"]:
+            log.warning("hold-out accuracy %.3f of the %s model is below %.2f", held["accuracy"], name, config.LOW_ACCURACY)
+        rows.append((name, held["n_test"], held["accuracy"], held["low"], agreed["n"], agreed[name] / agreed["n"] if agreed["n"] else None))
+    return phrases.sparkSession.createDataFrame(
+        rows, "model string, n_test long, accuracy double, accuracy_low boolean, n_tagged long, tag_agreement double"
+    )
+
+
+def retrain_on_tags(entries: DataFrame, phrases: DataFrame, split_at: str, path: str | None = None) -> DataFrame:
+    """Learn from tagged entries posted before ``split_at``, and count per category how many later ones are recognised.
+
+    ``entries`` have ``posted_at``, ``description`` and ``category``. ``n_correct`` is for the new model, kept
+    below ``path`` if given, ``n_correct_phrases`` for the model of the ``phrases``.
+    """
+    earlier = F.col("posted_at") < F.lit(split_at).cast("timestamp_ntz")
+    tagged = entries.where("category IS NOT NULL")
+    model = train_naive_bayes(tagged.where(earlier).select(F.col("description").alias("text"), "category"))
+    if path is not None:
+        model.save(path)
+    counts = tagged.groupBy("category").agg(F.count_if(earlier).alias("n_train"), F.count_if(~earlier).alias("n_test"))
+    judged = label_counts(tagged.where(~earlier), n_correct=model, n_correct_phrases=train_naive_bayes(phrases)).drop("n")
+    return counts.join(judged, "category", "left").fillna(0)

@@ -31,6 +31,10 @@ def test_job_runs_on_empty_tables(spark, empty_tables, name):
     rows = getattr(jobs, name)(spark, empty_tables).collect()
     if name in ("portfolio_risk_levels",):
         assert [r.accounts for r in rows] == [0, 0, 0]
+    elif name == "backtest_state_forecasts":
+        assert [(r.n_moves, r.observed) for r in rows] == [(0, None)] * 9
+    elif name == "compare_classifiers":
+        assert [(r.n_tagged, r.tag_agreement) for r in rows] == [(0, None)] * 2
     elif name in ("store_analysis_run", "analyze_accounts"):
         assert all(r.row_count == 0 for r in rows)
     elif name not in ("labelled_corpus", "stratified_split", "word_ngrams", "fit_vocabulary", "tfidf_features",
