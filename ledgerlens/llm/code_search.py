@@ -66,21 +66,22 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, segments: i
     enough = min(want, listed.count())
     index = stored(distinct.select("*", _segments("code", segments)).select("code", "least", "copies", "segment.*"), "code_index")
     asked = stored(asked, "queries")
-    open_queries = asked.select("query").distinct()
+    # No code farther than ``worst`` can still be among a query's nearest.
+    open_queries = asked.select("query", F.lit(CODE_BITS).alias("worst")).distinct()
     width = CODE_BITS // segments
     best = None
     done = []
     for radius in range(width + 1):
         masks = F.expr(f"filter(sequence(0L, {(1 << width) - 1}L), m -> bit_count(m) = {radius})")
         probes = (
-            open_queries.select("query", _segments("query", segments))
-            .select("query", F.col("segment.place").alias("place"), F.explode(masks).alias("mask"), F.col("segment.value").alias("own"))
-            .select("query", "place", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
+            open_queries.select("query", "worst", _segments("query", segments))
+            .select("query", "worst", F.col("segment.place").alias("place"), F.explode(masks).alias("mask"), F.col("segment.value").alias("own"))
+            .select("query", "worst", "place", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
         )
         # Spark takes the probes for as few as the queries and would broadcast them.
-        found = probes.hint("merge").join(index, ["place", "value"]).select("query", "code", "least", "copies").withColumn(
-            "distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
-        )
+        same = (probes["place"] == index["place"]) & (probes["value"] == index["value"])
+        away = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+        found = probes.hint("merge").join(index, same & (away <= F.col("worst"))).select("query", "code", "least", "copies", away.alias("distance"))
         found = found if best is None else found.unionByName(best)
         order = Window.partitionBy("query").orderBy("distance", "least")
         found = found.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= want).drop("place")
@@ -89,7 +90,9 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, segments: i
         closed = found.where(F.col("distance") <= covered).groupBy("query").agg(F.sum("copies").alias("n")).where(F.col("n") >= enough)
         if radius < width:
             closed = stored(closed.select("query"), "closed")
-            open_queries = stored(open_queries.join(closed, "query", "left_anti"), "open")
+            limits = found.groupBy("query").agg(F.when(F.count("*") >= want, F.max("distance")).alias("limit"))
+            still_open = open_queries.join(closed, "query", "left_anti").join(limits, "query", "left")
+            open_queries = stored(still_open.select("query", F.coalesce("limit", "worst").alias("worst")), "open")
             done.append(found.join(closed, "query", "left_semi"))
             best = found.join(closed, "query", "left_anti")
             if open_queries.isEmpty():

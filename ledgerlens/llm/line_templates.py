@@ -5,7 +5,8 @@ their leading tokens, with every number read as 0. A line whose first token keep
 goes to the branch's wildcard child, where the first token may vary. Within a leaf, a token
 that few documents share at its place is a variable field, and what stays constant is the
 line's template. Templates that recur across documents are boilerplate. Built-in
-functions only.
+functions only. Tables that grow with the corpus are joined by merging (``hint("merge")``), so
+the plan is the same for a small corpus and a large one.
 
 Copies count once, however many there are: every document weighs one over the number of
 documents that share its wording, and a template recurs as often as its documents weigh.
@@ -46,7 +47,7 @@ def copy_weights(texts: DataFrame) -> DataFrame:
     )
     crowds = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "crowds")
     crowded = mark_possible(banded, "band", crowds.select("band"), "crowded").where("crowded").select("key", "band")
-    sizes = crowded.join(crowds, "band").groupBy("key").agg(F.max("n").alias("n"))
+    sizes = crowded.hint("merge").join(crowds, "band").groupBy("key").agg(F.max("n").alias("n"))
     return texts.select("key").distinct().join(sizes, "key", "left").select("key", (1 / F.coalesce("n", F.lit(1))).alias("weight"))
 
 
@@ -102,7 +103,7 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     weights = stored(copy_weights(texts), "weights")
     enough = F.col("n") >= least - 1e-6  # thirds and the like do not add up exactly
 
-    known = stored(seen.select("key", "line", "leaf", "wild").distinct().join(weights, "key"), "known")
+    known = stored(seen.select("key", "line", "leaf", "wild").distinct().hint("merge").join(weights, "key"), "known")
 
     def busy(leaf: str, of: DataFrame) -> DataFrame:
         return of.select(leaf, "key", "weight").distinct().groupBy(leaf).agg(F.sum("weight").alias("n")).where(enough).select(leaf)
@@ -130,11 +131,11 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .groupBy("leaf", "template").agg(F.sum("weight").alias("n")).where(enough)
     )
     dropped = templates.join(recurring, ["leaf", "template"], "left_semi").select("line")
-    cuts = stored(seen.select("key", "line_no", "line").join(dropped, "line", "left_semi").groupBy("key").agg(F.collect_set("line_no").alias("cut")), "cuts")
+    cuts = stored(seen.select("key", "line_no", "line").hint("merge").join(dropped, "line", "left_semi").groupBy("key").agg(F.collect_set("line_no").alias("cut")), "cuts")
 
     # Only documents that may lose lines are shuffled to meet their cuts.
     marked = mark_possible(rows, "key", cuts.select("key"), "touched")
-    met = marked.where("touched").join(cuts, "key", "left").select("id", "text", "cut")
+    met = marked.where("touched").hint("merge").join(cuts, "key", "left").select("id", "text", "cut")
     every = F.split("text", "\n")
     return marked.where("NOT touched").select("id", "text", F.lit(None).cast("array<int>").alias("cut")).unionByName(met).select(
         F.col("id").alias(id_col),
