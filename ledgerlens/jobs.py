@@ -815,3 +815,33 @@ def classifier_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     phrases = _phrases(spark, tables_dir)
     train, test, _ = cl.holdout_split(phrases)
     return cl.confusion_counts(cl.train_logistic(train), test)
+
+
+def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's standing payments: equal expenses in three or more months in a row, and whether they still run."""
+    from ledgerlens.operators.standing_payments import standing_payments
+
+    return standing_payments(_book(spark, tables_dir).priced.select("account_id", "posted_at", "amount", "category"))
+
+
+def spending_cut_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each account at moderate or high risk must cut discretionary spending to reach a better level."""
+    from ledgerlens.operators import spending_cuts
+
+    book = _book(spark, tables_dir)
+    return spending_cuts.spending_cut_needed(book.months, book.profiles)
+
+
+def suggest_training_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant names in the ledger that the phrase corpus lacks, with the category customers give them."""
+    from ledgerlens.plans.phrases import suggest_phrases
+
+    return suggest_phrases(_book(spark, tables_dir).priced_described, _phrases(spark, tables_dir))
+
+
+def check_statement_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement lines whose running balance does not follow from their amounts: a sign of missing or altered lines."""
+    from ledgerlens.operators.reconciliation import balance_breaks
+
+    _, result = _ingested(spark, tables_dir)
+    return balance_breaks(result.ledger)

@@ -614,3 +614,54 @@ SELECT 'ledger_run' AS run_id, fc.account_id, """ + _STATE_NAME.format(x="fc.cur
 FROM fc JOIN traj USING (account_id)
 LEFT JOIN adv ON adv.state_name = """ + _STATE_NAME.format(x="fc.cur") + """
 """
+
+RECURRING_PAYMENTS_SQL = PROFILE_CTE + """
+, paid AS (SELECT DISTINCT account_id, category, -amount AS payment, date_trunc('month', posted_at)::DATE AS m FROM priced WHERE amount < 0),
+runs AS (
+  SELECT *, m - to_months(row_number() OVER (PARTITION BY account_id, category, payment ORDER BY m)::INTEGER) AS start FROM paid
+),
+latest AS (SELECT account_id, date_trunc('month', max(posted_at))::DATE AS last FROM priced GROUP BY 1)
+SELECT account_id, category, payment::DECIMAL(18,2) AS payment, min(m) AS first_month, max(m) AS last_month, count(*)::INTEGER AS months,
+  max(m) = any_value(last) AS active
+FROM runs JOIN latest USING (account_id) GROUP BY account_id, category, payment, start HAVING count(*) >= 3
+"""
+
+# Every account is scored anew for each cut, from its scaled entries.
+SPENDING_CUT_NEEDED_SQL = "WITH today AS (" + PROFILE_CTE + """
+SELECT account_id, risk_score, risk_level FROM prof WHERE risk_level <> 'Low Risk'
+), cuts AS (WITH """ + LEDGER_CTES.strip().replace("priced AS", "uncut AS") + """, priced AS (
+  SELECT entry_id, {'account': u.account_id, 'cut': c.range} AS account_id, posted_at, category,
+    (CASE WHEN amount < 0 AND category IN ('Shopping', 'Entertainment', 'Food & Dining') THEN amount * (100 - c.range) ELSE amount * 100 END
+    )::DECIMAL(30,4) * 0.01::DECIMAL(3,2) AS amount
+  FROM uncut u SEMI JOIN today USING (account_id) CROSS JOIN range(1, 101) c
+), """ + AGGREGATE_CTES.replace("DECIMAL(18,2)", "DECIMAL(30,4)") + """
+SELECT account_id.account AS account_id, account_id.cut AS cut_percent, risk_score, risk_level FROM prof
+)
+SELECT t.account_id, any_value(t.risk_score) AS risk_score, any_value(t.risk_level) AS risk_level, min(c.cut_percent)::INTEGER AS cut_percent,
+  arg_min(c.risk_score, c.cut_percent) AS new_score, arg_min(c.risk_level, c.cut_percent) AS new_level
+FROM today t LEFT JOIN cuts c ON c.account_id = t.account_id
+  AND (c.risk_level = 'Low Risk' OR (c.risk_level = 'Moderate Risk' AND t.risk_level = 'High Risk'))
+GROUP BY t.account_id
+"""
+
+SUGGEST_TRAINING_PHRASES_SQL = PROFILE_CTE + r"""
+, known AS (SELECT DISTINCT unnest(regexp_extract_all(lower(text), '[a-z]+')) AS word FROM labelled_phrases),
+tokens AS (
+  SELECT entry_id, word, row_number() OVER (PARTITION BY entry_id ORDER BY place) AS place
+  FROM (SELECT entry_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM (SELECT entry_id, regexp_extract_all(lower(description), '[a-z]+') AS w FROM priced))
+  WHERE length(word) > 1
+),
+new AS (SELECT *, place - row_number() OVER (PARTITION BY entry_id ORDER BY place) AS run FROM tokens ANTI JOIN known USING (word)),
+found AS (SELECT DISTINCT entry_id, phrase FROM (SELECT entry_id, string_agg(word, ' ' ORDER BY place) AS phrase FROM new GROUP BY entry_id, run)),
+tags AS (SELECT phrase, category, count(*) AS n FROM found JOIN priced USING (entry_id) WHERE category IS NOT NULL GROUP BY ALL)
+SELECT phrase, count(*) AS n_entries, count(DISTINCT account_id) AS n_accounts,
+  (SELECT t.category FROM tags t WHERE t.phrase = f.phrase ORDER BY t.n DESC, t.category LIMIT 1) AS category
+FROM found f JOIN priced USING (entry_id) GROUP BY phrase
+"""
+
+CHECK_STATEMENT_BALANCES_SQL = INGEST_CTE + """
+, kept AS (SELECT file_id, line_no, amount, """ + _AMOUNT.format(x="balance") + """ AS balance FROM judged WHERE status = 'ok' AND reason IS NULL),
+pairs AS (SELECT *, lag(balance) OVER (PARTITION BY file_id ORDER BY line_no) + amount AS expected FROM kept WHERE balance IS NOT NULL)
+SELECT file_id, line_no, amount, balance, expected::DECIMAL(18,2) AS expected, (balance - expected)::DECIMAL(18,2) AS difference
+FROM pairs WHERE balance <> expected
+"""

@@ -44,6 +44,10 @@ CASES = [
     ("recommendations", sql.RECOMMENDATIONS_SQL, ["account_id", "rank"]),
     ("category_month_spend", sql.CATEGORY_MONTH_SPEND_SQL, ["account_id", "month", "category"]),
     ("spending_anomalies", sql.SPENDING_ANOMALIES_SQL, ["entry_id"]),
+    ("recurring_payments", sql.RECURRING_PAYMENTS_SQL, ["account_id", "category", "payment", "first_month"]),
+    ("spending_cut_needed", sql.SPENDING_CUT_NEEDED_SQL, ["account_id"]),
+    ("suggest_training_phrases", sql.SUGGEST_TRAINING_PHRASES_SQL, ["phrase"]),
+    ("check_statement_balances", sql.CHECK_STATEMENT_BALANCES_SQL, ["file_id", "line_no"]),
 ]
 
 

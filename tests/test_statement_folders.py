@@ -174,3 +174,22 @@ def test_csv_line_numbers_survive_file_splits(spark):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert len(rows) == 20000
     assert all(r.description == f"ROW {r.line_no:06d} X" and r.amount == Decimal(r.line_no) for r in rows)
+
+
+def test_everything_left_out_of_a_folder_is_reported(spark, tmp_path):
+    # Made up for the test, the damaged workbook included.
+    files = {
+        "good.CSV": "Date,Details,Amount\n01/02/2024,tea,5\n,,\nsoon,tea,5\n01/02/2024,tea,five\n01/02/2024,n/a,5\n",
+        "a/no amount.csv": "Date,Details\n01/02/2024,tea\n", "empty.csv": "", "notes.txt": "Date,Details,Amount\n", "broken.xlsx": "PK",
+    }
+    (tmp_path / "a").mkdir()
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    found = {(r.source_file, r.line_no): (r.reason, r.missing_roles) for r in st.skipped_statements(spark, str(tmp_path)).collect()}
+    assert found == {
+        ("good.CSV", 3): ("bad_date", None), ("good.CSV", 4): ("bad_amount", None), ("good.CSV", 5): ("bad_description", None),
+        ("a/no amount.csv", None): ("missing_role", ["amount"]), ("empty.csv", None): ("missing_role", ["date", "description", "amount"]),
+        ("notes.txt", None): ("bad_extension", None), ("broken.xlsx", None): ("unreadable", None),
+    }
+    only = st.skipped_statements(spark, str(tmp_path / "notes.txt")).collect()
+    assert [tuple(r) for r in only] == [("notes.txt", None, "bad_extension", None)]
