@@ -5,8 +5,8 @@ in a metric space, region by region:
 
 1. *Regions.* Each set is split by hash into so many parts that two sets within
    the threshold agree on at least one whole part, because fewer elements differ
-   than there are parts. Documents that agree on a part form a region. Sets close
-   to a size class's edge also enter the next class, so no pair is missed.
+   than there are parts. Documents that agree on a part form a region. Sets also
+   enter the larger size classes that a near set may be in, so no pair is missed.
 2. *Pivots.* Every region compares its members with its most central one, the pivot. Members within the
    threshold of the pivot are connected, however many they are.
 3. *Windows.* Only members left outside their region's largest cluster meet the
@@ -81,13 +81,14 @@ def spare_parts(parts: np.ndarray) -> np.ndarray:
 
 
 def _signatures(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(document position, part hash) for every part of every set, in its class and, near the edge, the next."""
-    first, parts = size_classes(percent, int(sizes.max(initial=1)) * 2)
+    """(document position, part hash) for every part of every set, in its class and all that larger near sets may be in."""
+    first, parts = size_classes(percent, int(sizes.max(initial=1)) * 100 // percent + 1)
     own = np.searchsorted(first, sizes, side="right") - 1
     reach = np.searchsorted(first, sizes * 100 // percent, side="right") - 1
     out_owner, out_hash = [], []
     salted = mix(hashes + np.uint64(0xA5A5A5A5))
-    for kind, wanted in ((own, sizes > 0), (own + 1, (sizes > 0) & (reach > own))):
+    for step in range(int((reach - own).max(initial=0)) + 1):
+        kind, wanted = own + step, (sizes > 0) & (reach >= own + step)
         n_parts = np.where(wanted, parts[np.minimum(kind, len(parts) - 1)], 0)
         base = np.concatenate([[0], np.cumsum(n_parts)])
         use = wanted[owner]
@@ -142,7 +143,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A null or empty text has no shingles and links with nothing. Rows that repeat an
     id are judged one by one. A row with a null id takes part; its component is the
     smallest id among the others, or null. An empty table gives an empty result.
+    ``percent`` is a whole number from 1 to 100.
     """
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

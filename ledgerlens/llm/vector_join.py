@@ -21,6 +21,7 @@ from ledgerlens.llm.tables import stored
 
 CELL_ROWS = 4096
 STEP = 512
+MAX_PIVOTS = 1 << 15
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -68,16 +69,19 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     )
     sound = F.expr("forall(v, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity')) AND exists(v, x -> x <> 0)")
     sound = F.coalesce(sound & F.col("label").isNotNull() & F.col("id").isNotNull(), F.lit(False))
-    # Equal vectors are compared once, for all their copies.
-    rows = rows.withColumn("copy", F.when(sound, F.xxhash64("label", "v")))
+    # Equal vectors are compared once, for all their copies, and named by their content.
+    rows = rows.withColumn("node", F.when(sound, F.xxhash64("label", "v")))
     distinct = stored(
-        rows.where("copy IS NOT NULL").groupBy("copy", "label", "v").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        rows.where("node IS NOT NULL").groupBy("node", "label", "v").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         .withColumn("label", F.concat_ws("/", F.size("v"), "label")),
         "vectors",
     )
-    # About sqrt(n) / 4 pivots a label: their number stays small beside the vectors'.
-    sizes = distinct.groupBy("label").agg(F.count("*").alias("n"))
-    chosen = distinct.join(sizes, "label").where("pmod(xxhash64(id), 1000000000) < 1000000000 * (1 / (4 * sqrt(n)))").select("label", "v").toArrow()
+    # About sqrt(n) / 4 pivots for a label that outgrows one cell, and about MAX_PIVOTS in all, however many
+    # labels there are. A label left without pivots is one cell, joined in blocks like any crowded one.
+    sizes = distinct.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") > CELL_ROWS)
+    expected = sizes.agg(F.sum(F.sqrt("n") / 4)).first()[0] or 0
+    share = F.lit(min(1.0, MAX_PIVOTS / max(expected, 1))) / (4 * F.sqrt("n"))
+    chosen = distinct.join(sizes, "label").where(F.pmod(F.xxhash64("node"), F.lit(10**9)) < share * 10**9).select("label", "v").toArrow()
     pivots: dict[str, np.ndarray] = {}
     names = np.array(chosen.column("label").to_pylist(), dtype=object)
     for name in set(names):
@@ -104,53 +108,56 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                     row, cell = np.nonzero(border <= reach)
                 part = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("label", "id", "copies", "v")), pa.array(cell), pa.array(home[row] == cell)],
-                    names=["label", "id", "copies", "v", "cell", "home"],
+                    [*(part.column(c) for c in ("label", "node", "copies", "v")), pa.array(cell), pa.array(home[row] == cell)],
+                    names=["label", "node", "copies", "v", "cell", "home"],
                 )
 
     kind = distinct.schema["v"].dataType.simpleString()
     placed = stored(
-        distinct.select("label", "id", "copies", "v").mapInArrow(place, f"label string, id long, copies long, v {kind}, cell long, home boolean"),
+        distinct.select("label", "node", "copies", "v").mapInArrow(place, f"label string, node long, copies long, v {kind}, cell long, home boolean"),
         "cells",
     )
     # Crowded cells are joined in blocks of bounded size.
     blocks = F.ceil(F.count("*") / CELL_ROWS).cast("int")
     blocked = placed.join(placed.groupBy("label", "cell").agg(blocks.alias("blocks")), ["label", "cell"])
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["label", "cell", "id", "copies", "v"]
+    columns = ["label", "cell", "node", "copies", "v"]
     homes = blocked.where("home").select(*columns, F.lit(True).alias("home"), own.alias("i"), every.alias("j"))
     others = blocked.select(*columns, F.lit(False).alias("home"), every.alias("i"), own.alias("j"))
 
     def join(cell: pa.Table) -> pa.Table:
         home = cell.column("home").to_numpy()
-        ids, copies = cell.column("id").to_numpy(), cell.column("copies").to_numpy()
+        nodes, copies = cell.column("node").to_numpy(), cell.column("copies").to_numpy()
         directions = unit(matrix(cell.column("v")))
         left, right = np.flatnonzero(home), np.flatnonzero(~home)
-        links = np.zeros(len(ids), dtype=np.int64)
-        root = np.arange(len(ids))
+        links = np.zeros(len(nodes), dtype=np.int64)
+        root = np.arange(len(nodes))
         for at in range(0, len(left), STEP):
             mine = left[at : at + STEP]
             a, b = np.nonzero(directions[mine] @ directions[right].T >= cosine)
             a, b = mine[a], right[b]
-            other = ids[a] != ids[b]
+            other = nodes[a] != nodes[b]
             np.add.at(links, a[other], copies[b[other]])
             # Only a spanning forest of the links leaves the cell.
-            root = local_roots(np.concatenate([a, np.arange(len(ids))]), np.concatenate([b, root]), len(ids))
-        use = np.flatnonzero((links > 0) | (root != np.arange(len(ids))))
-        return pa.table({"id": ids[use], "links": links[use], "root": ids[root[use]]})
+            root = local_roots(np.concatenate([a, np.arange(len(nodes))]), np.concatenate([b, root]), len(nodes))
+        use = np.flatnonzero((links > 0) | (root != np.arange(len(nodes))))
+        return pa.table({"node": nodes[use], "links": links[use], "root": nodes[root[use]]})
 
     joined = stored(
-        homes.unionByName(others).groupBy("label", "cell", "i", "j").applyInArrow(join, "id long, links long, root long"), "links"
+        homes.unionByName(others).groupBy("label", "cell", "i", "j").applyInArrow(join, "node long, links long, root long"), "links"
     )
-    components = connected_components(joined, "id", "root")
-    counts = joined.groupBy("id").agg(F.sum("links").alias("links"))
-    found = (
-        distinct.select("copy", "id", "copies").join(counts, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
-        .select("copy", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
+    components = connected_components(joined, "node", "root")
+    counts = joined.groupBy("node").agg(F.sum("links").alias("links"))
+    group = F.coalesce("component", "node")
+    found = stored(
+        distinct.select("node", "id", "copies").join(counts, "node", "left").join(components, "node", "left")
+        .select("node", "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), group.alias("group")),
+        "found",
     )
-    component = F.coalesce("component", "id")
-    return rows.select("id", "copy").join(found, "copy", "left").select(
+    found = found.join(found.groupBy("group").agg(F.min("id").alias("least")), "group").select("node", "links", "least")
+    component = F.coalesce("least", "id")
+    return rows.select("id", "node").join(found, "node", "left").select(
         F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
     )

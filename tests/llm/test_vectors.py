@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from ledgerlens.llm import vector_join
 from ledgerlens.llm.code_search import binary_code, nearest_codes
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.vector_join import link_vectors
@@ -41,6 +42,22 @@ def test_linked_vectors_match_all_pairs(spark, vectors):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_rows_that_share_an_id_are_vectors_of_their_own(spark):
+    a, b = [1.0, 0.0], [0.0, 1.0]
+    rows = [(1, a, 0), (1, b, 0), (2, a, 0), (3, b, 0), (3, b, 0), (4, [1.0, 1.0], 0)]
+    found = sorted((r.vec_id, r.n_links, r.component_id) for r in link_vectors(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert found == [(1, 1, 1), (1, 2, 1), (2, 1, 1), (3, 2, 1), (3, 2, 1), (4, 0, 4)]
+
+
+@pytest.mark.parametrize("most", [4, 1 << 15])
+def test_cells_lose_no_link(spark, vectors, monkeypatch, most):
+    table = spark.createDataFrame(vectors, SCHEMA).repartition(4)
+    whole = sorted(link_vectors(table, cosine=0.9).collect())
+    monkeypatch.setattr(vector_join, "CELL_ROWS", 16)
+    monkeypatch.setattr(vector_join, "MAX_PIVOTS", most)
+    assert sorted(link_vectors(table, cosine=0.9).collect()) == whole
+
+
 def test_nearest_codes_match_a_full_scan(spark, vectors):
     table = spark.createDataFrame(vectors, SCHEMA).selectExpr("vec_id AS id", "embedding")
     codes = table.select("id", binary_code(table["embedding"]).alias("code"))
