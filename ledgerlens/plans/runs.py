@@ -16,7 +16,7 @@ from ledgerlens.functions import money, strip_unicode_space, weekday_name
 from ledgerlens.operators import forecast as fc
 from ledgerlens.operators import reports as rp
 from ledgerlens.operators import risk as rk
-from ledgerlens.sources.store import RunStore
+from ledgerlens.sources.store import RunStore, restated_accounts
 
 RUN_KEYS = ("run_id", "created_at", "account_id")
 
@@ -164,6 +164,29 @@ def store_run(store: RunStore, tables: dict[str, DataFrame], shared: DataFrame |
             shared.unpersist()
 
 
+def restate_runs(store: RunStore, ledger: DataFrame, advice: DataFrame) -> DataFrame:
+    """Bring every stored run up to date with ``ledger``; return the accounts whose figures changed.
+
+    ``ledger`` holds the entries of all runs, as for :func:`build_run_tables`. Stored runs keep
+    their ``created_at``, runs that the store lacks are added, and a run without entries
+    loses its rows. Runs that come out the same in all five tables aren't written. The others
+    change together, in one commit, so a restatement that fails midway changes nothing.
+    """
+    before = store.last_commit()
+    created = store.read("analysis_runs").groupBy("run_id").agg(F.min("created_at").alias("_created"))
+    dated = ledger.join(created, "run_id", "left").withColumn("created_at", F.coalesce("_created", "created_at")).drop("_created")
+    dated = dated.persist()
+    changed = store.differing_runs(build_run_tables(dated, advice)).persist()
+    try:
+        # Counted first: its size is then known to the joins below.
+        if changed.count():
+            store.write_run(build_run_tables(dated.join(changed, "run_id", "left_semi"), advice), changed)
+    finally:
+        changed.unpersist()
+        dated.unpersist()
+    return restated_accounts(store, before, store.last_commit())
+
+
 def statement_run_id(file_name: Column, created_at: Column) -> Column:
     """File name without its last extension, first 20 characters ('run' if empty), '_' and yyyyMMdd_HHmmss."""
     stem = F.regexp_replace(file_name, r"\.[^.]*$", "")

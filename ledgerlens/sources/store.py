@@ -20,6 +20,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.operators.numbering import day_number, numbered
 from ledgerlens.sources.versioned import read_parts
@@ -93,14 +94,15 @@ class RunStore:
         """
         self._write({table: rows}, runs)
 
-    def write_run(self, tables: dict[str, DataFrame], runs: Iterable[str] | None = None) -> None:
+    def write_run(self, tables: dict[str, DataFrame], runs: Iterable[str] | DataFrame | None = None) -> None:
         """Replace whole runs: those in ``runs``, or else those in ``analysis_runs``. All tables change at once.
 
-        Tables that are not given keep no rows for these runs.
+        Tables that are not given keep no rows for these runs. Where there are many runs,
+        give ``runs`` as a DataFrame with one ``run_id`` a row.
         """
         self._write({t: tables.get(t) for t in TABLES}, runs)
 
-    def _write(self, tables: dict[str, DataFrame | None], runs: Iterable[str] | None) -> None:
+    def _write(self, tables: dict[str, DataFrame | None], runs: Iterable[str] | DataFrame | None) -> None:
         from concurrent.futures import ThreadPoolExecutor
 
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
@@ -114,6 +116,8 @@ class RunStore:
         if runs is None:
             # The smallest table, read back from its files, tells which runs there are.
             replaced = self._files(last).where(F.col("version") == version).select("run_id").distinct()
+        elif isinstance(runs, DataFrame):
+            replaced = runs
         else:
             replaced = self.spark.createDataFrame([(r,) for r in runs], "run_id string")
         names = F.explode(F.array(*map(F.lit, tables))).alias("table_name")
@@ -123,16 +127,45 @@ class RunStore:
     def _files(self, table: str) -> DataFrame:
         return read_parts(self.spark, self.path(table), f"{SCHEMAS[table]}, version string, bucket int")
 
-    def read(self, table: str, run_id: str | None = None) -> DataFrame:
-        """The committed rows of ``table``, of all runs or one; a single run is read from its own bucket."""
+    def last_commit(self) -> int:
+        """When the store last changed, in nanoseconds; 0 if it never did. ``read`` takes it as ``as_of``."""
+        return read_parts(self.spark, self.path("commits"), COMMITS).agg(F.max("committed_ns")).first()[0] or 0
+
+    def read(self, table: str, run_id: str | None = None, as_of: int | None = None) -> DataFrame:
+        """The committed rows of ``table``, of all runs or one; a single run is read from its own bucket.
+
+        With ``as_of``, the rows as they were after the commit of that time.
+        """
         rows = self._files(table)
         commits = read_parts(self.spark, self.path("commits"), COMMITS).where(F.col("table_name") == table)
+        if as_of is not None:
+            commits = commits.where(F.col("committed_ns") <= as_of)
         if run_id is not None:
             rows = rows.where((F.col("bucket") == bucket_of(F.lit(run_id))) & (F.col("run_id") == run_id))
             commits = commits.where(F.col("run_id") == run_id)
         valid = commits.groupBy("run_id").agg(F.max_by("version", F.struct("committed_ns", "version")).alias("version"))
         return rows.join(valid, ["run_id", "version"], "left_semi").select(*_columns(table))
 
+    def differing_runs(self, tables: dict[str, DataFrame]) -> DataFrame:
+        """The ``run_id`` of every run whose stored rows differ from those in ``tables``, in any of the five.
+
+        Stored rows count for and given ones against: where both are the same, the counts and
+        the sums of their 64-bit hashes are 0. So rows are added up where they lie, and neither
+        side is sorted or joined.
+        """
+        sides = []
+        for table in TABLES:
+            fields = StructType.fromDDL(SCHEMAS[table]).fields
+            # A hash skips nulls, so which columns are null is hashed too.
+            row = [F.col(f.name).cast(f.dataType) for f in fields] + [F.col(f.name).isNull() for f in fields]
+            for sign, rows in ((1, self.read(table)), (-1, tables[table])):
+                sides.append(rows.select("run_id", F.lit(table).alias("table_name"), F.lit(sign).alias("n"), (F.xxhash64(*row).cast("decimal(20,0)") * sign).alias("h")))
+        both = sides[0]
+        for side in sides[1:]:
+            both = both.unionByName(side)
+        sums = both.groupBy("run_id", "table_name").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+        return sums.where("n <> 0 OR h <> 0").select("run_id").distinct()
+
     def counts(self) -> DataFrame:
         """Row count of each table over all runs."""
         parts = [self.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t in TABLES]
@@ -194,3 +227,24 @@ def worsened_accounts(store: RunStore) -> DataFrame:
         F.col("before.risk_level").alias("previous_level"), F.col("now.risk_level").alias("level"),
         F.filter("now.factors", lambda x: ~F.coalesce(F.array_contains("before.factors", x), F.lit(False))).alias("new_factors"),
     )
+
+
+def restated_accounts(store: RunStore, before: int, after: int | None = None) -> DataFrame:
+    """Accounts whose figures in a run changed between two states of the store (see ``RunStore.last_commit``).
+
+    ``old_`` columns hold the earlier values, all null where the run lacked the account; the
+    others are null where it has the account no longer. An account without any money moved
+    has a ``net`` of 0 and no score.
+    """
+    keys = ["run_id", "account_id"]
+
+    def figures(as_of: int | None, prefix: str) -> DataFrame:
+        risk = store.read("risk_assessments", as_of=as_of).select(*keys, "net_savings", "risk_score")
+        rows = store.read("analysis_runs", as_of=as_of).select(*keys, "row_count").join(risk, keys, "left")
+        net = F.coalesce("net_savings", F.lit(0).cast("decimal(18,2)"))
+        return rows.select(*keys, F.col("row_count").alias(f"{prefix}row_count"), net.alias(f"{prefix}net"), F.col("risk_score").alias(f"{prefix}risk_score"))
+
+    values = ("row_count", "net", "risk_score")
+    both = figures(before, "old_").join(figures(after, ""), keys, "full")
+    same = [F.col(f"old_{v}").eqNullSafe(F.col(v)) for v in values]
+    return both.where(~(same[0] & same[1] & same[2])).select(*keys, *(c for v in values for c in (f"old_{v}", v)))

@@ -102,3 +102,35 @@ def test_worsened_accounts_compare_the_last_two_scored_runs(spark):
     for _ in range(2):  # storing the runs again changes nothing
         store.write("risk_assessments", rows)
         assert [tuple(r) for r in st.worsened_accounts(store).collect()] == expected
+
+
+def test_restated_runs_equal_those_written_at_once(spark):
+    import datetime as dt
+
+    def entries(rows):
+        schema = "entry_id long, account_id string, posted_at timestamp_ntz, description string, amount decimal(18,2), category string, run_id string, created_at timestamp_ntz"
+        # Made-up entries; a run's creation time in the store differs from the one given later.
+        return spark.createDataFrame([(i, a, dt.datetime(2024, m, 5), d, Decimal(x), c, f"m{m}", dt.datetime(2024, m + 1, day)) for i, a, m, d, x, c, day in rows], schema)
+
+    kept = [(1, "A", 1, "pay", "1000", None, 1), (2, "A", 1, "rent", "-400", "Other", 1), (3, "B", 1, None, "0", None, 1), (8, "F", 2, "pay", "70", None, 1)]
+    earlier = entries([*kept, (4, "C", 1, "shop", "-5", None, 1), (5, "A", 3, "gone", "-9", None, 1), (9, "F", 4, None, "-3", "Other", 1)])
+    now = [*kept, (6, "A", 1, "late", "-100", "Shopping", 1), (7, "D", 5, "new", "20", None, 1), (9, "F", 4, None, "-3", "Transfer", 1)]
+    store, whole = (st.RunStore(spark, tempfile.mkdtemp(prefix="store-")) for _ in range(2))
+    runs.store_run(store, runs.build_run_tables(earlier, _advice(spark)))
+    runs.store_run(whole, runs.build_run_tables(entries(now), _advice(spark)))
+    untouched = store._files("analysis_runs").where("run_id = 'm2'").collect()
+
+    later = entries([(*row[:-1], 9) for row in now])
+    changes = {(r.run_id, r.account_id): tuple(r)[2:] for r in runs.restate_runs(store, later, _advice(spark)).collect()}
+    assert {k: v[:4] for k, v in changes.items()} == {
+        ("m1", "A"): (2, 3, Decimal("600.00"), Decimal("500.00")), ("m1", "C"): (1, None, Decimal("-5.00"), None),
+        ("m3", "A"): (1, None, Decimal("-9.00"), None), ("m5", "D"): (None, 1, None, Decimal("20.00")),
+    }
+    for table in st.TABLES:
+        # The new run alone takes the creation time given with it.
+        rows, expected = (sorted(map(str, s.read(table).where("run_id <> 'm5'").collect())) for s in (store, whole))
+        assert rows == expected, table
+    assert store.read("analysis_runs", "m5").first().created_at == dt.datetime(2024, 6, 9)
+    assert store._files("analysis_runs").where("run_id = 'm2'").collect() == untouched
+    commit = store.last_commit()
+    assert runs.restate_runs(store, later, _advice(spark)).count() == 0 and store.last_commit() == commit
