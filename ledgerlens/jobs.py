@@ -763,7 +763,7 @@ def stream_monthly_net_flow(spark: SparkSession, tables_dir: str, state_dir: str
     from ledgerlens.session import work_dir
     from ledgerlens.streaming.feeds import LedgerStream
 
-    job = LedgerStream(spark, state_dir or work_dir(spark, "stream_months"), monthly=True)
+    job = LedgerStream(spark, state_dir or work_dir(spark, "stream_months"), monthly=True, ledger=False)
     job.run(_feed_path(tables_dir))
     return job.monthly_net_flow()
 
@@ -773,7 +773,7 @@ def stream_account_risk(spark: SparkSession, tables_dir: str, state_dir: str | N
     from ledgerlens.session import work_dir
     from ledgerlens.streaming.feeds import LedgerStream
 
-    job = LedgerStream(spark, state_dir or work_dir(spark, "stream_risk"), risk=True)
+    job = LedgerStream(spark, state_dir or work_dir(spark, "stream_risk"), risk=True, ledger=False)
     job.run(_feed_path(tables_dir))
     return job.account_risk()
 
