@@ -1,7 +1,8 @@
 """What every ledger entry adds to its account's totals, kept in Spark's state store.
 
-The state holds one row per entry, so a batch looks up the entries it delivers and reads
-nothing else, however long the ledger has grown.
+The state is keyed by groups of 64 neighbouring entry ids. New entries come in order of
+their ids, so a batch meets few groups, each read and written once. A corrected entry reads its
+own group and nothing else, however long the ledger has grown.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ CHANGE_SCHEMA = (
     "emi decimal(18,2), investment decimal(18,2), discretionary decimal(18,2)"
 )
 KEY_COLUMNS = 2
+GROUP_BITS = 6
 _change = Row(*(field.split(" ")[0] for field in CHANGE_SCHEMA.split(", ")))
 #: The state store that keyed state needs.
 STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
@@ -34,6 +36,7 @@ def contributions(feed: DataFrame) -> DataFrame:
         return F.when(condition, value).otherwise(F.lit(0)).cast("decimal(18,2)")
 
     return feed.select(
+        F.expr(f"shiftright(entry_id, {GROUP_BITS})").alias("entry_group"),
         "entry_id",
         "loaded_at",
         "account_id",
@@ -48,23 +51,31 @@ def contributions(feed: DataFrame) -> DataFrame:
     )
 
 
-class _LatestContribution(StatefulProcessor):
-    """Keeps an entry's latest delivery; a later one takes the earlier one's share back and adds its own."""
+class _LatestContributions(StatefulProcessor):
+    """Keeps the latest delivery of each entry; a later one takes the earlier one's share back and adds its own."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", f"loaded_at timestamp_ntz, {CHANGE_SCHEMA}")
+        self.latest = handle.getValueState("latest", f"entries array<struct<entry_id bigint, loaded_at timestamp_ntz, {CHANGE_SCHEMA}>>")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        newest = tuple(max(rows, key=lambda r: r.loaded_at))[1:]
-        before = self.latest.get()
-        if before is not None and before[0] >= newest[0]:
-            return
-        self.latest.update(newest)
-        added = newest[1:]
-        if before is None:
-            yield _change(*added)
-        elif (taken := tuple(before)[1:]) != added:
-            yield _change(*taken[:KEY_COLUMNS], *(-x for x in taken[KEY_COLUMNS:]))
+        state = self.latest.get()
+        before = {entry[0]: tuple(entry) for entry in state[0]} if state else {}
+        latest = dict(before)
+        newer = set()
+        for _, *values in rows:
+            entry_id, loaded_at = values[:2]
+            if entry_id not in latest or latest[entry_id][1] < loaded_at:
+                latest[entry_id] = tuple(values)
+                newer.add(entry_id)
+        if newer:
+            self.latest.update((list(latest.values()),))
+        for entry_id in newer:
+            added = latest[entry_id][2:]
+            taken = before[entry_id][2:] if entry_id in before else None
+            if taken == added:
+                continue
+            if taken:
+                yield _change(*taken[:KEY_COLUMNS], *(-x for x in taken[KEY_COLUMNS:]))
             yield _change(*added)
 
     def close(self) -> None:
@@ -77,4 +88,4 @@ def total_changes(feed: DataFrame) -> DataFrame:
     A correction moves the difference, a late entry lands in its own month, and copies and
     outdated deliveries change nothing. Start the query with the settings in ``STATE_STORE``.
     """
-    return contributions(feed).groupBy("entry_id").transformWithState(_LatestContribution(), CHANGE_SCHEMA, "Update", "none")
+    return contributions(feed).groupBy("entry_group").transformWithState(_LatestContributions(), CHANGE_SCHEMA, "Update", "none")
