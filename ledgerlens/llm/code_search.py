@@ -67,15 +67,17 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, segments: i
     index = stored(distinct.select("*", _segments("code", segments)).select("code", "least", "copies", "segment.*"), "code_index")
     asked = stored(asked, "queries")
     # No code farther than ``worst`` can still be among a query's nearest.
-    open_queries = asked.select("query", F.lit(CODE_BITS).alias("worst")).distinct()
+    open_queries = stored(asked.select("query", F.lit(CODE_BITS).alias("worst"), F.lit(0).alias("radius")).distinct(), "open")
     width = CODE_BITS // segments
+    # Every way to change ``radius`` bits of a segment: 2^width numbers in all, listed once.
+    masks = codes.sparkSession.range(1 << width).groupBy(F.bit_count("id").alias("radius")).agg(F.collect_list("id").alias("masks"))
+    masks = stored(masks, "masks")
     best = None
     done = []
     for radius in range(width + 1):
-        masks = F.expr(f"filter(sequence(0L, {(1 << width) - 1}L), m -> bit_count(m) = {radius})")
         probes = (
-            open_queries.select("query", "worst", _segments("query", segments))
-            .select("query", "worst", F.col("segment.place").alias("place"), F.explode(masks).alias("mask"), F.col("segment.value").alias("own"))
+            open_queries.join(F.broadcast(masks), "radius").select("query", "worst", "masks", _segments("query", segments))
+            .select("query", "worst", F.col("segment.place").alias("place"), F.explode("masks").alias("mask"), F.col("segment.value").alias("own"))
             .select("query", "worst", "place", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
         )
         # Spark takes the probes for as few as the queries and would broadcast them.
@@ -92,7 +94,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, segments: i
             closed = stored(closed.select("query"), "closed")
             limits = found.groupBy("query").agg(F.when(F.count("*") >= want, F.max("distance")).alias("limit"))
             still_open = open_queries.join(closed, "query", "left_anti").join(limits, "query", "left")
-            open_queries = stored(still_open.select("query", F.coalesce("limit", "worst").alias("worst")), "open")
+            open_queries = stored(still_open.select("query", F.coalesce("limit", "worst").alias("worst"), F.lit(radius + 1).alias("radius")), "open")
             done.append(found.join(closed, "query", "left_semi"))
             best = found.join(closed, "query", "left_anti")
             if open_queries.isEmpty():
