@@ -8,7 +8,7 @@ checkpoint folder unless given a location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import normalize_text as normalize_column
@@ -658,6 +658,11 @@ def score_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.select("file_id", F.col("n_txn").cast("bigint").alias("n_lines"), "risk_score", "risk_level")
 
 
+def _line_entry_id() -> Column:
+    """An entry id for each statement line: file id and line number side by side, or their hash where the file id is too large for that."""
+    return F.coalesce(F.try_add(F.try_multiply("file_id", F.lit(1 << 31)), F.col("line_no")), F.xxhash64("file_id", "line_no"))
+
+
 def _statement_ledger(files: DataFrame, ledger: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Kept statement lines shaped as ledger rows: a per-line entry id, posting time, file run id."""
     from ledgerlens.plans import runs
@@ -727,7 +732,7 @@ def analyze_accounts(spark: SparkSession, tables_dir: str, run_id: str | None =
     ingested = spark.read.parquet(f"{out}/ingest/ledger")
     ledger = ingested.select(
         "account_id",
-        (F.col("file_id") * F.lit(1 << 31) + F.col("line_no")).alias("entry_id"),
+        _line_entry_id().alias("entry_id"),
         F.col("txn_ts").alias("posted_at"),
         "description",
         "amount",
