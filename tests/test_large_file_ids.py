@@ -30,3 +30,7 @@ def test_an_analysis_takes_files_with_large_ids(spark, tables, tmp_path):
     assert counts["transactions"] == 4
     ids = [r.entry_id for r in spark.read.parquet(f"{tmp_path}/transactions").collect()]
     assert len(set(ids)) == 4 and {(7 << 31) + 1, (7 << 31) + 2} < set(ids)
+
+
+def test_a_run_is_registered_for_a_file_with_a_large_id(spark, tables, tmp_path):
+    assert {(r.file_id, r.row_count) for r in jobs.register_run(spark, tables, store_root=str(tmp_path)).collect()} == {(7, 2), (1 << 62, 2)}
