@@ -7,6 +7,7 @@ import zipfile
 from decimal import Decimal
 
 from ledgerlens.sources import statements as st
+from ledgerlens.sources.listing import LISTING_TASKS
 from ledgerlens.sources.workbook import first_sheet_rows
 
 
@@ -193,3 +194,20 @@ def test_everything_left_out_of_a_folder_is_reported(spark, tmp_path):
     }
     only = st.skipped_statements(spark, str(tmp_path / "notes.txt")).collect()
     assert [tuple(r) for r in only] == [("notes.txt", None, "bad_extension", None)]
+
+
+def test_every_file_is_opened_once(spark, tmp_path):
+    # Made-up statements, which are gone before their tables are used.
+    for i in range(40):
+        _write(f"{tmp_path}/{i}/a.csv", "Date,Details,Amount\n01/02/2024,tea,5\nsoon,tea,5\n")
+    _workbook(f"{tmp_path}/b/b.xlsx", [("S", [["Date", "Details", "Amount"], ["01/02/2024", "tea", "5"]])])
+    _workbook(f"{tmp_path}/c/no rows.xls", [("S", [])])
+    before = spark.conf.get(LISTING_TASKS)
+    result = st.read_statements(spark, str(tmp_path))
+    assert spark.conf.get(LISTING_TASKS) == before
+    for path in [*tmp_path.glob("*/*.csv"), *tmp_path.glob("*/*.xls*")]:
+        path.write_text("")
+    assert result.ledger.count() == 41
+    assert result.rejected_lines.count() == 40
+    assert result.rejected_files.count() == 0
+    assert result.audit.count() == 41
