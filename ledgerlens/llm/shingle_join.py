@@ -8,10 +8,11 @@ in a metric space, region by region:
    than there are parts. Documents that agree on a part form a region. Sets also
    enter the larger size classes that a near set may be in, so no pair is missed.
 2. *Pivots.* Every region compares its members with its most central one, the pivot. Members within the
-   threshold of the pivot are connected, however many they are.
+   threshold of the pivot are connected, however many they are. Short sketches bound the distance
+   from below, and whole sets only travel for pairs that may be near.
 3. *Windows.* Only members left outside their region's largest cluster meet the
    rest of the region, and the triangle inequality skips pairs whose distances to
-   the pivot differ by more than the threshold.
+   the pivot surely differ by more than the threshold.
 
 All candidates are verified on the full sets, so links are exact. Identical sets
 share one 64-bit digest from the start and are never compared; two different sets
@@ -33,6 +34,8 @@ from ledgerlens.llm.words import Words, mix, ngram_starts, slices, span_hashes,
 
 CLASS_RATIO = 1.5
 PARITY_WORDS = 16
+#: Columns of a region's members, and what they are called in a pair (a, b).
+SHORT = {"node": "", "low": "l", "high": "h", "cluster": "c", "n": "n", "p": "p"}
 
 
 def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +151,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if not 1 <= percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    numbered = rows.withColumn("nth", F.monotonically_increasing_id())
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,21 +164,21 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id"),
+                        part.column("nth"),
                         pa.array(sizes),
                         pa.array(_digests(owner, hashes, n).view(np.int64)),
                         _lists(who[order], marks[order], n),
                         _parities(owner, hashes, n),
                     ],
-                    names=["id", "n_shingles", "node", "marks", "parities"],
+                    names=["id", "nth", "n_shingles", "node", "marks", "parities"],
                 )
 
-    signed = stored(rows.mapInArrow(sign, "id long, n_shingles long, node long, marks array<long>, parities array<long>"), "signed")
-    named = signed.where("n_shingles > 0")
-    marks = named.select("node", F.explode("marks").alias("mark"))
-    regions = stored(
-        marks.groupBy("mark").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("mark"),
-        "regions",
-    )
+    signed = stored(numbered.mapInArrow(sign, "id long, nth long, n_shingles long, node long, marks array<long>, parities array<long>"), "signed")
+    # One row speaks for all with equal sets. The filter may let a few more through.
+    firsts = signed.where("n_shingles > 0").groupBy("node").agg(F.min("nth").alias("nth")).select(F.xxhash64("nth"))
+    named = signed.where("n_shingles > 0").where(KeyFilter(firsts).column(F.xxhash64("nth")))
+    # Counting moves little more than the marks themselves.
+    regions = stored(named.select(F.explode("marks").alias("mark")).groupBy("mark").count().where("count > 1").select("mark"), "regions")
     shared = KeyFilter(regions.select("mark"))
 
     def in_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,16 +198,31 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     central = inside.join(crowds, "mark").groupBy("node").agg(F.sum("crowd").alias("weight"))
     pivots = inside.join(central, "node").groupBy("mark").agg(F.max_by("node", F.struct("weight", "node")).alias("pivot"))
     members = stored(inside.join(pivots, "mark"), "members")
-    found = _verified(rows, members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")), shingle)
+    sketches = stored(
+        named.join(inside.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("parities").alias("p")),
+        "sketches",
+    )
+    of_a, of_b = (sketches.select(F.col("node").alias(x), F.col("n").alias(f"n{x}"), F.col("p").alias(f"p{x}")) for x in "ab")
+    # Sets differ in at least as many elements as their parities in bits, and as their sizes.
+    differ = f"greatest(abs(na - nb), {' + '.join(f'bit_count(pa[{i}] ^ pb[{i}])' for i in range(PARITY_WORDS))})"
+    to_pivots = stored(
+        members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+        .join(of_a, "a").join(of_b, "b").withColumn("differ", F.expr(differ))
+        .select("a", "b", F.expr("2 * differ / (na + nb + differ)").alias("least"), F.expr(f"differ * {100 + percent} <= (na + nb) * {100 - percent}").alias("alike")),
+        "to_pivots",
+    )
+    found = _verified(rows, to_pivots.where("alike").select("a", "b"), shingle)
     near = f"100 * shared >= {percent} * (a_size + b_size - shared)"
     clusters = stored(connected_components(found.where(near), "a", "b"), "clusters")
 
-    # Distance of each member to its region's pivot, and the cluster it is in so far.
+    # Each member's least and greatest distance to its region's pivot, and the cluster it is in so far.
     distance = F.expr("1 - shared / (a_size + b_size - shared)")
+    reach = to_pivots.join(found.select("a", "b", distance.alias("d")), ["a", "b"], "left").select(
+        F.col("a").alias("node"), F.col("b").alias("pivot"), F.coalesce("d", "least").alias("low"), F.coalesce("d", F.lit(1.0)).alias("high")
+    )
     placed = (
-        members.join(found.select(F.col("a").alias("node"), F.col("b").alias("pivot"), distance.alias("d")), ["node", "pivot"], "left")
-        .join(clusters, "node", "left")
-        .select("mark", "node", F.coalesce("d", F.lit(0.0)).alias("d"), F.coalesce("component", "node").alias("cluster"))
+        members.join(reach, ["node", "pivot"], "left").join(clusters, "node", "left")
+        .select("mark", "node", *(F.coalesce(d, F.lit(0.0)).alias(d) for d in ("low", "high")), F.coalesce("component", "node").alias("cluster"))
     )
     placed = stored(placed, "placed")
     largest = (
@@ -212,21 +231,15 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where("clusters > 1").select("mark", "main")
     )
     split = placed.join(largest, "mark")
-    sketches = named.join(split.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.first("n_shingles").alias("n"), F.first("parities").alias("p")
-    )
     split = stored(split.join(sketches, "node"), "split")
-    outside = split.where("cluster <> main").select(
-        "mark", F.col("node").alias("a"), F.col("d").alias("da"), F.col("cluster").alias("ca"), F.col("n").alias("na"), F.col("p").alias("pa")
-    )
-    others = split.select("mark", F.col("node").alias("b"), F.col("d").alias("db"), F.col("cluster").alias("cb"), "main", F.col("n").alias("nb"), F.col("p").alias("pb"))
+    outside = split.where("cluster <> main").select("mark", *(F.col(c).alias(f"{short}a") for c, short in SHORT.items()))
+    others = split.select("mark", "main", *(F.col(c).alias(f"{short}b") for c, short in SHORT.items()))
     window = 1 - percent / 100 + 1e-9
-    # Pairs whose parities differ in too many bits cannot be near either.
-    differ = " + ".join(f"bit_count(pa[{i}] ^ pb[{i}])" for i in range(PARITY_WORDS))
-    alike = f"({differ}) * {100 + percent} <= (na + nb) * {100 - percent}"
     more = outside.join(
         others,
-        (outside["mark"] == others["mark"]) & F.expr(f"ca <> cb AND abs(da - db) <= {window} AND da > 0 AND db > 0 AND (cb = main OR a > b) AND {alike}"),
+        (outside["mark"] == others["mark"])
+        & F.expr(f"ca <> cb AND la - hb <= {window} AND lb - ha <= {window} AND ha > 0 AND hb > 0 AND (cb = main OR a > b)")
+        & F.expr(f"{differ} * {100 + percent} <= (na + nb) * {100 - percent}"),
     ).select("a", "b")
     again = _verified(rows, more, shingle).where(near)
     links = found.where(near).select("a", "b").unionByName(again.select("a", "b"))
