@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 
 from ledgerlens.llm.words import slices, words_of
 
-KNOWN_WORDS = 4_000_000
+#: Workers outlive their tasks, and so do the words they know: about 30 bytes each.
+KNOWN_WORDS = 1_000_000
 _CHUNK = 20_000
-_SLOT_BITS = 23
+_SLOT_BITS = 22
 
 
 class _WordIds:
@@ -35,7 +36,7 @@ class _WordIds:
         # Word 0 stands for "unknown". A slot leads to one word; words whose slot is taken are kept sorted aside.
         self.slots = np.zeros(1 << _SLOT_BITS, dtype=np.int32)
         self.keys = np.zeros(1, dtype=np.uint64)
-        self.starts, self.sizes, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.starts, self.sizes, self.ids = np.zeros(1, np.int32), np.zeros(1, np.int32), np.zeros(0, np.int32)
         self.spare_keys, self.spare = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -58,8 +59,8 @@ class _WordIds:
             begins = np.cumsum([0, *(len(w) + 1 for w in chunk[:-1])])
             word = np.searchsorted(begins, [start for start, _ in found.offsets], side="right") - 1
             count = np.bincount(word, minlength=len(chunk))
-            starts.append(total + np.cumsum(count) - count)
-            sizes.append(count)
+            starts.append((total + np.cumsum(count) - count).astype(np.int32))
+            sizes.append(count.astype(np.int32))
             ids.append(np.array(found.ids, dtype=np.int32))
             total += len(ids[-1])
         number = np.arange(len(self.keys), len(self.keys) + len(keys), dtype=np.int32)
@@ -88,7 +89,7 @@ class _WordIds:
             self.learn(keys, [data[a:b].decode() for a, b in spans])
             at[new] = self.find(words.hashes[new])
         # The end id follows the last word of each text as a word of its own.
-        starts = np.insert(self.starts[at], words.first[1:], len(self.ids))
+        starts = np.insert(self.starts[at].astype(np.int64), words.first[1:], len(self.ids))
         sizes = np.insert(self.sizes[at], words.first[1:], 1)
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         ids = np.append(self.ids, np.int32(end_id))

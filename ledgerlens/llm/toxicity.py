@@ -32,7 +32,8 @@ from ledgerlens.llm.words import slices, text_bytes
 ORDER = 5
 DISCOUNT = 0.75
 START = 1
-COUNT_ROWS = 1 << 20
+#: Distinct expressions that a task counts up before it hands them on; merging them takes about 100 bytes each.
+COUNT_ROWS = 1 << 19
 #: Entries of a model that may be sent to every task, 12 bytes each.
 IN_MEMORY = 1 << 22
 #: Text bytes that one task scores together when the model is larger.
@@ -73,8 +74,8 @@ def expressions(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     joined, place = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.stack([np.bincount(place, weights=np.concatenate([c[i] for c in counts]), minlength=len(joined)) for i in (0, 1)])
-    return joined, sums
+    sums = [np.bincount(place, weights=np.concatenate([c[i] for c in counts]), minlength=len(joined)).astype(np.int64) for i in (0, 1)]
+    return joined, np.stack(sums)
 
 
 def _count(texts: DataFrame) -> DataFrame:
@@ -87,11 +88,11 @@ def _count(texts: DataFrame) -> DataFrame:
                 found, owner = expressions(part.column("text"))
                 toxic = part.column("toxic").to_numpy()[owner]
                 found, place = np.unique(found, return_inverse=True)
-                by_class = np.stack([np.bincount(place, weights=toxic == c, minlength=len(found)) for c in (0, 1)])
+                by_class = np.stack([np.bincount(place[toxic == c], minlength=len(found)) for c in (0, 1)]).astype(np.int32)
                 keys.append(found)
                 counts.append(by_class)
                 waiting += len(found)
-                if waiting > 4 * COUNT_ROWS:
+                if waiting > 2 * COUNT_ROWS:
                     found, by_class = _merged(keys, counts)
                     keys, counts, waiting = [], [], 0
                     if len(found) > COUNT_ROWS:
