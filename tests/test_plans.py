@@ -8,6 +8,8 @@ import tempfile
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.functions.calendar import DATE_FORMS
+from ledgerlens.operators import ingest
 from ledgerlens.sources import store as st
 from tests.compare import tables_dir
 
@@ -42,3 +44,9 @@ def test_run_reads_prune_to_the_run(spark):
     store = st.RunStore(spark, os.path.join(root, "s"))
     plan = _plan(st.run_transactions(store, "r1"))
     assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(run_id,r1)" in plan
+
+
+def test_a_ledger_parses_each_statement_line_once(spark):
+    files = spark.createDataFrame([(1, "A1", "a.csv", ["Date", "Details", "Amount"])], "file_id long, account_id string, file_name string, header array<string>")
+    lines = spark.createDataFrame([(1, 1, ["05-JAN-2024", "RENT", "-5"])], "file_id long, line_no int, cells array<string>")
+    assert _plan(ingest.ingest(files, lines).ledger).count(DATE_FORMS) == 1
