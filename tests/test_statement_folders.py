@@ -211,3 +211,27 @@ def test_every_file_is_opened_once(spark, tmp_path):
     assert result.rejected_lines.count() == 40
     assert result.rejected_files.count() == 0
     assert result.audit.count() == 41
+
+
+def _made_up_lines(n):
+    """A header and ``n`` different lines, made up for the test."""
+    return [["Date", "Details", "Amount"], *(["01/02/2024", f"tea {i * 7919 % 10007}", str(i + 1)] for i in range(n))]
+
+
+def test_the_file_list_and_not_the_lines_is_sent_to_every_task(spark, tmp_path):
+    for i in range(3):
+        _workbook(f"{tmp_path}/{i}/b.xlsx", [("S", _made_up_lines(2000))])
+        _write(f"{tmp_path}/{i}/a.csv", "\n".join(map(",".join, _made_up_lines(2000))))
+    for read in (st.read_statement_workbooks, st.read_statement_csv_files):
+        ledger = read(spark, str(tmp_path)).ledger
+        joins = [line for line in ledger._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line]
+        assert joins and all("BuildRight" in join for join in joins)
+        assert ledger.count() == 6000
+
+
+def test_small_workbooks_share_tasks(spark, tmp_path):
+    for i in range(300):
+        _workbook(f"{tmp_path}/{i}.xlsx", [("S", _made_up_lines(1))])
+    ledger = st.read_statement_workbooks(spark, str(tmp_path)).ledger
+    assert sum("workbook_rows" in part for part in ledger.inputFiles()) <= 5
+    assert ledger.count() == 300
